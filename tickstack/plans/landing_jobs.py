@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickstack.operators import landing as ops
 from tickstack.session import configure, run_dir
 from tickstack.sinks.tables import TableRef, overwrite
+from tickstack.functions.dates import key_date
 from tickstack.sources.tables import LANDING_COLUMNS, read_table, table_path
 
 
@@ -55,3 +56,251 @@ def stamp_ingested(spark: SparkSession, tables_dir: str, at: dt.datetime | str |
     clock; the landing table has both columns, so its values (NULLs too) are kept."""
     configure(spark)
     return ops.stamp_ingested(landing(spark, tables_dir), at).select("id", "ingested_at", "created_at")
+
+
+# Default lookup parameters: the first full trading week of the data set and a bar
+# fragment. Callers pass their own.
+DEFAULT_RANGE = ("2025-03-10 00:00:00", "2025-03-17 00:00:00")
+DEFAULT_FRAGMENT = '{"interval": "5min"}'
+
+
+def lookup_by_key(spark: SparkSession, tables_dir: str, keys: DataFrame | list[str] | None = None) -> DataFrame:
+    """Landing rows whose key is in ``keys`` (a DataFrame with ``kafka_key`` or a list).
+    By default the key set is every key of the archive, so the lookup reconciles the
+    two stores by key."""
+    from tickstack.operators.lookups import by_key_list, by_keys
+
+    configure(spark)
+    land = landing(spark, tables_dir)
+    if isinstance(keys, list):
+        return by_key_list(land, keys)
+    if keys is None:
+        keys = read_table(spark, tables_dir, "archive_rows", ["kafka_key"])
+    return by_keys(land, keys)
+
+
+def lookup_by_ingest_time(spark: SparkSession, tables_dir: str, lo: str | dt.datetime | None = None,
+                          hi: str | dt.datetime | None = None) -> DataFrame:
+    """Landing rows with ``lo <= ingested_at < hi`` (UTC)."""
+    from tickstack.operators.lookups import in_time_range
+
+    configure(spark)
+    lo = lo if lo is not None else DEFAULT_RANGE[0]
+    hi = hi if hi is not None else DEFAULT_RANGE[1]
+    return in_time_range(landing(spark, tables_dir), lo, hi)
+
+
+def lookup_by_payload(spark: SparkSession, tables_dir: str, fragment: str | None = None, key: str | None = None) -> DataFrame:
+    """Landing rows whose payload has top-level member ``key``, or contains the JSON
+    ``fragment`` (default: 5-minute bars)."""
+    from tickstack.operators.lookups import contains_fragment, has_key
+
+    configure(spark)
+    land = landing(spark, tables_dir)
+    if key is not None:
+        return has_key(land, key)
+    return contains_fragment(land, fragment if fragment is not None else DEFAULT_FRAGMENT)
+
+
+def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` landing rows with the smallest id: a repeatable sample. Each partition
+    keeps its own top ``n`` before one small merge."""
+    configure(spark)
+    return landing(spark, tables_dir).orderBy("id").limit(n)
+
+
+def daily_avg_volume_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average volume and number of bars with a volume per symbol and key date."""
+    from tickstack.functions.jsontext import member, string_value
+
+    configure(spark)
+    staged = landing(spark, tables_dir).select("kafka_key", "kafka_value").withColumn(
+        "payload", ops.payload(F.col("kafka_value")))
+    staged = staged.select(
+        string_value(member(F.col("payload"), "symbol")).alias("symbol"),
+        key_date(F.col("kafka_key")).alias("date"),
+        ops.volume_of(F.col("payload")).alias("volume"),
+    )
+    return staged.groupBy("symbol", "date").agg(F.avg("volume").alias("avg_volume"), F.count("volume").alias("bars"))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key date: rows, rows ingested more than a day after the date, and the
+    largest delay in days."""
+    configure(spark)
+    staged = landing(spark, tables_dir).select(
+        key_date(F.col("kafka_key")).alias("date"), F.to_date("ingested_at").alias("ingest_date"))
+    staged = staged.withColumn("delay", F.date_diff("ingest_date", "date"))
+    return staged.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("delay") > 1).alias("late_rows"),
+        F.max("delay").cast("int").alias("max_delay_days"),
+    )
+
+
+def dedup_bars_natural_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One landing row per bar (symbol, interval, bar time), the latest insert, with the
+    number of copies; written as a table and returned as read back."""
+    configure(spark)
+    result = ops.latest_per_natural_key(landing(spark, tables_dir))
+    target = f"{run_dir(spark, 'dedup_bars_natural_key')}/bars"
+    return overwrite(result, target).read(spark)
+
+
+def daily_avg_volume_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average volume per series and trading date, each bar counted once."""
+    from tickstack.functions.dates import day_of_text
+
+    configure(spark)
+    bars = ops.latest_per_natural_key(landing(spark, tables_dir))
+    staged = bars.select(
+        "symbol", "interval", day_of_text(F.col("timestamp")).alias("date"),
+        ops.volume_of(ops.payload(F.col("kafka_value"))).alias("volume"))
+    return staged.groupBy("symbol", "interval", "date").agg(
+        F.avg("volume").alias("avg_volume"), F.count(F.lit(1)).alias("bars"))
+
+
+def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which top-level members occur in object payloads, with which JSON types and how
+    often. The per-(member, type) counts are small, so their share is taken over one
+    window after the aggregation."""
+    from tickstack.functions.jsontext import kind, strict_json, text_kind
+    from pyspark.sql import Window
+
+    configure(spark)
+    objects = landing(spark, tables_dir).select("kafka_value").filter(
+        text_kind(F.col("kafka_value")) == "object"
+    ).select(F.try_variant_get(strict_json(F.col("kafka_value")), "$", "map<string,variant>").alias("members"))
+    objects = objects.filter(F.col("members").isNotNull())
+    # One marker row (member NULL) per object payload carries the total with the members.
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit(None).cast("string").alias("json_type")))
+    typed = F.transform(F.map_entries("members"), lambda e: F.struct(e["key"].alias("member"), kind(e["value"]).alias("json_type")))
+    entries = objects.select(F.explode(F.concat(marker, typed)).alias("e")).select("e.member", "e.json_type")
+    counts = entries.groupBy("member", "json_type").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.max(F.when(F.col("member").isNull() & F.col("json_type").isNull(), F.col("rows"))).over(Window.partitionBy())
+    return counts.withColumn("share", F.col("rows") / total).filter(F.col("member").isNotNull())
+
+
+def landing_typed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed bar payloads as typed bars; accepted bars and rejects are written to
+    separate tables and returned together."""
+    from tickstack.operators.bars import landing_typed_bars as typed
+
+    configure(spark)
+    out_dir = run_dir(spark, "landing_typed_bars")
+    result = typed(landing(spark, tables_dir)).checkpoint()
+    accepted = overwrite(result.filter(F.col("reject_reason").isNull()), f"{out_dir}/bars").read(spark)
+    rejects = overwrite(result.filter(F.col("reject_reason").isNotNull()), f"{out_dir}/rejects").read(spark)
+    return accepted.unionByName(rejects)
+
+
+def structured_response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed bars of whole quote documents that landed in the relational store, tagged
+    with the symbol and interval named in their ``Meta Data``."""
+    from tickstack.functions.jsontext import member, string_value, strict_json, text_kind
+    from tickstack.operators.quotes import accepted_typed_bars
+
+    configure(spark)
+    docs = landing(spark, tables_dir).select("id", "kafka_value").filter(text_kind(F.col("kafka_value")) == "object")
+    meta = member(strict_json(F.col("kafka_value")), "Meta Data")
+    docs = docs.select(
+        F.col("id").alias("response_id"),
+        string_value(member(meta, "2. Symbol")).alias("symbol"),
+        string_value(member(meta, "4. Interval")).alias("interval"),
+        F.lit(200).alias("status"),
+        F.col("kafka_value").alias("body"),
+    ).filter(F.col("symbol").isNotNull() & F.col("interval").isNotNull())
+    bars = accepted_typed_bars(docs, keep=("symbol", "interval"))
+    return bars.select(F.col("response_id").alias("id"), "symbol", "interval", "timestamp",
+                       "open", "high", "low", "close", "volume")
+
+
+def landing_table_scan(spark: SparkSession, tables_dir: str, source: TableRef | None = None, partitions: int = 8,
+                       lower: int | None = None, upper: int | None = None) -> DataFrame:
+    """The whole landing table read in parallel ranges of id (all five columns).
+    Rows outside the bounds land in the first and last ranges."""
+    from tickstack.sources.relational import read_ranges
+
+    configure(spark)
+    source = source or TableRef(path=table_path(tables_dir, "landing_rows"))
+    return read_ranges(spark, source, "id", partitions, lower, upper).select(*LANDING_COLUMNS)
+
+
+def processed_frame(landing_df: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
+    """Processed rows: landing rows with a payload, stamped with one run time."""
+    return ops.stamp_processed(ops.drop_null_payloads(landing_df), at)
+
+
+def refresh_processed_table(spark: SparkSession, tables_dir: str, target: TableRef | str | None = None,
+                            wide_target: TableRef | str | None = None) -> DataFrame:
+    """Rebuild the processed table (overwrite, schema included, refusing its own source),
+    then copy it to the wide-column store. Errors propagate and fail the run."""
+    configure(spark)
+    out_dir = run_dir(spark, "refresh_processed_table")
+    source = table_path(tables_dir, "landing_rows")
+    target = target or f"{out_dir}/processed_data"
+    written = overwrite(processed_frame(landing(spark, tables_dir)), target, sources=(source,))
+    copy_table(spark, written, wide_target or f"{out_dir}/wide/processed_data")
+    return written.read(spark)
+
+
+def copy_table(spark: SparkSession, source: TableRef, target: TableRef | str, fmt: str = "parquet") -> TableRef:
+    """Copy ``source`` to ``target`` (overwrite, so copying twice equals copying once);
+    the source is left as it was and may not be the target."""
+    target = target if isinstance(target, TableRef) else TableRef(path=target, fmt=fmt)
+    return overwrite(source.read(spark), target, sources=(source,))
+
+
+def copy_processed_to_wide_store(spark: SparkSession, tables_dir: str, wide_target: TableRef | str | None = None) -> DataFrame:
+    """Build the processed table, copy it to the wide-column store and return the copy."""
+    configure(spark)
+    out_dir = run_dir(spark, "copy_processed_to_wide_store")
+    processed = overwrite(processed_frame(landing(spark, tables_dir)), f"{out_dir}/processed_data",
+                          sources=(table_path(tables_dir, "landing_rows"),))
+    return copy_table(spark, processed, wide_target or f"{out_dir}/wide/processed_data").read(spark)
+
+
+def table_overwrite(spark: SparkSession, tables_dir: str, target: TableRef | str | None = None) -> DataFrame:
+    """Write the daily average volume over a table that holds processed rows (another
+    schema) and return the table as read back: only the new rows and columns remain."""
+    configure(spark)
+    source = table_path(tables_dir, "landing_rows")
+    target = target or f"{run_dir(spark, 'table_overwrite')}/result"
+    overwrite(processed_frame(landing(spark, tables_dir)), target, sources=(source,))
+    return overwrite(daily_avg_volume_frame(landing(spark, tables_dir)), target, sources=(source,)).read(spark)
+
+
+def landing_incremental_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Append only landing rows above the stored high-water mark of id to the processed
+    table, then store the new mark. Runs twice: the second run finds nothing new and
+    leaves the table as it is."""
+    from tickstack.plans.incremental import IncrementalRefresh
+
+    configure(spark)
+    job = IncrementalRefresh(spark, state_dir or run_dir(spark, "landing_incremental_refresh"))
+    land = landing(spark, tables_dir)
+    job.run(land)
+    job.run(land)
+    return job.table()
+
+
+def landing_archive_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries (key, payload compared as JSON) with their occurrence counts in the
+    landing table and the archive. One aggregation over the union of both stores: no
+    join, and a hot key is combined partially before the shuffle."""
+    from tickstack.functions.jsontext import strict_json
+
+    configure(spark)
+    land = landing(spark, tables_dir).filter(F.col("kafka_value").isNotNull()).select(
+        "kafka_key", "kafka_value", F.lit(0).alias("store"), F.col("id").alias("landing_id"),
+        F.lit(None).cast("string").alias("archive_id"))
+    arch = read_table(spark, tables_dir, "archive_rows", ["id", "kafka_key", "kafka_value"]).select(
+        "kafka_key", "kafka_value", F.lit(1).alias("store"), F.lit(None).cast("bigint").alias("landing_id"),
+        F.col("id").alias("archive_id"))
+    both = land.unionByName(arch).withColumn(
+        "canonical", F.coalesce(F.to_json(strict_json(F.col("kafka_value"))), F.col("kafka_value")))
+    return both.groupBy("kafka_key", "canonical").agg(
+        F.min_by("kafka_value", F.struct("store", "landing_id", "archive_id")).alias("payload"),
+        F.count_if(F.col("store") == 0).alias("landing_rows"),
+        F.count_if(F.col("store") == 1).alias("archive_rows"),
+    ).drop("canonical")
