@@ -93,7 +93,7 @@ def has_member(value: Column, name: str) -> Column:
 
 def string_value(value: Column) -> Column:
     """The text of a VARIANT that is a JSON string, else NULL."""
-    return F.when(kind(value) == "string", F.try_variant_get(value, "$", "string"))
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def member_text(value: Column) -> Column:
@@ -110,3 +110,33 @@ def member_text(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """JSON text of a VARIANT (object members in name order)."""
     return F.to_json(value)
+
+
+def kind_of_schema(value: Column, schema: Column) -> Column:
+    """:func:`kind` from a VARIANT and its already computed ``schema_of_variant``."""
+    as_long = F.try_variant_get(value, "$", "bigint")
+    return (
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema == "BIGINT", F.lit("integer"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(schema == "VOID", F.lit("null"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .when(schema.rlike(r"^DECIMAL\(\d+,0\)$") & as_long.isNull(), F.lit("integer"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def with_members(df: DataFrame, payload: str, members: dict[str, str]) -> DataFrame:
+    """Add, for each ``column -> member name``, the member's VARIANT as ``column`` and its
+    JSON type (see :data:`KINDS`) as ``column + "_kind"``.
+
+    Member lookup, type inspection and the type name are separate projections, each
+    referring to the previous one's columns, so every member is extracted and inspected
+    once per row however many tests use it."""
+    staged = df.select("*", *[member(F.col(payload), name).alias(col) for col, name in members.items()])
+    staged = staged.select("*", *[F.schema_of_variant(F.col(col)).alias(col + "_schema") for col in members])
+    staged = staged.select("*", *[kind_of_schema(F.col(col), F.col(col + "_schema")).alias(col + "_kind")
+                                  for col in members])
+    return staged.drop(*[col + "_schema" for col in members])

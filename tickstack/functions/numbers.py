@@ -59,3 +59,24 @@ def json_integer(value: Column, allow_text: bool = True) -> Column:
         return as_number
     text = F.when(k == "string", F.try_variant_get(value, "$", "string"))
     return F.coalesce(as_number, integer_text_to_long(text))
+
+
+def number_of_kind(value: Column, k: Column, allow_text: bool = True) -> Column:
+    """:func:`json_number` for a VARIANT whose JSON type ``k`` is already known."""
+    as_number = F.when(k.isin("integer", "number"), finite(F.try_variant_get(value, "$", "double")))
+    if not allow_text:
+        return as_number
+    return F.when(k == "string", decimal_text_to_double(F.try_variant_get(value, "$", "string"))).otherwise(as_number)
+
+
+def integer_of_kind(value: Column, k: Column, allow_text: bool = True) -> Column:
+    """:func:`json_integer` for a VARIANT whose JSON type ``k`` is already known."""
+    as_number = F.when(k == "integer", F.try_variant_get(value, "$", "bigint"))
+    if not allow_text:
+        return as_number
+    return F.when(k == "string", integer_text_to_long(F.try_variant_get(value, "$", "string"))).otherwise(as_number)
+
+
+def string_of_kind(value: Column, k: Column) -> Column:
+    """The text of a JSON string VARIANT whose type ``k`` is known, else NULL."""
+    return F.when(k == "string", F.try_variant_get(value, "$", "string"))

@@ -1,4 +1,9 @@
-"""Bar fields from JSON payloads: raw text, typed values and reasons for rejects."""
+"""Bar fields from JSON payloads: raw text, typed values and reasons for rejects.
+
+Members are extracted with :func:`tickstack.functions.jsontext.with_members`, so each
+member is looked up and typed once per row, and validity filters go through
+:func:`tickstack.functions.planning.filter_computed`, so payloads are parsed once.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstack.functions.dates import bar_time
-from tickstack.functions.jsontext import kind, member, member_text, string_value, strict_json, text_kind
-from tickstack.functions.numbers import decimal_text_to_double, finite, integer_text_to_long, json_integer, json_number
+from tickstack.functions.jsontext import kind_of_schema, strict_json, text_kind, with_members
+from tickstack.functions.numbers import (decimal_text_to_double, finite, integer_of_kind, integer_text_to_long,
+                                         number_of_kind, string_of_kind)
+from tickstack.functions.planning import filter_computed
 
 # Field names of a bar inside a quote document, in order, and their message names.
 QUOTE_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
@@ -15,58 +22,72 @@ BAR_FIELDS = ("open", "high", "low", "close", "volume")
 PRICES = ("open", "high", "low", "close")
 
 
-def quote_price(value: Column) -> Column:
-    """Price of a quote-document field: a trimmed finite decimal string (exponent
-    allowed) or a finite JSON number; NULL otherwise."""
-    k = kind(value)
-    return (
-        F.when(k == "string", decimal_text_to_double(F.try_variant_get(value, "$", "string")))
-        .when(k.isin("integer", "number"), finite(F.try_variant_get(value, "$", "double")))
-    )
-
-
-def quote_volume(value: Column) -> Column:
-    """Volume of a quote-document field: a trimmed string of an optional sign and digits
-    within 64 bits, or a JSON integer; NULL otherwise."""
-    k = kind(value)
-    return (
-        F.when(k == "string", integer_text_to_long(F.try_variant_get(value, "$", "string")))
-        .when(k == "integer", F.try_variant_get(value, "$", "bigint"))
-    )
-
-
-def raw_fields(bar: Column) -> list[Column]:
-    """The five quote fields of a bar VARIANT as text named open..volume."""
-    return [member_text(member(bar, q)).alias(b) for q, b in zip(QUOTE_FIELDS, BAR_FIELDS)]
-
-
-def quote_bar_reason(bar: Column) -> Column:
-    """'not_object', 'missing_field', 'bad_price', 'bad_volume' or NULL for a quote bar."""
-    present = [member(bar, q).isNotNull() for q in QUOTE_FIELDS]
-    all_present = present[0] & present[1] & present[2] & present[3] & present[4]
-    prices_ok = F.lit(True)
-    for q in QUOTE_FIELDS[:4]:
-        prices_ok = prices_ok & quote_price(member(bar, q)).isNotNull()
-    return (
-        F.when(kind(bar) != "object", F.lit("not_object"))
-        .when(~all_present, F.lit("missing_field"))
-        .when(~prices_ok, F.lit("bad_price"))
-        .when(quote_volume(member(bar, QUOTE_FIELDS[4])).isNull(), F.lit("bad_volume"))
-    )
+def _m(name: str) -> Column:
+    return F.col("m_" + name)
+
+
+def _k(name: str) -> Column:
+    return F.col("m_" + name + "_kind")
+
+
+def _drop_members(df: DataFrame, names) -> DataFrame:
+    return df.drop(*[c for n in names for c in ("m_" + n, "m_" + n + "_kind")])
+
+
+def quote_bar_columns(exploded: DataFrame, bar: str = "bar") -> DataFrame:
+    """For exploded quote bars (VARIANT column ``bar``) add ``reject_reason``
+    ('not_object', 'missing_field', 'bad_price', 'bad_volume' or NULL), the five fields
+    as text (``raw_<field>``, NULL for non-objects and missing fields) and typed
+    (``open`` .. ``volume``, NULL unless the whole bar converts).
+
+    Prices convert from trimmed finite decimal strings (exponent allowed) or finite JSON
+    numbers; volume from a trimmed optional sign and digits within 64 bits, or a JSON
+    integer. Text keeps strings as they are, numbers as their JSON literal and JSON null
+    as NULL."""
+    staged = exploded.select("*", F.schema_of_variant(F.col(bar)).alias("_bar_schema"))
+    staged = with_members(staged, bar, {"m_" + b: q for q, b in zip(QUOTE_FIELDS, BAR_FIELDS)})
+    is_object = F.col("_bar_schema").startswith("OBJECT")
+    present = F.lit(True)
+    for b in BAR_FIELDS:
+        present = present & _m(b).isNotNull()
+    typed = {p: F.when(_k(p) == "string", decimal_text_to_double(F.try_variant_get(_m(p), "$", "string")))
+             .when(_k(p).isin("integer", "number"), finite(F.try_variant_get(_m(p), "$", "double"))) for p in PRICES}
+    typed["volume"] = (F.when(_k("volume") == "string", integer_text_to_long(F.try_variant_get(_m("volume"), "$", "string")))
+                       .when(_k("volume") == "integer", F.try_variant_get(_m("volume"), "$", "bigint")))
+    raw = {b: F.when(_k(b) == "string", F.try_variant_get(_m(b), "$", "string"))
+           .when(_k(b) != "null", F.to_json(_m(b))) for b in BAR_FIELDS}
+    staged = staged.select("*", *[typed[b].alias("_t_" + b) for b in BAR_FIELDS], *[raw[b].alias("_r_" + b) for b in BAR_FIELDS],
+                           is_object.alias("_is_object"), present.alias("_present"))
+    prices_ok = F.col("_t_open").isNotNull() & F.col("_t_high").isNotNull() & F.col("_t_low").isNotNull() & F.col("_t_close").isNotNull()
+    reason = (F.when(~F.col("_is_object"), F.lit("not_object")).when(~F.col("_present"), F.lit("missing_field"))
+              .when(~prices_ok, F.lit("bad_price")).when(F.col("_t_volume").isNull(), F.lit("bad_volume")))
+    staged = staged.withColumn("reject_reason", reason)
+    readable = F.col("_is_object") & F.col("_present")
+    ok = F.col("reject_reason").isNull()
+    out = staged.select(
+        "*", *[F.when(readable, F.col("_r_" + b)).alias("raw_" + b) for b in BAR_FIELDS],
+        *[F.when(ok, F.col("_t_" + b)).alias(b) for b in BAR_FIELDS])
+    return _drop_members(out, BAR_FIELDS).drop(
+        "_bar_schema", "_is_object", "_present", *["_t_" + b for b in BAR_FIELDS], *["_r_" + b for b in BAR_FIELDS])
 
 
-def typed_quote_fields(bar: Column, ok: Column) -> list[Column]:
-    cols = [F.when(ok, quote_price(member(bar, q))).alias(b) for q, b in zip(QUOTE_FIELDS[:4], PRICES)]
-    cols.append(F.when(ok, quote_volume(member(bar, QUOTE_FIELDS[4]))).alias("volume"))
-    return cols
+def message_fields(parsed: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``symbol``, ``interval``, ``timestamp`` (JSON strings, else NULL), prices (JSON
+    numbers or numeric text, finite) and ``volume`` (JSON integer or integer text) from a
+    bar message payload."""
+    names = ("symbol", "interval", "timestamp", *BAR_FIELDS)
+    staged = with_members(parsed, payload, {"m_" + n: n for n in names})
+    return _drop_members(staged.select(
+        "*",
+        *[string_of_kind(_m(n), _k(n)).alias(n) for n in ("symbol", "interval", "timestamp")],
+        *[number_of_kind(_m(p), _k(p)).alias(p) for p in PRICES],
+        integer_of_kind(_m("volume"), _k("volume")).alias("volume"),
+    ), names)
 
 
-def message_bar_fields(payload: Column) -> list[Column]:
-    """Typed fields of a bar message payload: prices as JSON numbers or numeric text,
-    volume as a JSON integer or integer text."""
-    cols = [json_number(member(payload, p)).alias(p) for p in PRICES]
-    cols.append(json_integer(member(payload, "volume")).alias("volume"))
-    return cols
+def parse_payload(text: Column) -> Column:
+    """Strict JSON VARIANT of a UTF-8 payload when it is an object, else NULL."""
+    return F.when(F.is_valid_utf8(text) & (text_kind(text) == "object"), strict_json(text))
 
 
 def usable_bars(messages: DataFrame) -> DataFrame:
@@ -75,26 +96,14 @@ def usable_bars(messages: DataFrame) -> DataFrame:
     ``yyyy-MM-dd HH:mm:ss`` time), finite prices and an integer volume, each a JSON
     number or a trimmed numeric string. Keeps ``msg_ts``, ``topic``, ``partition`` and
     ``offset`` for choosing among copies."""
-    text = F.col("value").cast("string")
     parsed = messages.select(
-        F.col("timestamp").alias("msg_ts"),
-        "topic",
-        "partition",
-        "offset",
-        F.when(F.is_valid_utf8(text) & (text_kind(text) == "object"), strict_json(text)).alias("payload"),
-    ).filter(F.col("payload").isNotNull())
-    p = F.col("payload")
-    fields = parsed.select(
-        "msg_ts", "topic", "partition", "offset",
-        string_value(member(p, "symbol")).alias("symbol"),
-        string_value(member(p, "interval")).alias("interval"),
-        string_value(member(p, "timestamp")).alias("timestamp"),
-        *message_bar_fields(p),
-    )
+        F.col("timestamp").alias("msg_ts"), "topic", "partition", "offset",
+        parse_payload(F.col("value").cast("string")).alias("payload"))
+    fields = message_fields(parsed).drop("payload")
     ok = F.col("symbol").isNotNull() & F.col("interval").isNotNull() & bar_time(F.col("timestamp")).isNotNull()
     for c in BAR_FIELDS:
         ok = ok & F.col(c).isNotNull()
-    return fields.filter(ok)
+    return filter_computed(fields, ok)
 
 
 def latest_copies(bars: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -116,35 +125,35 @@ def kept_bars(messages: DataFrame) -> DataFrame:
     return latest_copies(usable_bars(messages))
 
 
-def landing_bar_reason(text: Column, payload: Column) -> Column:
-    """Reject reason for a landed bar payload, or NULL for a valid bar."""
-    present = member(payload, "timestamp").isNotNull()
-    for c in BAR_FIELDS:
-        present = present & member(payload, c).isNotNull()
-    ts_ok = string_value(member(payload, "timestamp")).isNotNull()
-    prices_ok = F.lit(True)
-    for c in PRICES:
-        prices_ok = prices_ok & json_number(member(payload, c)).isNotNull()
-    return (
-        F.when(text.isNull(), F.lit("no_payload"))
-        .when(payload.isNull() | (text_kind(text) != "object"), F.lit("not_object"))
-        .when(~present | ~ts_ok, F.lit("missing_field"))
-        .when(~prices_ok, F.lit("bad_price"))
-        .when(json_integer(member(payload, "volume")).isNull(), F.lit("bad_volume"))
-    )
-
-
 def landing_typed_bars(landing: DataFrame) -> DataFrame:
     """One row per landing id: typed bar columns for valid bar payloads, or NULLs and a
-    ``reject_reason``. ``symbol`` is the payload's string ``symbol`` member, if any."""
-    staged = landing.select("id", "kafka_value", strict_json(F.col("kafka_value")).alias("payload"))
-    staged = staged.withColumn("reject_reason", landing_bar_reason(F.col("kafka_value"), F.col("payload")))
+    ``reject_reason`` ('no_payload', 'not_object', 'missing_field', 'bad_price',
+    'bad_volume'). A price is a finite JSON number or finite decimal text; the volume a
+    JSON integer or integer text within 64 bits. ``symbol`` is the payload's string
+    ``symbol`` member, if any."""
+    text = F.col("kafka_value")
+    staged = landing.select("id", "kafka_value", F.when(text_kind(text) == "object", strict_json(text)).alias("payload"))
+    names = ("symbol", "timestamp", *BAR_FIELDS)
+    staged = with_members(staged, "payload", {"m_" + n: n for n in names})
+    required = ("timestamp", *BAR_FIELDS)
+    staged = staged.select(
+        "id", "kafka_value", "payload",
+        *[_m(n).isNotNull().alias("_has_" + n) for n in required],
+        string_of_kind(_m("symbol"), _k("symbol")).alias("_symbol"),
+        string_of_kind(_m("timestamp"), _k("timestamp")).alias("_timestamp"),
+        *[number_of_kind(_m(p), _k(p)).alias("_" + p) for p in PRICES],
+        integer_of_kind(_m("volume"), _k("volume")).alias("_volume"),
+    )
+    present = F.lit(True)
+    for n in required:
+        present = present & F.col("_has_" + n)
+    prices_ok = F.col("_open").isNotNull() & F.col("_high").isNotNull() & F.col("_low").isNotNull() & F.col("_close").isNotNull()
+    reason = (F.when(F.col("kafka_value").isNull(), F.lit("no_payload"))
+              .when(F.col("payload").isNull(), F.lit("not_object"))
+              .when(~present | F.col("_timestamp").isNull(), F.lit("missing_field"))
+              .when(~prices_ok, F.lit("bad_price"))
+              .when(F.col("_volume").isNull(), F.lit("bad_volume")))
+    staged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    p = F.col("payload")
     return staged.select(
-        "id",
-        F.when(ok, string_value(member(p, "symbol"))).alias("symbol"),
-        F.when(ok, string_value(member(p, "timestamp"))).alias("timestamp"),
-        *[F.when(ok, c) for c in message_bar_fields(p)],
-        "reject_reason",
-    ).toDF("id", "symbol", "timestamp", *BAR_FIELDS, "reject_reason")
+        "id", *[F.when(ok, F.col("_" + c)).alias(c) for c in ("symbol", "timestamp", *BAR_FIELDS)], "reject_reason")

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstack.functions.jsontext import kind, member, strict_json, text_kind
+from tickstack.functions.jsontext import strict_json, text_kind, with_members
+from tickstack.functions.planning import filter_computed
 
 STOCK_FIELDS = ("timestamp", "open", "high", "low", "close", "volume")
 FEATURE_VALUE_TYPE = "struct<member0: double, member1: string, member2: int>"
@@ -17,24 +18,24 @@ def conform_stock(records: DataFrame, column: str = "kafka_value") -> DataFrame:
     string fields (NULL for rejects)."""
     text = F.col(column)
     staged = records.withColumn("_p", F.when(text_kind(text) == "object", strict_json(text)))
-    p = F.col("_p")
+    staged = with_members(staged, "_p", {"m_" + f: f for f in STOCK_FIELDS})
     present = F.lit(True)
     strings = F.lit(True)
     for f in STOCK_FIELDS:
-        present = present & member(p, f).isNotNull()
-        strings = strings & (kind(member(p, f)) == "string")
-    reason = (F.when(p.isNull(), F.lit("not_object")).when(~present, F.lit("missing_field"))
+        present = present & F.col("m_" + f).isNotNull()
+        strings = strings & (F.col("m_" + f + "_kind") == "string")
+    reason = (F.when(F.col("_p").isNull(), F.lit("not_object")).when(~present, F.lit("missing_field"))
               .when(~strings, F.lit("not_string")))
     staged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    fields = [F.when(ok, F.try_variant_get(member(p, f), "$", "string")).alias(f) for f in STOCK_FIELDS]
+    fields = [F.when(ok, F.try_variant_get(F.col("m_" + f), "$", "string")).alias(f) for f in STOCK_FIELDS]
     return staged.select(*[c for c in records.columns if c != column], *fields, "reject_reason")
 
 
-def feature_value(value: Column) -> Column:
-    """The union member for a feature value: NULL struct for absent or null, member1 for
-    strings, member2 for integers within 32 bits, member0 for other numbers."""
-    k = kind(value)
+def feature_value(value: Column, k: Column) -> Column:
+    """The union member for a feature value of JSON type ``k``: NULL struct for absent or
+    null, member1 for strings, member2 for integers within 32 bits, member0 for other
+    numbers."""
     as_int = F.try_variant_get(value, "$", "int")
     return (
         F.when(value.isNull() | (k == "null"), F.lit(None).cast(FEATURE_VALUE_TYPE))
@@ -50,19 +51,21 @@ def feature_value(value: Column) -> Column:
     )
 
 
+FEATURE_MEMBERS = {"m_id": "feature_id", "m_name": "feature_name", "m_ts": "timestamp", "_value": "feature_value"}
+
+
 def parse_features(records: DataFrame) -> DataFrame:
-    """Add ``_p`` (the payload), ``_value`` (the feature_value member) and
-    ``reject_reason`` ('bad_json', 'missing_field', 'bad_type' or NULL)."""
+    """Add ``_p`` (the payload), its members (``m_id``, ``m_name``, ``m_ts`` and ``_value``,
+    each with ``_kind``) and ``reject_reason`` ('bad_json', 'missing_field', 'bad_type' or
+    NULL)."""
     text = F.col("payload")
     staged = records.withColumn("_p", F.when(text_kind(text) == "object", strict_json(text)))
-    p = F.col("_p")
-    staged = staged.withColumn("_value", member(p, "feature_value"))
-    present = member(p, "feature_id").isNotNull() & member(p, "feature_name").isNotNull() & member(p, "timestamp").isNotNull()
-    types_ok = ((kind(member(p, "feature_id")) == "string") & (kind(member(p, "feature_name")) == "string")
-                & (kind(member(p, "timestamp")) == "integer")
-                & F.try_variant_get(member(p, "timestamp"), "$", "bigint").isNotNull()
-                & (F.col("_value").isNull() | kind(F.col("_value")).isin("null", "string", "integer", "number")))
-    reason = (F.when(p.isNull(), F.lit("bad_json")).when(~present, F.lit("missing_field"))
+    staged = with_members(staged, "_p", FEATURE_MEMBERS)
+    present = F.col("m_id").isNotNull() & F.col("m_name").isNotNull() & F.col("m_ts").isNotNull()
+    types_ok = ((F.col("m_id_kind") == "string") & (F.col("m_name_kind") == "string")
+                & (F.col("m_ts_kind") == "integer") & F.try_variant_get(F.col("m_ts"), "$", "bigint").isNotNull()
+                & (F.col("_value").isNull() | F.col("_value_kind").isin("null", "string", "integer", "number")))
+    reason = (F.when(F.col("_p").isNull(), F.lit("bad_json")).when(~present, F.lit("missing_field"))
               .when(~types_ok, F.lit("bad_type")))
     return staged.withColumn("reject_reason", reason)
 
@@ -71,13 +74,12 @@ def conform_features(records: DataFrame) -> DataFrame:
     """One row per record_id with the resolved feature fields or a ``reject_reason``."""
     staged = parse_features(records.dropDuplicates(["record_id"]))
     ok = F.col("reject_reason").isNull()
-    p = F.col("_p")
-    ts = F.try_variant_get(member(p, "timestamp"), "$", "bigint")
+    ts = F.try_variant_get(F.col("m_ts"), "$", "bigint")
     return staged.select(
         "record_id",
-        F.when(ok, F.try_variant_get(member(p, "feature_id"), "$", "string")).alias("feature_id"),
-        F.when(ok, F.try_variant_get(member(p, "feature_name"), "$", "string")).alias("feature_name"),
-        F.when(ok, feature_value(F.col("_value"))).alias("feature_value"),
+        F.when(ok, F.try_variant_get(F.col("m_id"), "$", "string")).alias("feature_id"),
+        F.when(ok, F.try_variant_get(F.col("m_name"), "$", "string")).alias("feature_name"),
+        F.when(ok, feature_value(F.col("_value"), F.col("_value_kind"))).alias("feature_value"),
         F.when(ok, ts).alias("timestamp"),
         F.when(ok, F.timestamp_millis(ts)).alias("event_time"),
         "reject_reason",
@@ -87,13 +89,12 @@ def conform_features(records: DataFrame) -> DataFrame:
 def latest_feature_values(records: DataFrame) -> DataFrame:
     """Per (feature_id, feature_name) of valid records: the value with the largest
     timestamp, ties to the latest ``received_at``, then the larger record_id."""
-    staged = parse_features(records).filter(F.col("reject_reason").isNull())
-    p = F.col("_p")
-    value_text = F.when(F.col("_value").isNotNull() & (kind(F.col("_value")) != "null"), F.to_json(F.col("_value")))
-    ts = F.try_variant_get(member(p, "timestamp"), "$", "bigint")
+    staged = filter_computed(parse_features(records), F.col("reject_reason").isNull())
+    value_text = F.when(F.col("_value").isNotNull() & (F.col("_value_kind") != "null"), F.to_json(F.col("_value")))
+    ts = F.try_variant_get(F.col("m_ts"), "$", "bigint")
     rows = staged.select(
-        F.try_variant_get(member(p, "feature_id"), "$", "string").alias("feature_id"),
-        F.try_variant_get(member(p, "feature_name"), "$", "string").alias("feature_name"),
+        F.try_variant_get(F.col("m_id"), "$", "string").alias("feature_id"),
+        F.try_variant_get(F.col("m_name"), "$", "string").alias("feature_name"),
         value_text.alias("value_text"), ts.alias("timestamp"), "record_id", "received_at")
     winner = F.max_by(F.struct("value_text", "timestamp", "record_id"), F.struct("timestamp", "received_at", "record_id"))
     return rows.groupBy("feature_id", "feature_name").agg(winner.alias("w")).select(

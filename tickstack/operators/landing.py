@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstack.functions.dates import key_date
-from tickstack.functions.jsontext import member, string_value, strict_json, text_kind
-from tickstack.functions.numbers import json_number
+from tickstack.functions.jsontext import strict_json, text_kind, with_members
+from tickstack.functions.numbers import number_of_kind, string_of_kind
+from tickstack.functions.planning import filter_computed
 
 
 def clock(at: dt.datetime | str | None = None) -> Column:
@@ -43,42 +44,47 @@ def payload(text: Column) -> Column:
     return strict_json(text)
 
 
-def volume_of(value: Column) -> Column:
-    """The ``volume`` member as a double: a JSON number, or a string holding a decimal
-    number; anything else NULL."""
-    return json_number(member(value, "volume"))
+def with_payload_members(df: DataFrame, members: dict[str, str], text: str = "kafka_value") -> DataFrame:
+    """Add ``payload`` (strict JSON of ``text`` when it is an object) and, per
+    ``column -> member``, the member and its JSON type (``column + "_kind"``)."""
+    staged = df.withColumn("payload", F.when(text_kind(F.col(text)) == "object", strict_json(F.col(text))))
+    return with_members(staged, "payload", members)
+
+
+def with_volume(df: DataFrame, text: str = "kafka_value") -> DataFrame:
+    """Add ``volume``: the payload's ``volume`` member as a double, from a JSON number or a
+    string holding a decimal number; anything else NULL."""
+    staged = with_payload_members(df, {"m_volume": "volume"}, text)
+    return staged.withColumn("volume", number_of_kind(F.col("m_volume"), F.col("m_volume_kind"))).drop(
+        "payload", "m_volume", "m_volume_kind")
 
 
 def with_volume_and_date(landing: DataFrame) -> DataFrame:
     """Add ``date`` (from the message key) and ``volume`` (from the payload)."""
-    return landing.withColumn("date", key_date(F.col("kafka_key"))).withColumn(
-        "volume", volume_of(payload(F.col("kafka_value")))
-    )
+    return with_volume(landing.withColumn("date", key_date(F.col("kafka_key"))))
+
+
+NATURAL_KEY = ("symbol", "interval", "timestamp")
 
 
 def natural_key(landing: DataFrame) -> DataFrame:
-    """Add ``payload``, ``symbol``, ``interval`` and ``timestamp`` (the bar's natural key:
-    all three top-level members are JSON strings) and keep rows that have one."""
-    parsed = landing.withColumn("payload", payload(F.col("kafka_value"))).filter(
-        text_kind(F.col("kafka_value")) == "object"
-    )
-    keyed = parsed.select(
-        "*",
-        string_value(member(F.col("payload"), "symbol")).alias("symbol"),
-        string_value(member(F.col("payload"), "interval")).alias("interval"),
-        string_value(member(F.col("payload"), "timestamp")).alias("timestamp"),
-    )
-    return keyed.filter(F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("timestamp").isNotNull())
+    """Add ``symbol``, ``interval`` and ``timestamp`` (the bar's natural key: all three
+    top-level members are JSON strings) and keep rows that have one."""
+    staged = with_payload_members(landing, {"m_" + n: n for n in NATURAL_KEY})
+    staged = staged.select(*landing.columns, *[
+        string_of_kind(F.col("m_" + n), F.col("m_" + n + "_kind")).alias(n) for n in NATURAL_KEY])
+    keyed = F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("timestamp").isNotNull()
+    return filter_computed(staged, keyed)
 
 
 def latest_per_natural_key(landing: DataFrame) -> DataFrame:
     """One row per natural key: the row with the largest id, with ``copies`` counting
     the rows sharing the key. Aggregates partially before the shuffle, so a hot
     symbol costs no more than its number of distinct bars."""
-    keyed = natural_key(landing)
+    keyed = natural_key(landing.select("id", "kafka_key", "kafka_value"))
     row = F.struct("id", "kafka_key", "kafka_value")
     return (
-        keyed.groupBy("symbol", "interval", "timestamp")
+        keyed.groupBy(*NATURAL_KEY)
         .agg(F.max_by(row, F.col("id")).alias("r"), F.count(F.lit(1)).alias("copies"))
-        .select("symbol", "interval", "timestamp", "r.id", "r.kafka_key", "r.kafka_value", "copies")
+        .select(*NATURAL_KEY, "r.id", "r.kafka_key", "r.kafka_value", "copies")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstack.functions.jsontext import json_text, member_by, strict_json, text_kind
-from tickstack.operators.bars import BAR_FIELDS, PRICES, quote_bar_reason, raw_fields, typed_quote_fields
+from tickstack.functions.planning import filter_computed
+from tickstack.operators.bars import BAR_FIELDS, PRICES, quote_bar_columns
 
 HTTP_STATUS = "http_status"
 NOT_JSON = "not_json"
@@ -68,7 +69,7 @@ def filter_responses(responses: DataFrame) -> DataFrame:
 
 def qualifying(responses: DataFrame) -> DataFrame:
     """Responses that pass :func:`filter_responses`, with their series."""
-    return with_series(responses).filter(reject_reason().isNull())
+    return filter_computed(with_series(responses), reject_reason().isNull())
 
 
 def explode_series(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -94,29 +95,22 @@ def written_positions(responses: DataFrame) -> DataFrame:
 def raw_bars(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Exploded bars renamed to open..volume as text; bars that are not objects or lack
     a field get ``reject_reason`` and NULL fields."""
-    exploded = explode_series(responses, keep)
-    reason = quote_bar_reason(F.col("bar"))
-    reason = F.when(reason.isin("not_object", "missing_field"), reason)
-    staged = exploded.withColumn("reject_reason", reason)
-    ok = F.col("reject_reason").isNull()
-    fields = [F.when(ok, c) for c in raw_fields(F.col("bar"))]
-    return staged.select("response_id", *keep, "timestamp", *fields, "reject_reason").toDF(
-        "response_id", *keep, "timestamp", *BAR_FIELDS, "reject_reason"
-    )
+    staged = quote_bar_columns(explode_series(responses, keep))
+    reason = F.when(F.col("reject_reason").isin("not_object", "missing_field"), F.col("reject_reason"))
+    return staged.select("response_id", *keep, "timestamp", *[F.col("raw_" + b).alias(b) for b in BAR_FIELDS],
+                         reason.alias("reject_reason"))
 
 
 def typed_bars(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Exploded bars converted to float prices and integer volume; a bar with any field
     missing or not converting gets ``reject_reason`` and NULL values."""
-    exploded = explode_series(responses, keep).withColumn("reject_reason", quote_bar_reason(F.col("bar")))
-    ok = F.col("reject_reason").isNull()
-    return exploded.select(
-        "response_id", *keep, "timestamp", *typed_quote_fields(F.col("bar"), ok), "reject_reason"
-    )
+    staged = quote_bar_columns(explode_series(responses, keep))
+    return staged.select("response_id", *keep, "timestamp", *BAR_FIELDS, "reject_reason")
 
 
 def accepted_typed_bars(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    return typed_bars(responses, keep).filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    """Typed bars whose five fields all convert."""
+    return filter_computed(typed_bars(responses, keep), F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def encode_messages(typed: DataFrame) -> DataFrame:

@@ -111,15 +111,15 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 
 def daily_avg_volume_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average volume and number of bars with a volume per symbol and key date."""
-    from tickstack.functions.jsontext import member, string_value
+    from tickstack.functions.numbers import number_of_kind, string_of_kind
 
     configure(spark)
-    staged = landing(spark, tables_dir).select("kafka_key", "kafka_value").withColumn(
-        "payload", ops.payload(F.col("kafka_value")))
+    staged = ops.with_payload_members(landing(spark, tables_dir).select("kafka_key", "kafka_value"),
+                                      {"m_symbol": "symbol", "m_volume": "volume"})
     staged = staged.select(
-        string_value(member(F.col("payload"), "symbol")).alias("symbol"),
+        string_of_kind(F.col("m_symbol"), F.col("m_symbol_kind")).alias("symbol"),
         key_date(F.col("kafka_key")).alias("date"),
-        ops.volume_of(F.col("payload")).alias("volume"),
+        number_of_kind(F.col("m_volume"), F.col("m_volume_kind")).alias("volume"),
     )
     return staged.groupBy("symbol", "date").agg(F.avg("volume").alias("avg_volume"), F.count("volume").alias("bars"))
 
@@ -153,9 +153,7 @@ def daily_avg_volume_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     configure(spark)
     bars = ops.latest_per_natural_key(landing(spark, tables_dir))
-    staged = bars.select(
-        "symbol", "interval", day_of_text(F.col("timestamp")).alias("date"),
-        ops.volume_of(ops.payload(F.col("kafka_value"))).alias("volume"))
+    staged = ops.with_volume(bars).select("symbol", "interval", day_of_text(F.col("timestamp")).alias("date"), "volume")
     return staged.groupBy("symbol", "interval", "date").agg(
         F.avg("volume").alias("avg_volume"), F.count(F.lit(1)).alias("bars"))
 
@@ -164,14 +162,16 @@ def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which top-level members occur in object payloads, with which JSON types and how
     often. The per-(member, type) counts are small, so their share is taken over one
     window after the aggregation."""
-    from tickstack.functions.jsontext import kind, strict_json, text_kind
     from pyspark.sql import Window
 
+    from tickstack.functions.jsontext import kind, strict_json, text_kind
+    from tickstack.functions.planning import filter_computed
+
     configure(spark)
     objects = landing(spark, tables_dir).select("kafka_value").filter(
         text_kind(F.col("kafka_value")) == "object"
     ).select(F.try_variant_get(strict_json(F.col("kafka_value")), "$", "map<string,variant>").alias("members"))
-    objects = objects.filter(F.col("members").isNotNull())
+    objects = filter_computed(objects, F.col("members").isNotNull())
     # One marker row (member NULL) per object payload carries the total with the members.
     marker = F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit(None).cast("string").alias("json_type")))
     typed = F.transform(F.map_entries("members"), lambda e: F.struct(e["key"].alias("member"), kind(e["value"]).alias("json_type")))
@@ -198,6 +198,7 @@ def structured_response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed bars of whole quote documents that landed in the relational store, tagged
     with the symbol and interval named in their ``Meta Data``."""
     from tickstack.functions.jsontext import member, string_value, strict_json, text_kind
+    from tickstack.functions.planning import filter_computed
     from tickstack.operators.quotes import accepted_typed_bars
 
     configure(spark)
@@ -209,7 +210,8 @@ def structured_response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
         string_value(member(meta, "4. Interval")).alias("interval"),
         F.lit(200).alias("status"),
         F.col("kafka_value").alias("body"),
-    ).filter(F.col("symbol").isNotNull() & F.col("interval").isNotNull())
+    )
+    docs = filter_computed(docs, F.col("symbol").isNotNull() & F.col("interval").isNotNull())
     bars = accepted_typed_bars(docs, keep=("symbol", "interval"))
     return bars.select(F.col("response_id").alias("id"), "symbol", "interval", "timestamp",
                        "open", "high", "low", "close", "volume")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstack.functions.dates import day_of_text
 from tickstack.functions.jsontext import member, string_value, strict_json, text_kind
+from tickstack.functions.planning import filter_computed
 from tickstack.operators import messages as m
 from tickstack.session import configure, run_dir
 from tickstack.sinks.tables import append, overwrite
@@ -47,8 +48,10 @@ def is_structured(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decodable(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
-    decoded = m.decode(messages(spark, tables_dir), keep_payload=True).filter(F.col("reject_reason").isNull())
-    return decoded if topic is None else decoded.filter(F.col("topic") == topic)
+    source = messages(spark, tables_dir)
+    if topic is not None:
+        source = source.filter(F.col("topic") == topic)
+    return filter_computed(m.decode(source, keep_payload=True), F.col("reject_reason").isNull())
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,11 +142,11 @@ def approx_distinct_bars_per_day(spark: SparkSession, tables_dir: str, rsd: floa
     configure(spark)
     text = F.col("value").cast("string")
     obj = F.when(F.is_valid_utf8(text) & (text_kind(text) == "object"), strict_json(text))
-    bars = messages(spark, tables_dir).select(obj.alias("p")).select(
+    bars = filter_computed(messages(spark, tables_dir).select(obj.alias("p")).select(
         string_value(member(F.col("p"), "symbol")).alias("symbol"),
         string_value(member(F.col("p"), "interval")).alias("interval"),
         string_value(member(F.col("p"), "timestamp")).alias("timestamp"),
-    ).filter(F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("timestamp").isNotNull())
+    ), F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("timestamp").isNotNull())
     return bars.groupBy(day_of_text(F.col("timestamp")).alias("date")).agg(
         F.approx_count_distinct(F.xxhash64("symbol", "interval", "timestamp"), rsd).cast("bigint").alias("distinct_bars"),
         F.count(F.lit(1)).alias("messages"),
@@ -159,8 +162,8 @@ def publish_sessions(spark: SparkSession, tables_dir: str, gap: str = SESSION_GA
     ``gap``. Session windows are merged inside each input partition before the shuffle,
     so a symbol with a large share of messages sends only session summaries."""
     configure(spark)
-    tagged = messages(spark, tables_dir).select(symbol_of_message().alias("symbol"), "timestamp").filter(
-        F.col("symbol").isNotNull())
+    tagged = filter_computed(messages(spark, tables_dir).select(symbol_of_message().alias("symbol"), "timestamp"),
+                             F.col("symbol").isNotNull())
     # A window spans [t, t + gap + 1 microsecond), so messages exactly ``gap`` apart merge.
     window = F.session_window("timestamp", F.lit(gap + " 1 microsecond"))
     return tagged.groupBy("symbol", window).agg(
@@ -207,9 +210,9 @@ def append_to_landing(spark: SparkSession, decoded: DataFrame, target: str, quar
 
     ref = TableRef(path=target)
     top = ref.read(spark).agg(F.max("id")).first()[0] if ref.exists(spark) else None
-    append(decoded.filter(F.col("reject_reason").isNotNull()).select(
+    append(filter_computed(decoded, F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "reject_reason", F.current_timestamp().alias("quarantined_at")), quarantine)
-    kept = decoded.filter(F.col("reject_reason").isNull())
+    kept = filter_computed(decoded, F.col("reject_reason").isNull())
     rows = m.offset_ids(kept, start=(top or 0) + 1).select(
         "id", "kafka_key", "kafka_value", F.current_timestamp().alias("ingested_at"),
         F.current_timestamp().alias("created_at"))

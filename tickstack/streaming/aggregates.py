@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstack.functions.planning import filter_computed
 from tickstack.operators.bars import BAR_FIELDS, usable_bars
 from tickstack.operators.landing import with_volume_and_date
 from tickstack.streaming.ingest import run_available
@@ -113,7 +114,7 @@ def first_copies(messages: DataFrame) -> DataFrame:
         string_value(member(F.col("p"), "symbol")).alias("symbol"),
         string_value(member(F.col("p"), "interval")).alias("interval"),
         string_value(member(F.col("p"), "timestamp")).alias("timestamp"), *FIRST_ORDER)
-    keyed = keyed.filter(F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("timestamp").isNotNull())
+    keyed = filter_computed(keyed, F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("timestamp").isNotNull())
     return keyed.groupBy(*BAR_KEY).agg(
         F.min_by(F.struct(*FIRST_ORDER), F.struct(*FIRST_ORDER)).alias("f"), F.count(F.lit(1)).alias("copies")
     ).select(*BAR_KEY, "f.*", "copies")
