@@ -40,6 +40,11 @@ def at_instant(df: DataFrame, t: dt.datetime, column: str = "ingested_at") -> Da
     return in_time_range(df, t, t + dt.timedelta(microseconds=1), column)
 
 
+def _matcher(fragment: Any):
+    """One-argument predicate for ``exists``: an array element contains ``fragment``."""
+    return lambda element: _contains(element, fragment)
+
+
 def _contains(value: Column, fragment: Any) -> Column:
     """Condition that the VARIANT ``value`` contains the JSON ``fragment``."""
     k = kind(value)
@@ -52,7 +57,7 @@ def _contains(value: Column, fragment: Any) -> Column:
         cond = k == "array"
         items = F.try_variant_get(value, "$", "array<variant>")
         for sub in fragment:
-            cond = cond & F.exists(items, lambda x, sub=sub: _contains(x, sub))
+            cond = cond & F.exists(items, _matcher(sub))
         return cond
     if fragment is None:
         return F.coalesce(k == "null", F.lit(False))
