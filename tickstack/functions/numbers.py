@@ -29,14 +29,14 @@ def decimal_text_to_double(text: Column) -> Column:
     """Double of a trimmed decimal text (sign, fraction, exponent allowed); NULL when the
     text is anything else or does not give a finite value."""
     core = F.regexp_extract(text, DECIMAL_PATTERN, 1)
-    return finite(F.when(text.rlike(DECIMAL_PATTERN), core.try_cast("double")))
+    return finite(F.when(core != "", core.try_cast("double")))
 
 
 def integer_text_to_long(text: Column) -> Column:
     """64-bit integer of a trimmed text of an optional sign and digits; NULL otherwise or
     when out of range."""
     core = F.regexp_extract(text, INTEGER_PATTERN, 1)
-    return F.when(text.rlike(INTEGER_PATTERN), core.try_cast("bigint"))
+    return F.when(core != "", core.try_cast("bigint"))
 
 
 def json_number(value: Column, allow_text: bool = True) -> Column:

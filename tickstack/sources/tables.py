@@ -29,4 +29,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``tables_dir``, optionally only ``columns``."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    return spread(spark, df.select(*columns) if columns else df)
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer splits than the cluster has cores over all cores.
+
+    A small file with few row groups is read by few tasks, and parsing JSON payloads is
+    CPU-bound, so such input is redistributed round-robin once. A large table already
+    has more splits than cores and is returned unchanged, with no shuffle."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

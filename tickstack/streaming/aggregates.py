@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstack.sources.tables import spread
+
 from tickstack.functions.planning import filter_computed
 from tickstack.operators.bars import BAR_FIELDS, usable_bars
 from tickstack.operators.landing import with_volume_and_date
@@ -22,6 +24,7 @@ def daily_avg_volume_stream(spark: SparkSession, landing_stream: DataFrame, out_
     result_path = f"{out_dir}/daily_avg_volume"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(spark, batch)
         batch.select("date", (F.col("volume_sum") / F.nullif(F.col("volumes"), F.lit(0))).alias("avg_volume")).write.mode(
             "overwrite").parquet(result_path)
 
@@ -81,6 +84,7 @@ def hourly_ohlcv_stream(spark: SparkSession, message_stream: DataFrame, out_dir:
     hours_table = VersionedTable(spark, f"{out_dir}/hourly")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(spark, batch)
         base = bars_table.latest(before=batch_id)
         bars = bars_table.write(merge_bar_batch(bars_table.read(base) if base is not None else None, batch), batch_id)
         touched = latest_bar_copies(batch).select(
@@ -132,6 +136,7 @@ def dedup_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str) -
     table = VersionedTable(spark, f"{out_dir}/bars")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(spark, batch)
         base = table.latest(before=batch_id)
         fresh = first_copies(batch)
         merged = fresh if base is None else merge_first_copies(table.read(base).unionByName(fresh))
