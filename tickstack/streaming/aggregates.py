@@ -24,7 +24,6 @@ def daily_avg_volume_stream(spark: SparkSession, landing_stream: DataFrame, out_
     result_path = f"{out_dir}/daily_avg_volume"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(spark, batch)
         batch.select("date", (F.col("volume_sum") / F.nullif(F.col("volumes"), F.lit(0))).alias("avg_volume")).write.mode(
             "overwrite").parquet(result_path)
 
