@@ -19,7 +19,7 @@ def by_keys(landing: DataFrame, keys: DataFrame, key_column: str = "kafka_key")
     adaptive execution broadcasts it when it turns out small or splits a skewed key.
     """
     wanted = keys.select(F.col(key_column).alias("kafka_key")).filter(F.col("kafka_key").isNotNull()).distinct()
-    return landing.join(wanted, "kafka_key", "left_semi")
+    return landing.join(wanted, "kafka_key", "left_semi").select(*landing.columns)
 
 
 def by_key_list(landing: DataFrame, keys: list[str]) -> DataFrame:

@@ -96,3 +96,23 @@ def feature_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The online view of the feature store: the latest valid value per feature."""
     configure(spark)
     return c.latest_feature_values(read_table(spark, tables_dir, "feature_records"))
+
+
+# DuckDB statements stating some results in plain SQL, over views named like the tables.
+
+# Each id's last write (latest ingested_at, then larger write_seq).
+LAST_WRITE_PER_ID_SQL = """
+SELECT id, kafka_key, kafka_value, CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at,
+       CAST(created_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at, write_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, write_seq DESC) AS n FROM keyed_writes)
+WHERE n = 1
+"""
+
+# Each id's last write at or before the default instant.
+LAST_WRITE_PER_ID_AS_OF_SQL = """
+SELECT id, kafka_key, kafka_value, CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at,
+       CAST(created_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at, write_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, write_seq DESC) AS n
+      FROM keyed_writes WHERE ingested_at <= TIMESTAMPTZ '2025-04-01 00:00:00+00')
+WHERE n = 1
+"""

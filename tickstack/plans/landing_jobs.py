@@ -306,3 +306,52 @@ def landing_archive_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count_if(F.col("store") == 0).alias("landing_rows"),
         F.count_if(F.col("store") == 1).alias("archive_rows"),
     ).drop("canonical")
+
+
+# DuckDB statements stating some results in plain SQL, over views named like the tables.
+
+# Landing rows whose payload is not SQL NULL.
+NON_NULL_PAYLOADS_SQL = """
+SELECT id, kafka_key, kafka_value,
+       CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at,
+       CAST(created_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at
+FROM landing_rows WHERE kafka_value IS NOT NULL
+"""
+
+# The five landing rows with the smallest id.
+FIRST_LANDING_ROWS_SQL = """
+SELECT id, kafka_key, kafka_value,
+       CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at,
+       CAST(created_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at
+FROM landing_rows ORDER BY id LIMIT 5
+"""
+
+# Landing rows ingested in the default week.
+LANDING_ROWS_IN_DEFAULT_WEEK_SQL = """
+SELECT id, kafka_key, kafka_value,
+       CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at,
+       CAST(created_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at
+FROM landing_rows
+WHERE ingested_at >= TIMESTAMPTZ '2025-03-10 00:00:00+00' AND ingested_at < TIMESTAMPTZ '2025-03-17 00:00:00+00'
+"""
+
+# Landing rows whose key is a key of the archive.
+LANDING_ROWS_WITH_ARCHIVED_KEYS_SQL = """
+SELECT id, kafka_key, kafka_value,
+       CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at,
+       CAST(created_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at
+FROM landing_rows WHERE kafka_key IN (SELECT kafka_key FROM archive_rows WHERE kafka_key IS NOT NULL)
+"""
+
+# Rows, late rows and the largest delay per key date.
+LATE_ARRIVALS_BY_KEY_DATE_SQL = """
+WITH keyed AS (
+  SELECT TRY_CAST(regexp_extract(regexp_replace(kafka_key, '^\\s+|\\s+$', '', 'g'),
+                                 '^([0-9]{4}-[0-9]{2}-[0-9]{2})($|[ T])', 1) AS DATE) AS date,
+         CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date
+  FROM landing_rows)
+SELECT date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE date_diff('day', date, ingest_date) > 1) AS BIGINT) AS late_rows,
+       CAST(max(date_diff('day', date, ingest_date)) AS INTEGER) AS max_delay_days
+FROM keyed GROUP BY date
+"""

@@ -233,3 +233,33 @@ def archive_append(spark: SparkSession, tables_dir: str, target: str | None = No
         F.current_timestamp().alias("ingested_at"))
     append(rows, target)
     return spark.read.parquet(target)
+
+
+# DuckDB statements stating some results in plain SQL, over views named like the tables.
+
+# Message count, offset range, time range and tombstones per topic and partition.
+DELIVERY_BY_PARTITION_SQL = """
+SELECT topic, "partition", CAST(count(*) AS BIGINT) AS messages, min("offset") AS min_offset,
+       max("offset") AS max_offset, CAST(min("timestamp") AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_at,
+       CAST(max("timestamp") AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_at,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS null_values
+FROM quote_messages GROUP BY topic, "partition"
+"""
+
+# Messages, value bytes, tombstones and partitions per topic and UTC hour.
+INGEST_BY_HOUR_SQL = """
+SELECT topic, date_trunc('hour', CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP)) AS hour,
+       CAST(count(*) AS BIGINT) AS messages, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS tombstones,
+       CAST(count(DISTINCT "partition") AS INTEGER) AS partitions
+FROM quote_messages GROUP BY 1, 2
+"""
+
+# Key and value byte strings published more than once.
+REPEATED_MESSAGES_SQL = """
+SELECT key, value, CAST(count(*) AS BIGINT) AS copies,
+       CAST(min("timestamp") AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_at,
+       CAST(max("timestamp") AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_at,
+       CAST(count(DISTINCT topic) AS INTEGER) AS topics
+FROM quote_messages GROUP BY key, value HAVING count(*) >= 2
+"""

@@ -145,3 +145,14 @@ def fetch_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("n_failed"), F.lit(0)).cast("bigint").alias("failed"),
         F.coalesce(F.sum("n_usable"), F.lit(0)).cast("bigint").alias("usable"),
     )
+
+
+# DuckDB statement for the fetch outcome of each distinct order: its latest answer.
+LATEST_ANSWER_PER_ORDER_SQL = """
+WITH orders AS (SELECT request_id, any_value(symbol) AS symbol, any_value("interval") AS "interval"
+                FROM quote_requests GROUP BY request_id),
+     answers AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, response_id DESC) AS n
+                 FROM quote_responses)
+SELECT o.request_id, o.symbol, o."interval", a.request_id IS NOT NULL AS answered, a.status, a.body, a.error
+FROM orders o LEFT JOIN answers a ON a.request_id = o.request_id AND a.n = 1
+"""
