@@ -94,3 +94,20 @@ def test_bar_merge_is_order_free_and_idempotent(spark):
     one = agg.merge_bar_batch(agg.merge_bar_batch(None, a), b).collect()
     two = agg.merge_bar_batch(agg.merge_bar_batch(agg.merge_bar_batch(None, b), a), a).collect()
     assert [r["close"] for r in one] == [r["close"] for r in two] == [3.0]
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, scratch):
+    import glob
+
+    from tickstack.sinks.tables import upsert_partitions
+
+    path = os.path.join(scratch, "t")
+    schema = "k string, v long, day date"
+    d1, d2 = dt.date(2025, 3, 3), dt.date(2025, 3, 4)
+    upsert_partitions(spark, spark.createDataFrame([("a", 1, d1), ("b", 1, d2)], schema), path, ["k"], "day")
+    before = sorted(glob.glob(os.path.join(path, "day=2025-03-04", "*.parquet")))
+    update = spark.createDataFrame([("a", 2, d1), ("c", 3, d1)], schema)
+    upsert_partitions(spark, update, path, ["k"], "day")
+    table = upsert_partitions(spark, update, path, ["k"], "day")
+    assert sorted((r["k"], r["v"]) for r in table.collect()) == [("a", 2), ("b", 1), ("c", 3)]
+    assert sorted(glob.glob(os.path.join(path, "day=2025-03-04", "*.parquet"))) == before

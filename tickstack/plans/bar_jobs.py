@@ -145,18 +145,20 @@ def return_correlation_matrix(spark: SparkSession, tables_dir: str, min_days: in
 def bar_table_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge bar messages into a bar table keyed by (symbol, interval, bar time), one
     batch per topic (live, then late re-sends), and merge the last batch again to show
-    it changes nothing. Each merge writes a new table version."""
-    from tickstack.streaming.aggregates import merge_bar_batch
-    from tickstack.streaming.state import VersionedTable
+    it changes nothing. Each merge rewrites only the bar-date partitions it touches."""
+    from tickstack.sinks.tables import upsert_partitions
+    from tickstack.streaming.aggregates import latest_bar_copies, merge_bar_copies, with_bar_date
 
     configure(spark)
-    table = VersionedTable(spark, target or f"{run_dir(spark, 'bar_table_upsert')}/bars")
+    path = target or f"{run_dir(spark, 'bar_table_upsert')}/bars"
     messages = read_table(spark, tables_dir, "quote_messages")
     batches = [F.col("topic") == "intraday_bars", F.col("topic") != "intraday_bars", F.col("topic") != "intraday_bars"]
-    current = None
-    for version, selector in enumerate(batches):
-        current = table.write(merge_bar_batch(current, messages.filter(selector)), version)
-    return current.select("symbol", "interval", "timestamp", "open", "high", "low", "close", "volume", "updated_at")
+    table = None
+    for selector in batches:
+        fresh = with_bar_date(latest_bar_copies(messages.filter(selector)))
+        table = upsert_partitions(spark, fresh, path, ["symbol", "interval", "timestamp"], "bar_date",
+                                  combine=lambda rows: with_bar_date(merge_bar_copies(rows.drop("bar_date"))))
+    return table.select("symbol", "interval", "timestamp", "open", "high", "low", "close", "volume", "updated_at")
 
 
 def next_bar_volume_forecast(spark: SparkSession, tables_dir: str, holdout_days: int = 8) -> DataFrame:

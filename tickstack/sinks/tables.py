@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -93,3 +94,46 @@ def append(df: DataFrame, target: TableRef | str, partition_by: tuple[str, ...]
     else:
         _writer(df, target, "append", partition_by).save(target.path)
     return target
+
+
+def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition: str,
+                      combine=None) -> DataFrame:
+    """Merge ``updates`` into the file table at ``path``, partitioned by ``partition``,
+    rewriting only the partitions the updates touch.
+
+    Without ``combine`` the updates carry the full current rows of their keys and
+    replace the stored rows with those keys. With ``combine`` (a function of the union
+    of stored and new rows returning one row per key) stored and new rows are merged by
+    it. The touched partition values are few per batch and are collected to build the
+    partition filter; the merged rows are checkpointed, then written with dynamic
+    partition overwrite, so other partitions are neither read nor rewritten. Applying
+    the same updates twice gives the same table.
+    """
+    ref = TableRef(path=path)
+    # The updates feed the partition list, the merge and the write: compute them once.
+    updates = updates.persist()
+    touched = [row[0] for row in updates.select(partition).distinct().collect()]
+    if not touched:
+        updates.unpersist()
+        return spark.read.parquet(path) if ref.exists(spark) else updates
+    merged = updates
+    exists = ref.exists(spark)
+    if exists:
+        values = [v for v in touched if v is not None]
+        in_touched = F.col(partition).isin(values) if values else F.lit(False)
+        if None in touched:
+            in_touched = in_touched | F.col(partition).isNull()
+        stored = spark.read.parquet(path).filter(in_touched).select(*updates.columns)
+        if combine is None:
+            merged = stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        else:
+            merged = combine(stored.unionByName(updates))
+    if exists:
+        # The merge reads the partitions it replaces; cut the lineage before writing.
+        merged = merged.checkpoint()
+    # Rebalancing by the partition column writes few files per partition and splits
+    # partitions that are too large for one task.
+    (merged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+    updates.unpersist()
+    return spark.read.parquet(path)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tickstack.sources.tables import spread
 
+from tickstack.functions.dates import day_of_text
 from tickstack.functions.planning import filter_computed
 from tickstack.operators.bars import BAR_FIELDS, usable_bars
 from tickstack.operators.landing import with_volume_and_date
 from tickstack.streaming.ingest import run_available
-from tickstack.streaming.state import VersionedTable
+from tickstack.sinks.tables import upsert_partitions
 
 
 def daily_avg_volume_stream(spark: SparkSession, landing_stream: DataFrame, out_dir: str) -> DataFrame:
@@ -75,30 +76,56 @@ def hourly_bars(bars: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bars"))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, which holds state larger than executor memory.
+    Applies to queries started afterwards with a new checkpoint."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
+def bar_state_updates(message_stream: DataFrame) -> DataFrame:
+    """Streaming aggregation holding the winning copy of every bar in the state store;
+    in update mode each micro-batch emits the bars whose winner it changed."""
+    bars = usable_bars(message_stream).select(
+        *BAR_KEY, *BAR_FIELDS, F.col("msg_ts").alias("updated_at"), F.col("partition").alias("_partition"),
+        F.col("offset").alias("_offset"), F.col("topic").alias("_topic"))
+    value = F.struct(*BAR_FIELDS, *COPY_ORDER)
+    return bars.groupBy(*BAR_KEY).agg(F.max_by(value, F.struct(*COPY_ORDER)).alias("b")).select(*BAR_KEY, "b.*")
+
+
+def with_bar_date(df: DataFrame) -> DataFrame:
+    return df.withColumn("bar_date", F.to_date(F.col("timestamp").try_cast("timestamp_ntz")))
+
+
 def hourly_ohlcv_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str) -> DataFrame:
-    """Hourly bars kept current from the message stream. Each batch merges its bar
-    copies into the bar table, then rebuilds only the hours it touched; both tables are
-    versioned per batch, so a replayed batch rebuilds the same versions."""
-    bars_table = VersionedTable(spark, f"{out_dir}/bars")
-    hours_table = VersionedTable(spark, f"{out_dir}/hourly")
+    """Hourly bars kept current from the message stream.
+
+    The winning copy of each bar lives in the streaming state store. Each micro-batch
+    upserts the bars it changed into the bar table (partitioned by bar date), rebuilds
+    the hours those bars fall in from the bar table, and upserts them into the hourly
+    table; only the touched date partitions are read and rewritten, and replaying a
+    batch gives the same tables."""
+    bars_path, hours_path = f"{out_dir}/bars", f"{out_dir}/hourly"
+    use_rocksdb_state(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(spark, batch)
-        base = bars_table.latest(before=batch_id)
-        bars = bars_table.write(merge_bar_batch(bars_table.read(base) if base is not None else None, batch), batch_id)
-        touched = latest_bar_copies(batch).select(
-            "symbol", "interval", hour_of(F.col("timestamp")).alias("hour")).distinct()
-        keyed = bars.withColumn("hour", hour_of(F.col("timestamp")))
-        fresh = hourly_bars(keyed.join(touched, ["symbol", "interval", "hour"], "left_semi").drop("hour"))
-        hbase = hours_table.latest(before=batch_id)
-        old = hours_table.read(hbase) if hbase is not None else None
-        merged = fresh if old is None else old.join(touched, ["symbol", "interval", "hour"], "left_anti").unionByName(fresh)
-        hours_table.write(merged, batch_id)
-
-    query = (message_stream.writeStream.foreachBatch(write_batch)
+        changed = with_bar_date(batch).persist()
+        bars = upsert_partitions(spark, changed, bars_path, BAR_KEY, "bar_date")
+        touched = changed.select("symbol", "interval", hour_of(F.col("timestamp")).alias("hour"), "bar_date").distinct()
+        dates = [r[0] for r in touched.select("bar_date").distinct().collect()]
+        scope = bars.filter(F.col("bar_date").isin([d for d in dates if d is not None]))
+        fresh = hourly_bars(scope.withColumn("hour", hour_of(F.col("timestamp"))).join(
+            touched.drop("bar_date"), ["symbol", "interval", "hour"], "left_semi").drop("hour"))
+        upsert_partitions(spark, fresh.withColumn("date", F.to_date("hour")), hours_path,
+                          ["symbol", "interval", "hour"], "date")
+        changed.unpersist()
+
+    query = (bar_state_updates(message_stream).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint/hourly").trigger(availableNow=True).start())
     run_available(query)
-    return hours_table.read()
+    return spark.read.parquet(hours_path).drop("date")
 
 
 FIRST_ORDER = ["msg_ts", "partition", "offset"]
@@ -123,27 +150,19 @@ def first_copies(messages: DataFrame) -> DataFrame:
     ).select(*BAR_KEY, "f.*", "copies")
 
 
-def merge_first_copies(table: DataFrame) -> DataFrame:
-    return table.groupBy(*BAR_KEY).agg(
-        F.min_by(F.struct(*FIRST_ORDER), F.struct(*FIRST_ORDER)).alias("f"), F.sum("copies").alias("copies")
-    ).select(*BAR_KEY, "f.*", "copies")
-
-
 def dedup_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str) -> DataFrame:
-    """Each bar once: the output table holds one row per bar (its earliest copy and the
-    number of copies seen), merged batch by batch into a versioned table."""
-    table = VersionedTable(spark, f"{out_dir}/bars")
+    """Each bar once: a streaming aggregation keeps, per bar, its earliest copy and the
+    number of copies in the state store; each micro-batch upserts the bars it changed
+    into the output table (one row per bar, partitioned by bar date), so a replayed
+    batch or a restart never writes a bar twice."""
+    table_path = f"{out_dir}/bars"
+    use_rocksdb_state(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(spark, batch)
-        base = table.latest(before=batch_id)
-        fresh = first_copies(batch)
-        merged = fresh if base is None else merge_first_copies(table.read(base).unionByName(fresh))
-        table.write(merged, batch_id)
+        changed = batch.withColumn("bar_date", day_of_text(F.col("timestamp")))
+        upsert_partitions(spark, changed, table_path, BAR_KEY, "bar_date")
 
-    query = (message_stream.writeStream.foreachBatch(write_batch)
+    query = (first_copies(message_stream).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint/dedup").trigger(availableNow=True).start())
     run_available(query)
-    out = table.read()
-    return out.select(*BAR_KEY, "partition", "offset", "copies")
-
+    return spark.read.parquet(table_path).select(*BAR_KEY, "partition", "offset", "copies")
