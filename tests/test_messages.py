@@ -84,3 +84,13 @@ def test_packed_ids(spark):
     df = spark.createDataFrame([(0, 5), (0, 6), (7, 5)], "partition int, offset long")
     ids = [r[0] for r in df.select(m.packed_id(F.col("partition"), F.col("offset"))).collect()]
     assert ids[0] < ids[1] and len(set(ids)) == 3
+
+
+def test_session_gap_boundary(spark):
+    from tickstack.plans.message_jobs import sessions
+
+    rows = [("a", T0), ("a", T0 + dt.timedelta(minutes=15)), ("a", T0 + dt.timedelta(minutes=30, microseconds=1)),
+            ("b", T0), ("b", T0 + dt.timedelta(minutes=15, microseconds=1))]
+    df = spark.createDataFrame(rows, "symbol string, timestamp timestamp")
+    got = sorted((r["symbol"], r["messages"]) for r in sessions(df).collect())
+    assert got == [("a", 1), ("a", 2), ("b", 1), ("b", 1)]

@@ -154,21 +154,40 @@ def approx_distinct_bars_per_day(spark: SparkSession, tables_dir: str, rsd: floa
 
 
 # Two messages are in one publishing session when they are at most this far apart.
-SESSION_GAP = "15 minutes"
+SESSION_GAP_SECONDS = 15 * 60
 
 
-def publish_sessions(spark: SparkSession, tables_dir: str, gap: str = SESSION_GAP) -> DataFrame:
+def publish_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each symbol's messages grouped into sessions separated by quiet gaps longer than
-    ``gap``. Session windows are merged inside each input partition before the shuffle,
-    so a symbol with a large share of messages sends only session summaries."""
+    ``gap_seconds``."""
     configure(spark)
     tagged = filter_computed(messages(spark, tables_dir).select(symbol_of_message().alias("symbol"), "timestamp"),
                              F.col("symbol").isNotNull())
-    # A window spans [t, t + gap + 1 microsecond), so messages exactly ``gap`` apart merge.
-    window = F.session_window("timestamp", F.lit(gap + " 1 microsecond"))
-    return tagged.groupBy("symbol", window).agg(
-        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("messages")).select("symbol", "session_start", "session_end", "messages")
+    return sessions(tagged, gap_seconds)
+
+
+def sessions(tagged: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of ``symbol``/``timestamp`` rows: maximal runs whose consecutive
+    timestamps are at most ``gap_seconds`` apart.
+
+    Time is cut into buckets ``gap_seconds`` wide. Two messages in one bucket are less
+    than a gap apart, so a session can only end between consecutive non-empty buckets:
+    where the next bucket's first message comes more than a gap after the previous
+    bucket's last. Messages are first reduced to one row per (symbol, bucket) with a
+    partial aggregation, so however many messages a symbol has, the ordered pass runs
+    over its buckets, whose number is bounded by the time span and not by the data.
+    """
+    micros = F.unix_micros(F.col("timestamp"))
+    step = gap_seconds * 1_000_000
+    buckets = tagged.groupBy("symbol", F.floor(micros / step).alias("bucket")).agg(
+        F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"), F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("symbol").orderBy("bucket")
+    gap = F.unix_micros(F.col("first_at")) - F.unix_micros(F.lag("last_at").over(order))
+    starts = buckets.withColumn("_new", F.coalesce(gap > step, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("symbol", "_session").agg(
+        F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"),
+        F.sum("n").alias("messages")).select("symbol", "session_start", "session_end", "messages")
 
 
 def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:

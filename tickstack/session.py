@@ -25,9 +25,6 @@ REQUIRED_CONF = {
     # Runtime re-planning: coalesce small shuffle partitions, split skewed ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Session windows merge inside each input partition before the shuffle, so a
-    # symbol holding a large share of all messages does not send them all to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
