@@ -26,11 +26,12 @@ def _log1p(c: F.Column) -> F.Column:
 
 
 def forecast_volume(spark: SparkSession, kept: DataFrame, holdout_days: int, model_path: str) -> DataFrame:
-    staged = kept.select("symbol", "timestamp", "volume", F.to_date(bar_time(F.col("timestamp"))).alias("date"))
+    # The bars feed the held-out dates, the numbering and the previous-bar join: read them once.
+    staged = kept.select("symbol", "timestamp", "volume", F.to_date(bar_time(F.col("timestamp"))).alias("date")).checkpoint()
     dates = staged.select("date").distinct()
     dates = dates.withColumn("_rank", F.dense_rank().over(Window.orderBy(F.desc("date"))))
     staged = staged.join(dates, "date").withColumn("holdout", F.col("_rank") <= holdout_days).drop("_rank")
-    ordered = with_ordinals(staged, ["symbol"], "timestamp", F.col("date"))
+    ordered = with_ordinals(staged, ["symbol"], "timestamp", F.col("date")).checkpoint()
     rows = with_previous(ordered, ["symbol"], ["volume"]).filter(F.col("prev_volume").isNotNull())
     rows = rows.withColumn("slot", F.substring("timestamp", 12, 5)).withColumn("label", _log1p(F.col("volume")))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstack.functions.jsontext import kind, member, strict_json, text_kind
+from tickstack.functions.planning import filter_computed
 
 
 def by_keys(landing: DataFrame, keys: DataFrame, key_column: str = "kafka_key") -> DataFrame:
@@ -71,16 +72,24 @@ def _contains(value: Column, fragment: Any) -> Column:
     return (k == "string") & (F.try_variant_get(value, "$", "string") == F.lit(str(fragment)))
 
 
+def _with_payload(landing: DataFrame) -> DataFrame:
+    text = F.col("kafka_value")
+    return landing.withColumn("_payload", F.when(text_kind(text).isin("object", "array"), strict_json(text)))
+
+
 def has_key(landing: DataFrame, key: str) -> DataFrame:
     """Rows whose payload is a JSON object with top-level member ``key``."""
-    obj = text_kind(F.col("kafka_value")) == "object"
-    return landing.filter(obj & member(strict_json(F.col("kafka_value")), key).isNotNull())
+    staged = _with_payload(landing)
+    cond = (text_kind(F.col("kafka_value")) == "object") & member(F.col("_payload"), key).isNotNull()
+    return filter_computed(staged, F.coalesce(cond, F.lit(False))).drop("_payload")
 
 
 def contains_fragment(landing: DataFrame, fragment: str | Any) -> DataFrame:
     """Rows whose payload contains ``fragment`` (JSON text or a parsed value):
     objects contain each member, arrays each element in some element, numbers compare
-    by value and never equal strings. Unparsable and NULL payloads never match."""
+    by value and never equal strings. Unparsable and NULL payloads never match.
+    The payload is parsed once into a column that the containment test reads."""
     frag = json.loads(fragment) if isinstance(fragment, str) else fragment
-    cond = _contains(strict_json(F.col("kafka_value")), frag)
-    return landing.filter(F.coalesce(cond, F.lit(False)))
+    staged = landing.withColumn("_payload", strict_json(F.col("kafka_value")))
+    cond = _contains(F.col("_payload"), frag)
+    return filter_computed(staged, F.coalesce(cond, F.lit(False))).drop("_payload")

@@ -46,7 +46,10 @@ def daily_close_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_series_ordinals(kept: DataFrame) -> DataFrame:
-    return with_ordinals(kept, SERIES, "timestamp", bar_date())
+    """Kept bars numbered along their series. The bars feed both the per-day counts and
+    the numbering, and the numbered bars feed several windows and joins, so both are
+    checkpointed to the shared folder instead of being recomputed from the topic."""
+    return with_ordinals(kept.checkpoint(), SERIES, "timestamp", bar_date()).checkpoint()
 
 
 def rolling_volatility(spark: SparkSession, tables_dir: str, window: int = 20) -> DataFrame:

@@ -197,17 +197,18 @@ def landing_typed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def structured_response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed bars of whole quote documents that landed in the relational store, tagged
     with the symbol and interval named in their ``Meta Data``."""
-    from tickstack.functions.jsontext import member, string_value, strict_json, text_kind
+    from tickstack.functions.jsontext import with_members
     from tickstack.functions.planning import filter_computed
     from tickstack.operators.quotes import accepted_typed_bars
 
     configure(spark)
-    docs = landing(spark, tables_dir).select("id", "kafka_value").filter(text_kind(F.col("kafka_value")) == "object")
-    meta = member(strict_json(F.col("kafka_value")), "Meta Data")
+    docs = ops.with_payload_members(landing(spark, tables_dir).select("id", "kafka_value"), {"m_meta": "Meta Data"})
+    docs = with_members(docs.select("id", "kafka_value", "m_meta"), "m_meta",
+                        {"m_symbol": "2. Symbol", "m_interval": "4. Interval"})
     docs = docs.select(
         F.col("id").alias("response_id"),
-        string_value(member(meta, "2. Symbol")).alias("symbol"),
-        string_value(member(meta, "4. Interval")).alias("interval"),
+        F.when(F.col("m_symbol_kind") == "string", F.try_variant_get("m_symbol", "$", "string")).alias("symbol"),
+        F.when(F.col("m_interval_kind") == "string", F.try_variant_get("m_interval", "$", "string")).alias("interval"),
         F.lit(200).alias("status"),
         F.col("kafka_value").alias("body"),
     )

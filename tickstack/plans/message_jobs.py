@@ -95,12 +95,15 @@ def duplicate_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).filter(F.col("copies") >= 2)
 
 
-def symbol_of_message() -> F.Column:
-    """The value's top-level string ``symbol`` when the value is a valid UTF-8 strict JSON
-    object, else NULL."""
-    text = F.col("value").cast("string")
-    obj = F.when(F.is_valid_utf8(text) & (text_kind(text) == "object"), strict_json(text))
-    return string_value(member(obj, "symbol"))
+def with_symbol(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``symbol`` (the value's top-level string ``symbol`` when the value is a valid UTF-8
+    strict JSON object, else NULL) plus the columns in ``keep``. The payload and its
+    member are separate projections, so each message is parsed once."""
+    from tickstack.operators.bars import parse_payload
+
+    staged = df.select(*keep, parse_payload(F.col("value").cast("string")).alias("_p"))
+    staged = staged.select(*keep, member(F.col("_p"), "symbol").alias("_s"))
+    return staged.select(*keep, string_value(F.col("_s")).alias("symbol"))
 
 
 def key_skew_report(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
@@ -108,7 +111,7 @@ def key_skew_report(spark: SparkSession, tables_dir: str, top: int = 20) -> Data
     of partitions they use. Counts are partial aggregates; only one row per symbol
     reaches the final sort."""
     configure(spark)
-    counts = messages(spark, tables_dir).select(symbol_of_message().alias("symbol"), "partition").groupBy("symbol").agg(
+    counts = with_symbol(messages(spark, tables_dir), ("partition",)).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("partition").cast("int").alias("partitions"))
     counts = counts.withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy()))
     return counts.orderBy(F.desc("messages"), F.asc_nulls_last("symbol")).limit(top).select(
@@ -124,7 +127,8 @@ def approx_top_symbols(spark: SparkSession, tables_dir: str, report: float = 0.0
     at or above the midpoint of ``floor`` and ``report`` are returned.
     """
     configure(spark)
-    tagged = messages(spark, tables_dir).select(symbol_of_message().alias("symbol"))
+    # The symbols feed the sketch and the exact count of its candidates: parse once.
+    tagged = with_symbol(messages(spark, tables_dir)).checkpoint()
     candidates = tagged.stat.freqItems(["symbol"], support=floor).select(
         F.explode("symbol_freqItems").alias("symbol")).filter(F.col("symbol").isNotNull()).distinct()
     hits = tagged.join(F.broadcast(candidates.withColumn("candidate", F.lit(True))), "symbol", "left")
@@ -161,8 +165,7 @@ def publish_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SE
     """Each symbol's messages grouped into sessions separated by quiet gaps longer than
     ``gap_seconds``."""
     configure(spark)
-    tagged = filter_computed(messages(spark, tables_dir).select(symbol_of_message().alias("symbol"), "timestamp"),
-                             F.col("symbol").isNotNull())
+    tagged = filter_computed(with_symbol(messages(spark, tables_dir), ("timestamp",)), F.col("symbol").isNotNull())
     return sessions(tagged, gap_seconds)
 
 
