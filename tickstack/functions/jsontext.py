@@ -96,17 +96,6 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def member_text(value: Column) -> Column:
-    """A member's text as written in a quote document: strings unquoted, numbers as
-    their literal, JSON null as NULL, other types as JSON text."""
-    k = kind(value)
-    return (
-        F.when(k == "string", F.try_variant_get(value, "$", "string"))
-        .when(k == "null", F.lit(None).cast("string"))
-        .otherwise(F.to_json(value))
-    )
-
-
 def json_text(value: Column) -> Column:
     """JSON text of a VARIANT (object members in name order)."""
     return F.to_json(value)

@@ -140,9 +140,14 @@ def approx_top_symbols(spark: SparkSession, tables_dir: str, report: float = 0.0
         F.col("symbol").isNotNull() & (F.col("share") >= cut)).select("symbol", "messages")
 
 
-def approx_distinct_bars_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct bars per bar date (HyperLogLog, ``rsd`` relative error) and the
-    exact number of bar messages."""
+def approx_distinct_bars_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.003) -> DataFrame:
+    """Estimated distinct bars per bar date (HyperLogLog++) and the exact number of bar
+    messages. Sketches merge before the shuffle, so no bar key crosses the network.
+
+    ``rsd`` 0.003 gives 2^18 registers (about 200 KB per date and task). At that size
+    small counts, estimated by counting empty registers, rarely lose a bar to two bars
+    sharing a register, which at the default precision already costs a day of 17 bars
+    more than 5%; large counts stay within about 0.3%."""
     configure(spark)
     text = F.col("value").cast("string")
     obj = F.when(F.is_valid_utf8(text) & (text_kind(text) == "object"), strict_json(text))

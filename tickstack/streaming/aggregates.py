@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstack.sources.tables import spread
 
 from tickstack.functions.dates import day_of_text
 from tickstack.functions.planning import filter_computed
