@@ -265,3 +265,15 @@ def test_correlations_on_tables(spark, tables):
             assert got[(a, b)]["days"] == len(common)
             if x.std() and y.std():
                 assert math.isclose(got[(a, b)]["corr"], float(np.corrcoef(x, y)[0, 1]), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_route_by_structure(spark, tables):
+    expected = {}
+    for m in rows(tables, "quote_messages"):
+        if m["topic"] != "intraday_bars":
+            continue
+        reason, key, value = brute.decode(m)
+        if reason is None and value is not None:
+            structured = isinstance(value, dict) and "Meta Data" in value
+            expected[(m["partition"], m["offset"])] = dict(route="structured" if structured else "unstructured", kafka_key=key)
+    compare(message_jobs.route_by_structure(spark, tables).collect(), expected, lambda r: (r["partition"], r["offset"]))

@@ -54,6 +54,15 @@ def decodable(spark: SparkSession, tables_dir: str, topic: str | None = None) ->
     return filter_computed(m.decode(source, keep_payload=True), F.col("reject_reason").isNull())
 
 
+def route_by_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages of the bar topic split by structure, as a batch: whole quote
+    documents (objects with a top-level ``Meta Data``) are ``structured``, everything else
+    ``unstructured``; JSON null payloads are dropped."""
+    configure(spark)
+    source = messages(spark, tables_dir).filter(F.col("topic") == BAR_TOPIC)
+    return m.route(m.decode(source, keep_payload=True)).select("partition", "offset", "route", "kafka_key", "kafka_value")
+
+
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A replay-stable 64-bit id for each decodable message, rising with offset."""
     configure(spark)
