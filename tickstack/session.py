@@ -29,30 +29,39 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the options in :data:`REQUIRED_CONF` to ``spark`` and return it."""
+    """Apply the options in :data:`REQUIRED_CONF` to ``spark`` and make sure checkpoints
+    have a folder (see :func:`shared_dir`); return ``spark``."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    try:
+        shared_dir(spark)
+    except RuntimeError:
+        # On a cluster without spark.checkpoint.dir, jobs that checkpoint fail with
+        # Spark's own message; the others run.
+        pass
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder, installed in the SparkContext if needed.
 
-    On a local master with the setting absent, a fresh folder is created and
-    installed as the checkpoint directory. On a cluster the setting is required,
-    since a machine-local folder is not visible to other executors.
+    It is the context's checkpoint directory when one is set, else the folder named by
+    ``spark.checkpoint.dir``. On a local master with neither, a fresh folder is created.
+    On a cluster the setting is required, since a machine-local folder is not visible
+    to other executors.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="tickstack-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="tickstack-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
