@@ -13,7 +13,7 @@ from tickstack.session import configure, run_dir
 from tickstack.sinks.tables import overwrite
 from tickstack.sinks.topic import publish
 from tickstack.sources.tables import read_table
-from tickstack.sources.topic import TopicRef, read_topic
+from tickstack.sources.topic import TopicRef
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def _publish_bars(spark: SparkSession, tables_dir: str, typed: bool, topic: Topi
     counts = {
         "fetched": resp.count(),
         "rejected": spark.read.parquet(f"{out_dir}/rejects").count(),
-        "published": read_topic(spark, topic).count() if topic.fmt != "kafka" else kept.count(),
+        "published": kept.count(),
     }
     spark.createDataFrame([(json.dumps(counts),)], "report string").write.mode("overwrite").text(f"{out_dir}/report")
     return kept
