@@ -10,7 +10,7 @@ from tickstack.functions.jsontext import member, string_value, strict_json, text
 from tickstack.functions.planning import filter_computed
 from tickstack.operators import messages as m
 from tickstack.session import configure, run_dir
-from tickstack.sinks.tables import append, overwrite
+from tickstack.sinks.tables import TableRef, append, overwrite
 from tickstack.sinks.topic import publish
 from tickstack.sources.tables import read_table
 from tickstack.sources.topic import BAR_TOPIC, TopicRef, read_topic
@@ -239,20 +239,22 @@ def landing_append(spark: SparkSession, tables_dir: str, target: str | None = No
     return append_to_landing(spark, batch, target, f"{out_dir}/quarantine")
 
 
-def append_to_landing(spark: SparkSession, decoded: DataFrame, target: str, quarantine: str) -> DataFrame:
-    """Append decoded messages to the landing table at ``target`` (created if absent)
-    with new ids above its current maximum and the batch clock as ingest time."""
-    from tickstack.sinks.tables import TableRef
-
-    ref = TableRef(path=target)
-    top = ref.read(spark).agg(F.max("id")).first()[0] if ref.exists(spark) else None
+def append_to_landing(spark: SparkSession, decoded: DataFrame, target: str | TableRef, quarantine: str) -> DataFrame:
+    """Append decoded messages to the landing table at ``target`` (created if absent),
+    with the batch clock as ingest and creation time; undecodable messages go to
+    ``quarantine`` with their reason. A file table gets ids above its current maximum,
+    rising with offset; a JDBC table assigns ids itself (a serial column)."""
+    ref = target if isinstance(target, TableRef) else TableRef(path=target)
     append(filter_computed(decoded, F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "reject_reason", F.current_timestamp().alias("quarantined_at")), quarantine)
     kept = filter_computed(decoded, F.col("reject_reason").isNull())
-    rows = m.offset_ids(kept, start=(top or 0) + 1).select(
-        "id", "kafka_key", "kafka_value", F.current_timestamp().alias("ingested_at"),
-        F.current_timestamp().alias("created_at"))
-    append(rows, target)
+    stamps = [F.current_timestamp().alias("ingested_at"), F.current_timestamp().alias("created_at")]
+    if ref.fmt == "jdbc":
+        append(kept.select("kafka_key", "kafka_value", *stamps), ref)
+        return ref.read(spark)
+    top = ref.read(spark).agg(F.max("id")).first()[0] if ref.exists(spark) else None
+    rows = m.offset_ids(kept, start=(top or 0) + 1).select("id", "kafka_key", "kafka_value", *stamps)
+    append(rows, ref)
     return ref.read(spark)
 
 

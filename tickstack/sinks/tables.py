@@ -26,6 +26,9 @@ class TableRef:
 
     @classmethod
     def jdbc(cls, url: str, table: str, **options: str) -> "TableRef":
+        """A JDBC table. For a PostgreSQL JSONB payload column, add
+        ``stringtype=unspecified`` to the URL so text is accepted as JSON; pass ``driver``,
+        ``user``, ``password`` and ``batchsize`` as options."""
         return cls(fmt="jdbc", url=url, table=table, options=options)
 
     def identity(self) -> str:

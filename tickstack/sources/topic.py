@@ -29,7 +29,11 @@ BAR_TOPIC = "intraday_bars"
 
 @dataclass(frozen=True)
 class TopicRef:
-    """A topic: its name plus a broker (``fmt="kafka"``) or a message table at ``path``."""
+    """A topic: its name plus a broker (``fmt="kafka"``) or a message table at ``path``.
+
+    Kafka options pass through, e.g. ``kafka.bootstrap.servers``; ``minPartitions``
+    splits large topic partitions over more tasks when a topic has fewer partitions
+    than the cluster has cores."""
 
     name: str = BAR_TOPIC
     fmt: str = "parquet"
