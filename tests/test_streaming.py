@@ -111,3 +111,38 @@ def test_upsert_rewrites_only_touched_partitions(spark, scratch):
     table = upsert_partitions(spark, update, path, ["k"], "day")
     assert sorted((r["k"], r["v"]) for r in table.collect()) == [("a", 2), ("b", 1), ("c", 3)]
     assert sorted(glob.glob(os.path.join(path, "day=2025-03-04", "*.parquet"))) == before
+
+
+def forget_last_commit(checkpoint):
+    """Make the next start replay the last batch, as after a failure between the
+    batch's writes and its commit (the test removes a file it created itself)."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_write_nothing_twice(spark, scratch):
+    topic = TopicRef(path=os.path.join(scratch, "topic"))
+    out = os.path.join(scratch, "out")
+    write_messages(spark, topic.path, 0, 12)
+    landed = ingest.ingest_to_landing(spark, topic, out).count()
+    routed = ingest.route_stream(spark, topic, out).count()
+    forget_last_commit(os.path.join(out, "_checkpoint", "landing"))
+    forget_last_commit(os.path.join(out, "_checkpoint", "route"))
+    assert ingest.ingest_to_landing(spark, topic, out).count() == landed
+    assert ingest.route_stream(spark, topic, out).count() == routed
+
+
+def test_replayed_stateful_batches(spark, scratch):
+    folder = os.path.join(scratch, "topic")
+    out = os.path.join(scratch, "out")
+    write_messages(spark, folder, 0, 12)
+    stream = lambda: spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder)
+    first = sorted(map(tuple, agg.dedup_stream(spark, stream(), out).collect()))
+    hourly = sorted(map(tuple, agg.hourly_ohlcv_stream(spark, stream(), out).collect()))
+    forget_last_commit(os.path.join(out, "_checkpoint", "dedup"))
+    forget_last_commit(os.path.join(out, "_checkpoint", "hourly"))
+    assert sorted(map(tuple, agg.dedup_stream(spark, stream(), out).collect())) == first
+    assert sorted(map(tuple, agg.hourly_ohlcv_stream(spark, stream(), out).collect())) == hourly

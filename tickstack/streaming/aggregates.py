@@ -154,7 +154,7 @@ def dedup_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str) -
     number of copies in the state store; each micro-batch upserts the bars it changed
     into the output table (one row per bar, partitioned by bar date), so a replayed
     batch or a restart never writes a bar twice."""
-    table_path = f"{out_dir}/bars"
+    table_path = f"{out_dir}/first_copies"
     use_rocksdb_state(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
