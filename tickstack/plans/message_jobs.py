@@ -149,14 +149,14 @@ def approx_top_symbols(spark: SparkSession, tables_dir: str, report: float = 0.0
         F.col("symbol").isNotNull() & (F.col("share") >= cut)).select("symbol", "messages")
 
 
-def approx_distinct_bars_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.003) -> DataFrame:
-    """Estimated distinct bars per bar date (HyperLogLog++) and the exact number of bar
-    messages. Sketches merge before the shuffle, so no bar key crosses the network.
-
-    ``rsd`` 0.003 gives 2^18 registers (about 200 KB per date and task). At that size
-    small counts, estimated by counting empty registers, rarely lose a bar to two bars
-    sharing a register, which at the default precision already costs a day of 17 bars
-    more than 5%; large counts stay within about 0.3%."""
+def approx_distinct_bars_per_day(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct bars per bar date and the exact number of bar messages.
+
+    Each bar's key is hashed into an HLL sketch (Apache DataSketches, ``2**lg_k``
+    buckets) per date; sketches merge before the shuffle, so no bar key crosses the
+    network. A sketch lists its hashes exactly while it holds few, so small days are
+    counted exactly; large days are estimated with a relative error of about
+    ``1.04 / sqrt(2**lg_k)`` (0.8% at the default), in a sketch of at most a few KB."""
     configure(spark)
     text = F.col("value").cast("string")
     obj = F.when(F.is_valid_utf8(text) & (text_kind(text) == "object"), strict_json(text))
@@ -166,7 +166,7 @@ def approx_distinct_bars_per_day(spark: SparkSession, tables_dir: str, rsd: floa
         string_value(member(F.col("p"), "timestamp")).alias("timestamp"),
     ), F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("timestamp").isNotNull())
     return bars.groupBy(day_of_text(F.col("timestamp")).alias("date")).agg(
-        F.approx_count_distinct(F.xxhash64("symbol", "interval", "timestamp"), rsd).cast("bigint").alias("distinct_bars"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("symbol", "interval", "timestamp"), lg_k)).alias("distinct_bars"),
         F.count(F.lit(1)).alias("messages"),
     )
 
