@@ -14,7 +14,7 @@ set by :func:`tickstack.session.configure`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON types reported by :func:`kind` and :func:`text_kind`.
@@ -53,20 +53,9 @@ def kind(value: Column) -> Column:
     ``integer`` is a number written without fraction or exponent. The VARIANT keeps
     in-range integers as BIGINT and larger ones as DECIMAL(p, 0) beyond the 64-bit
     range; a DECIMAL(p, 0) within that range came from a literal such as ``12.0``.
+    Where several tests inspect one value, :func:`with_members` computes its type once.
     """
-    schema = F.schema_of_variant(value)
-    as_long = F.try_variant_get(value, "$", "bigint")
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BIGINT", F.lit("integer"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema.rlike(r"^DECIMAL\(\d+,0\)$") & as_long.isNull(), F.lit("integer"))
-        .otherwise(F.lit("number"))
-    )
+    return kind_of_schema(value, F.schema_of_variant(value))
 
 
 def path_of(name: str) -> str:
