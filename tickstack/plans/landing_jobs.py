@@ -6,11 +6,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
+from tickstack.functions.dates import day_of_text, key_date
+from tickstack.functions.jsontext import kind, strict_json, text_kind, with_members
+from tickstack.functions.numbers import number_of_kind, string_of_kind
+from tickstack.functions.planning import filter_computed
 from tickstack.operators import landing as ops
+from tickstack.operators.bars import landing_typed_bars as typed_landing_bars
+from tickstack.operators.lookups import by_key_list, by_keys, contains_fragment, has_key, in_time_range
+from tickstack.operators.quotes import accepted_typed_bars
+from tickstack.plans.incremental import IncrementalRefresh
 from tickstack.session import configure, run_dir
 from tickstack.sinks.tables import TableRef, overwrite
-from tickstack.functions.dates import key_date
+from tickstack.sources.relational import read_ranges
 from tickstack.sources.tables import LANDING_COLUMNS, read_table, table_path
 
 
@@ -68,8 +77,6 @@ def lookup_by_key(spark: SparkSession, tables_dir: str, keys: DataFrame | list[s
     """Landing rows whose key is in ``keys`` (a DataFrame with ``kafka_key`` or a list).
     By default the key set is every key of the archive, so the lookup reconciles the
     two stores by key."""
-    from tickstack.operators.lookups import by_key_list, by_keys
-
     configure(spark)
     land = landing(spark, tables_dir)
     if isinstance(keys, list):
@@ -82,7 +89,6 @@ def lookup_by_key(spark: SparkSession, tables_dir: str, keys: DataFrame | list[s
 def lookup_by_ingest_time(spark: SparkSession, tables_dir: str, lo: str | dt.datetime | None = None,
                           hi: str | dt.datetime | None = None) -> DataFrame:
     """Landing rows with ``lo <= ingested_at < hi`` (UTC)."""
-    from tickstack.operators.lookups import in_time_range
 
     configure(spark)
     lo = lo if lo is not None else DEFAULT_RANGE[0]
@@ -93,8 +99,6 @@ def lookup_by_ingest_time(spark: SparkSession, tables_dir: str, lo: str | dt.dat
 def lookup_by_payload(spark: SparkSession, tables_dir: str, fragment: str | None = None, key: str | None = None) -> DataFrame:
     """Landing rows whose payload has top-level member ``key``, or contains the JSON
     ``fragment`` (default: 5-minute bars)."""
-    from tickstack.operators.lookups import contains_fragment, has_key
-
     configure(spark)
     land = landing(spark, tables_dir)
     if key is not None:
@@ -111,7 +115,6 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 
 def daily_avg_volume_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average volume and number of bars with a volume per symbol and key date."""
-    from tickstack.functions.numbers import number_of_kind, string_of_kind
 
     configure(spark)
     staged = ops.with_payload_members(landing(spark, tables_dir).select("kafka_key", "kafka_value"),
@@ -149,7 +152,6 @@ def dedup_bars_natural_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_avg_volume_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average volume per series and trading date, each bar counted once."""
-    from tickstack.functions.dates import day_of_text
 
     configure(spark)
     bars = ops.latest_per_natural_key(landing(spark, tables_dir))
@@ -162,11 +164,6 @@ def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which top-level members occur in object payloads, with which JSON types and how
     often. The per-(member, type) counts are small, so their share is taken over one
     window after the aggregation."""
-    from pyspark.sql import Window
-
-    from tickstack.functions.jsontext import kind, strict_json, text_kind
-    from tickstack.functions.planning import filter_computed
-
     configure(spark)
     objects = landing(spark, tables_dir).select("kafka_value").filter(
         text_kind(F.col("kafka_value")) == "object"
@@ -184,11 +181,9 @@ def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_typed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed bar payloads as typed bars; accepted bars and rejects are written to
     separate tables and returned together."""
-    from tickstack.operators.bars import landing_typed_bars as typed
-
     configure(spark)
     out_dir = run_dir(spark, "landing_typed_bars")
-    result = typed(landing(spark, tables_dir)).checkpoint()
+    result = typed_landing_bars(landing(spark, tables_dir)).checkpoint()
     accepted = overwrite(result.filter(F.col("reject_reason").isNull()), f"{out_dir}/bars").read(spark)
     rejects = overwrite(result.filter(F.col("reject_reason").isNotNull()), f"{out_dir}/rejects").read(spark)
     return accepted.unionByName(rejects)
@@ -197,10 +192,6 @@ def landing_typed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def structured_response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed bars of whole quote documents that landed in the relational store, tagged
     with the symbol and interval named in their ``Meta Data``."""
-    from tickstack.functions.jsontext import with_members
-    from tickstack.functions.planning import filter_computed
-    from tickstack.operators.quotes import accepted_typed_bars
-
     configure(spark)
     docs = ops.with_payload_members(landing(spark, tables_dir).select("id", "kafka_value"), {"m_meta": "Meta Data"})
     docs = with_members(docs.select("id", "kafka_value", "m_meta"), "m_meta",
@@ -222,8 +213,6 @@ def landing_table_scan(spark: SparkSession, tables_dir: str, source: TableRef |
                        lower: int | None = None, upper: int | None = None) -> DataFrame:
     """The whole landing table read in parallel ranges of id (all five columns).
     Rows outside the bounds land in the first and last ranges."""
-    from tickstack.sources.relational import read_ranges
-
     configure(spark)
     source = source or TableRef(path=table_path(tables_dir, "landing_rows"))
     return read_ranges(spark, source, "id", partitions, lower, upper).select(*LANDING_COLUMNS)
@@ -277,8 +266,6 @@ def landing_incremental_refresh(spark: SparkSession, tables_dir: str, state_dir:
     """Append only landing rows above the stored high-water mark of id to the processed
     table, then store the new mark. Runs twice: the second run finds nothing new and
     leaves the table as it is."""
-    from tickstack.plans.incremental import IncrementalRefresh
-
     configure(spark)
     job = IncrementalRefresh(spark, state_dir or run_dir(spark, "landing_incremental_refresh"))
     land = landing(spark, tables_dir)
@@ -291,8 +278,6 @@ def landing_archive_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
     """Entries (key, payload compared as JSON) with their occurrence counts in the
     landing table and the archive. One aggregation over the union of both stores: no
     join, and a hot key is combined partially before the shuffle."""
-    from tickstack.functions.jsontext import strict_json
-
     configure(spark)
     land = landing(spark, tables_dir).filter(F.col("kafka_value").isNotNull()).select(
         "kafka_key", "kafka_value", F.lit(0).alias("store"), F.col("id").alias("landing_id"),
