@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickstack.operators import quotes as q
@@ -63,21 +63,24 @@ def _publish_bars(spark: SparkSession, tables_dir: str, typed: bool, topic: Topi
     resp = responses(spark, tables_dir)
     out_dir = run_dir(spark, "publish_quotes_typed" if typed else "publish_quotes_raw")
     topic = topic or TopicRef(path=f"{out_dir}/topic")
+    # Counts are observed while the job's own actions run: no extra passes.
+    bar_counts, response_counts = Observation("bars"), Observation("responses")
     bars = q.typed_bars(resp) if typed else q.raw_bars(resp)
-    # The exploded bars feed three writes; checkpointing them reads the documents once.
+    bars = bars.observe(bar_counts, F.count_if(F.col("reject_reason").isNull()).alias("published"),
+                        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_bars"))
+    # The exploded bars feed the topic and the rejects; checkpointing reads the documents once.
     bars = bars.checkpoint()
     kept = bars.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     messages = q.encode_messages(kept) if typed else q.encode_raw_messages(kept)
     publish(spark, messages, topic)
     rejected_bars = bars.filter(F.col("reject_reason").isNotNull()).select("response_id", "timestamp", "reject_reason")
-    stopped = q.filter_responses(resp).filter(~F.col("passed")).select(
+    checked = q.filter_responses(resp).observe(response_counts, F.count(F.lit(1)).alias("fetched"),
+                                               F.count_if(~F.col("passed")).alias("stopped"))
+    stopped = checked.filter(~F.col("passed")).select(
         "response_id", F.lit(None).cast("string").alias("timestamp"), "reject_reason")
     overwrite(rejected_bars.unionByName(stopped), f"{out_dir}/rejects")
-    counts = {
-        "fetched": resp.count(),
-        "rejected": spark.read.parquet(f"{out_dir}/rejects").count(),
-        "published": kept.count(),
-    }
+    b, r = bar_counts.get, response_counts.get
+    counts = {"fetched": r["fetched"], "rejected": r["stopped"] + b["rejected_bars"], "published": b["published"]}
     spark.createDataFrame([(json.dumps(counts),)], "report string").write.mode("overwrite").text(f"{out_dir}/report")
     return kept
 
