@@ -277,3 +277,24 @@ def test_route_by_structure(spark, tables):
             structured = isinstance(value, dict) and "Meta Data" in value
             expected[(m["partition"], m["offset"])] = dict(route="structured" if structured else "unstructured", kafka_key=key)
     compare(message_jobs.route_by_structure(spark, tables).collect(), expected, lambda r: (r["partition"], r["offset"]))
+
+
+def test_intraday_volume_profile(spark, tables):
+    kept = brute.kept_bars(rows(tables, "quote_messages"))
+    per_day = defaultdict(dict)
+    for (s, i, t), b in kept.items():
+        if i == "5min":
+            per_day[(s, t[:10])][t[11:16]] = b["volume"]
+    trading_days, share_sum, days, volumes = Counter(), Counter(), Counter(), defaultdict(list)
+    for (s, d), slots in per_day.items():
+        total = sum(slots.values())
+        if total <= 0:
+            continue
+        trading_days[s] += 1
+        for slot, v in slots.items():
+            share_sum[(s, slot)] += v / total
+            days[(s, slot)] += 1
+            volumes[(s, slot)].append(v)
+    expected = {k: dict(mean_share=share_sum[k] / trading_days[k[0]], days=days[k], mean_volume=sum(volumes[k]) / len(volumes[k]))
+                for k in days}
+    compare(bar_jobs.intraday_volume_profile(spark, tables).collect(), expected, lambda r: (r["symbol"], r["slot"]))

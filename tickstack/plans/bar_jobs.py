@@ -170,3 +170,21 @@ def next_bar_volume_forecast(spark: SparkSession, tables_dir: str, holdout_days:
     configure(spark)
     kept = bars(spark, tables_dir).filter(F.col("interval") == "5min")
     return forecast_volume(spark, kept, holdout_days, f"{run_dir(spark, 'next_bar_volume_forecast')}/model")
+
+
+def intraday_volume_profile(spark: SparkSession, tables_dir: str, interval: str = "5min") -> DataFrame:
+    """Per symbol and time-of-day slot of its ``interval`` bars: the mean share of the
+    day's volume traded in that slot over the days with a non-zero total, the number of
+    such days with a bar in the slot, and the slot's mean volume. Days where the slot has
+    no bar count as a zero share. Two aggregations, each combined before its shuffle;
+    the per-day totals are one row per symbol and day."""
+    kept = bars(spark, tables_dir).filter(F.col("interval") == interval).select(
+        "symbol", bar_date().alias("date"), F.substring("timestamp", 12, 5).alias("slot"), "volume")
+    totals = kept.groupBy("symbol", "date").agg(F.sum("volume").alias("day_volume")).filter(F.col("day_volume") > 0)
+    days = totals.groupBy("symbol").agg(F.count(F.lit(1)).alias("trading_days"))
+    shares = kept.join(totals, ["symbol", "date"]).withColumn("share", F.col("volume") / F.col("day_volume"))
+    per_slot = shares.groupBy("symbol", "slot").agg(
+        F.sum("share").alias("share_sum"), F.count(F.lit(1)).alias("days"), F.avg("volume").alias("mean_volume"))
+    return per_slot.join(days, "symbol").select(
+        "symbol", "slot", (F.col("share_sum") / F.col("trading_days")).alias("mean_share"),
+        F.col("days").cast("bigint"), "mean_volume")
