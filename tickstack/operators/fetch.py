@@ -58,3 +58,25 @@ def replay_fetch(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return orders.join(latest, "request_id", "left").select(
         "request_id", "symbol", "interval", F.col("r").isNotNull().alias("answered"), "r.status", "r.body", "r.error"
     )
+
+
+def http_transport(url_template: str, timeout: float = 10.0, headers: dict[str, str] | None = None) -> Transport:
+    """A transport that GETs ``url_template.format(symbol=..., interval=...)`` and returns
+    the status and body text. Credentials belong in the template or headers supplied
+    by the caller. HTTP error statuses are returned as answers (the response filter
+    rejects them); timeouts and connection errors raise, so :func:`fetch` skips or
+    fails as configured."""
+    import urllib.error
+    import urllib.parse
+    import urllib.request
+
+    def get(symbol: str, interval: str) -> tuple[int, str]:
+        url = url_template.format(symbol=urllib.parse.quote(symbol or ""), interval=urllib.parse.quote(interval or ""))
+        request = urllib.request.Request(url, headers=headers or {})
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as response:
+                return response.status, response.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as error:
+            return error.code, error.read().decode("utf-8", errors="replace")
+
+    return get
