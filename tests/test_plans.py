@@ -27,3 +27,27 @@ def test_bars_parse_each_payload_once(spark, small_dir):
 def test_decode_parses_once(spark, small_dir):
     plan = plan_of(message_jobs.decodable(spark, small_dir))
     assert plan.count("parseJson(concat([") == 1
+
+
+PURE_JOBS = [
+    landing_jobs.daily_avg_volume_by_symbol, landing_jobs.late_arrival_report, landing_jobs.payload_key_profile,
+    landing_jobs.lookup_by_payload, landing_jobs.landing_archive_reconcile, landing_jobs.daily_avg_volume_dedup,
+    message_jobs.message_decode, message_jobs.reject_reason_summary, message_jobs.key_skew_report,
+    message_jobs.hourly_ingest_counts, message_jobs.publish_sessions, message_jobs.approx_distinct_bars_per_day,
+    bar_jobs.daily_close_returns, bar_jobs.rolling_volatility, bar_jobs.ewma_volume, bar_jobs.top_volume_bars,
+    bar_jobs.ohlcv_resample, bar_jobs.daily_vwap, bar_jobs.missing_bar_slots, bar_jobs.approx_volume_quantiles,
+    bar_jobs.latest_bar_per_series, bar_jobs.intraday_volume_profile,
+]
+
+
+def test_no_python_rows_in_plans(spark, small_dir):
+    for job in PURE_JOBS:
+        plan = plan_of(job(spark, small_dir))
+        for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "CartesianProduct",
+                       "BroadcastNestedLoopJoin"):
+            assert marker not in plan, (job.__name__, marker)
+
+
+def test_correlation_python_is_per_partition(spark, small_dir):
+    plan = plan_of(bar_jobs.return_correlation_matrix(spark, small_dir))
+    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
