@@ -31,3 +31,14 @@ def test_forecast_beats_previous_bar(spark, data_root):
                 n += 1
     assert n == len(rows) > 0
     assert model <= naive
+
+
+def test_forecast_without_training_days(spark):
+    from tickstack.operators.forecast import forecast_volume
+
+    # Made-up bars over three days: all of them are held out, so nothing can be learned.
+    rows = [("A", f"2025-03-0{d} 09:{m:02d}:00", 100 + m) for d in (3, 4, 5) for m in range(0, 30, 5)]
+    kept = spark.createDataFrame(rows, "symbol string, timestamp string, volume long")
+    out = {r["timestamp"]: r["predicted"] for r in forecast_volume(spark, kept, 8, os.path.join(spark.sparkContext.getCheckpointDir().replace("file:", ""), "model-empty")).collect()}
+    assert len(out) == len(rows) - 1
+    assert out["2025-03-03 09:05:00"] == 100.0

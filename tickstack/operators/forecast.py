@@ -46,17 +46,18 @@ def forecast_volume(spark: SparkSession, kept: DataFrame, holdout_days: int, mod
     # Training, scoring and the fallback check all read the same features: cut lineage once.
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(featured).checkpoint()
     train = assembled.filter(~F.col("holdout"))
-
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(train)
-    model.write().overwrite().save(model_path)
+    held = assembled.filter(F.col("holdout"))
 
     def error(df: DataFrame, guess: F.Column) -> float:
         return df.select(F.avg(F.abs(guess - F.col("label")))).first()[0] or 0.0
 
-    scored_train = model.transform(train)
-    use_model = error(scored_train, F.greatest(F.col("prediction"), F.lit(0.0))) <= error(train, F.col("f_prev"))
-
-    held = assembled.filter(F.col("holdout"))
+    use_model = False
+    # With no earlier days to learn from, the previous bar's volume is the forecast.
+    if not train.isEmpty():
+        model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(train)
+        model.write().overwrite().save(model_path)
+        scored_train = model.transform(train)
+        use_model = error(scored_train, F.greatest(F.col("prediction"), F.lit(0.0))) <= error(train, F.col("f_prev"))
     if use_model:
         predicted = F.greatest(F.expm1(F.col("prediction")), F.lit(0.0))
         held = model.transform(held)
