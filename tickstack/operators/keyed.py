@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 KEYED_COLUMNS = ["id", "kafka_key", "kafka_value", "ingested_at", "created_at", "write_seq"]
 VIEW_COLUMNS = ["ingest_date", "ingested_at", "id", "kafka_key", "kafka_value", "created_at"]
+# Stored layout of the view: data columns, then the partition column.
+VIEW_SCHEMA = ("ingested_at timestamp, id string, kafka_key string, kafka_value string, created_at timestamp, "
+               "ingest_date date")
 
 
 def merge_writes(writes: DataFrame) -> DataFrame:

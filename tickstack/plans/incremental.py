@@ -17,6 +17,8 @@ from tickstack.operators.landing import drop_null_payloads, stamp_processed
 from tickstack.sinks.tables import TableRef
 
 TABLE_COLUMNS = ["id", "kafka_key", "kafka_value", "ingested_at", "created_at", "processed_at"]
+TABLE_SCHEMA = ("id bigint, kafka_key string, kafka_value string, ingested_at timestamp, created_at timestamp, "
+                "processed_at timestamp")
 
 
 class IncrementalRefresh:
@@ -49,5 +51,7 @@ class IncrementalRefresh:
     def table(self) -> DataFrame:
         """The processed table up to the recorded mark."""
         top = self.mark()
+        if top is None:
+            return self.spark.createDataFrame([], TABLE_SCHEMA)
         df = self.spark.read.option("basePath", self.table_path).parquet(self.table_path).drop("batch_from")
-        return df.filter(F.col("id") <= F.lit(top if top is not None else -1))
+        return df.filter(F.col("id") <= F.lit(top)).select(*TABLE_COLUMNS)

@@ -48,7 +48,7 @@ def refresh_view(spark: SparkSession, tables_dir: str, view_dir: str, partitions
     view = k.by_time_view(k.merge_writes(writes(spark, tables_dir)))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     k.view_layout(view, n).write.mode("overwrite").partitionBy("ingest_date").parquet(f"{view_dir}/v={version}")
-    return spark.read.parquet(f"{view_dir}/v={version}").select(*k.VIEW_COLUMNS)
+    return spark.read.schema(k.VIEW_SCHEMA).parquet(f"{view_dir}/v={version}").select(*k.VIEW_COLUMNS)
 
 
 def by_time_view_refresh(spark: SparkSession, tables_dir: str, view_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def view_range_scan(spark: SparkSession, tables_dir: str, lo: str | dt.datetime
     table = VersionedTable(spark, view_dir)
     if table.latest() is None:
         refresh_view(spark, tables_dir, view_dir)
-    view = spark.read.parquet(f"{view_dir}/v={table.latest()}")
+    view = spark.read.schema(k.VIEW_SCHEMA).parquet(f"{view_dir}/v={table.latest()}")
     return k.in_range(view, lo, hi).select(*k.VIEW_COLUMNS)
 
 

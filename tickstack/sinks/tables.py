@@ -140,3 +140,11 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
      .partitionBy(partition).parquet(path))
     updates.unpersist()
     return spark.read.parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """The table at ``path`` read with ``schema``; empty when nothing was ever written
+    there (a stream with no input, a partitioned write of no rows)."""
+    if TableRef(path=path, fmt=fmt).exists(spark):
+        return spark.read.format(fmt).schema(schema).load(path)
+    return spark.createDataFrame([], schema)

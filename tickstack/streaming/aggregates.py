@@ -12,7 +12,7 @@ from tickstack.functions.planning import filter_computed
 from tickstack.operators.bars import BAR_FIELDS, usable_bars
 from tickstack.operators.landing import with_volume_and_date
 from tickstack.streaming.ingest import run_available
-from tickstack.sinks.tables import upsert_partitions
+from tickstack.sinks.tables import read_or_empty, upsert_partitions
 
 
 def daily_avg_volume_stream(spark: SparkSession, landing_stream: DataFrame, out_dir: str) -> DataFrame:
@@ -31,10 +31,14 @@ def daily_avg_volume_stream(spark: SparkSession, landing_stream: DataFrame, out_
     query = (agg.writeStream.outputMode("complete").foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint/daily_avg_volume").trigger(availableNow=True).start())
     run_available(query)
-    return spark.read.parquet(result_path)
+    return read_or_empty(spark, result_path, "date date, avg_volume double")
 
 
 BAR_KEY = ["symbol", "interval", "timestamp"]
+HOURLY_SCHEMA = ("symbol string, interval string, hour timestamp_ntz, open double, high double, low double, "
+                 "close double, volume bigint, bars bigint, date date")
+FIRST_COPY_SCHEMA = ("symbol string, interval string, timestamp string, msg_ts timestamp, partition int, "
+                     "offset bigint, copies bigint, bar_date date")
 COPY_ORDER = ["updated_at", "_partition", "_offset", "_topic"]
 
 
@@ -125,7 +129,7 @@ def hourly_ohlcv_stream(spark: SparkSession, message_stream: DataFrame, out_dir:
     query = (bar_state_updates(message_stream).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint/hourly").trigger(availableNow=True).start())
     run_available(query)
-    return spark.read.parquet(hours_path).drop("date")
+    return read_or_empty(spark, hours_path, HOURLY_SCHEMA).drop("date")
 
 
 FIRST_ORDER = ["msg_ts", "partition", "offset"]
@@ -163,4 +167,4 @@ def dedup_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str) -
     query = (first_copies(message_stream).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint/dedup").trigger(availableNow=True).start())
     run_available(query)
-    return spark.read.parquet(table_path).select(*BAR_KEY, "partition", "offset", "copies")
+    return read_or_empty(spark, table_path, FIRST_COPY_SCHEMA).select(*BAR_KEY, "partition", "offset", "copies")
