@@ -24,6 +24,7 @@ SERIES = ["symbol", "interval"]
 
 
 def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept bars of the topic (see the module docstring)."""
     configure(spark)
     return kept_bars(read_table(spark, tables_dir, "quote_messages"))
 

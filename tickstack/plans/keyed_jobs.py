@@ -20,6 +20,7 @@ DEFAULT_RANGE = ("2025-03-10 00:00:00", "2025-03-17 00:00:00")
 
 
 def writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table's write log."""
     return read_table(spark, tables_dir, "keyed_writes", TABLE_COLUMNS["keyed_writes"])
 
 

@@ -24,6 +24,7 @@ from tickstack.sources.tables import LANDING_COLUMNS, read_table, table_path
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing table's five columns."""
     return read_table(spark, tables_dir, "landing_rows", LANDING_COLUMNS)
 
 

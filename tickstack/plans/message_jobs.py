@@ -19,6 +19,7 @@ from tickstack.streaming.ingest import drain_topic
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's messages with their envelope."""
     return read_table(spark, tables_dir, "quote_messages")
 
 
@@ -50,6 +51,7 @@ def is_structured(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decodable(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """Decodable messages (of ``topic`` when given) with their decoded payload."""
     source = messages(spark, tables_dir)
     if topic is not None:
         source = source.filter(F.col("topic") == topic)

@@ -17,6 +17,7 @@ from tickstack.sources.topic import TopicRef
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded provider answers."""
     return read_table(spark, tables_dir, "quote_responses")
 
 

@@ -38,7 +38,10 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     A small file with few row groups is read by few tasks, and parsing JSON payloads is
     CPU-bound, so such input is redistributed round-robin once. A large table already
     has more splits than cores and is returned unchanged, with no shuffle."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the context or RDDs read the table as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
