@@ -90,3 +90,28 @@ def test_feature_contract(spark):
     assert [got[i]["reject_reason"] for i in (4, 5, 6, 8, 99, 98)] == [
         "bad_type", "missing_field", "bad_type", "bad_type", "bad_json", "bad_json"]
     assert got[0]["event_time"] == dt.datetime(2025, 3, 3, 11, 6, 40)
+
+
+def test_view_files_are_in_key_order(spark, small_dir, scratch):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tickstack.plans.keyed_jobs import refresh_view
+
+    view_dir = os.path.join(scratch, "view")
+    refresh_view(spark, small_dir, view_dir, partitions=3)
+    dates = glob.glob(os.path.join(view_dir, "v=1", "ingest_date=*"))
+    assert dates
+    for folder in dates:
+        ranges = []
+        for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+            rows = pq.read_table(path).to_pylist()
+            keys = [(r["ingested_at"], r["id"]) for r in rows]
+            assert keys == sorted(keys)
+            if keys:
+                ranges.append((keys[0], keys[-1]))
+        ranges.sort()
+        for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+            assert hi1 < lo2
