@@ -13,14 +13,6 @@ import pytest
 from tickstack.plans import bar_jobs, landing_jobs, message_jobs, quote_jobs
 
 
-def folders(data_root):
-    out = [os.path.join(data_root, "sf0.001")]
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    if os.path.isdir(odd):
-        out.append(odd)
-    return out
-
-
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables(request, data_root):
     path = os.path.join(data_root, request.param)
