@@ -98,6 +98,17 @@ def test_natural_key_latest_insert(spark):
     assert len(rows) == 1 and rows[0]["id"] == 2 and rows[0]["copies"] == 2
 
 
+def test_table_overwrite_job(spark, small_dir, scratch):
+    from tickstack.plans import landing_jobs
+
+    target = os.path.join(scratch, "result")
+    overwrite(processed_frame(landing_jobs.landing(spark, small_dir)), target)
+    out = landing_jobs.table_overwrite(spark, small_dir, target)
+    assert out.columns == ["date", "avg_volume"]
+    with pytest.raises(ValueError):
+        landing_jobs.table_overwrite(spark, small_dir, os.path.join(small_dir, "landing_rows.parquet"))
+
+
 def test_overwrite_replaces_schema_and_refuses_its_source(spark, scratch):
     df = landing_rows(spark, [("2024-01-02 09:30:00", '{"volume": 4}')])
     target = os.path.join(scratch, "t")

@@ -254,12 +254,12 @@ def copy_processed_to_wide_store(spark: SparkSession, tables_dir: str, wide_targ
 
 
 def table_overwrite(spark: SparkSession, tables_dir: str, target: TableRef | str | None = None) -> DataFrame:
-    """Write the daily average volume over a table that holds processed rows (another
-    schema) and return the table as read back: only the new rows and columns remain."""
+    """Write the daily average volume over ``target`` (whatever it held before, schema
+    included) and return the table as read back: only the new rows and columns remain.
+    A target that is the landing table itself is refused before anything is written."""
     configure(spark)
     source = table_path(tables_dir, "landing_rows")
     target = target or f"{run_dir(spark, 'table_overwrite')}/result"
-    overwrite(processed_frame(landing(spark, tables_dir)), target, sources=(source,))
     return overwrite(daily_avg_volume_frame(landing(spark, tables_dir)), target, sources=(source,)).read(spark)
 
 

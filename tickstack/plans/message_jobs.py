@@ -11,7 +11,7 @@ from tickstack.functions.planning import filter_computed
 from tickstack.operators import messages as m
 from tickstack.operators.bars import parse_payload
 from tickstack.session import configure, run_dir
-from tickstack.sinks.tables import TableRef, append, overwrite
+from tickstack.sinks.tables import TableRef, append
 from tickstack.sinks.topic import publish
 from tickstack.sources.tables import read_table
 from tickstack.sources.topic import BAR_TOPIC, TopicRef, read_topic
@@ -227,14 +227,13 @@ def topic_sink(spark: SparkSession, tables_dir: str, topic: TopicRef | None = No
     return read_topic(spark, topic).select("key", "value", "partition", "offset")
 
 
-def landing_append(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Append the decodable messages of the bar topic to the landing table (a copy of
-    ``landing_rows`` here), with ids above every existing id; undecodable messages are
+def landing_append(spark: SparkSession, tables_dir: str, target: str | TableRef | None = None) -> DataFrame:
+    """Append the decodable messages of the bar topic to the landing table at ``target``
+    (created when absent), with ids above every existing id; undecodable messages are
     set aside with their reason. Returns the table after the append."""
     configure(spark)
     out_dir = run_dir(spark, "landing_append")
     target = target or f"{out_dir}/landing"
-    overwrite(read_table(spark, tables_dir, "landing_rows"), target)
     batch = m.decode(messages(spark, tables_dir).filter(F.col("topic") == BAR_TOPIC))
     return append_to_landing(spark, batch, target, f"{out_dir}/quarantine")
 
@@ -259,12 +258,11 @@ def append_to_landing(spark: SparkSession, decoded: DataFrame, target: str | Tab
 
 
 def archive_append(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Append every decodable message of the bar topic to the raw archive (a copy of
-    ``archive_rows`` here) as text under a new id. Returns the archive after the append."""
+    """Append every decodable message of the bar topic to the raw archive at ``target``
+    (created when absent) as text under a new id derived from the message's topic,
+    partition and offset. Returns the archive after the append."""
     configure(spark)
-    out_dir = run_dir(spark, "archive_append")
-    target = target or f"{out_dir}/archive"
-    overwrite(read_table(spark, tables_dir, "archive_rows"), target)
+    target = target or f"{run_dir(spark, 'archive_append')}/archive"
     kept = decodable(spark, tables_dir, BAR_TOPIC)
     rows = kept.select(
         m.stable_uuid(F.col("topic"), F.col("partition"), F.col("offset")).alias("id"), "kafka_key", "kafka_value",
