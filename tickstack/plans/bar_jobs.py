@@ -149,19 +149,21 @@ def return_correlation_matrix(spark: SparkSession, tables_dir: str, min_days: in
     return return_correlations(daily_closes(bars(spark, tables_dir)), min_days)
 
 
-def bar_table_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Merge bar messages into a bar table keyed by (symbol, interval, bar time), one
-    batch per topic (live, then late re-sends), and merge the last batch again to show
-    it changes nothing. Each merge rewrites only the bar-date partitions it touches."""
+def bar_table_upsert(spark: SparkSession, tables_dir: str, target: str | None = None,
+                     topic: str | None = None) -> DataFrame:
+    """Merge the bar messages of ``topic`` (every topic when None) into the bar table at
+    ``target`` (created when absent), keyed by (symbol, interval, bar time): a bar's row
+    is replaced when the batch has a later copy, and new bars are inserted. Merging is
+    order-free and idempotent, and rewrites only the bar-date partitions it touches.
+    Returns the table."""
     configure(spark)
     path = target or f"{run_dir(spark, 'bar_table_upsert')}/bars"
     messages = read_table(spark, tables_dir, "quote_messages")
-    batches = [F.col("topic") == "intraday_bars", F.col("topic") != "intraday_bars", F.col("topic") != "intraday_bars"]
-    table = None
-    for selector in batches:
-        fresh = with_bar_date(latest_bar_copies(messages.filter(selector)))
-        table = upsert_partitions(spark, fresh, path, ["symbol", "interval", "timestamp"], "bar_date",
-                                  combine=lambda rows: with_bar_date(merge_bar_copies(rows.drop("bar_date"))))
+    if topic is not None:
+        messages = messages.filter(F.col("topic") == topic)
+    fresh = with_bar_date(latest_bar_copies(messages))
+    table = upsert_partitions(spark, fresh, path, ["symbol", "interval", "timestamp"], "bar_date",
+                              combine=lambda rows: with_bar_date(merge_bar_copies(rows.drop("bar_date"))))
     return table.select("symbol", "interval", "timestamp", "open", "high", "low", "close", "volume", "updated_at")
 
 
