@@ -37,6 +37,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, then list the jobs or run one."""
     parser = argparse.ArgumentParser(prog="tickstack", description="Run a tickstack job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")

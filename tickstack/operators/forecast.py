@@ -26,6 +26,8 @@ def _log1p(c: F.Column) -> F.Column:
 
 
 def forecast_volume(spark: SparkSession, kept: DataFrame, holdout_days: int, model_path: str) -> DataFrame:
+    """Forecasts for the held-out bars of ``kept`` (5-minute bars: symbol, timestamp,
+    volume); the trained model is saved to ``model_path``."""
     # The bars feed the held-out dates, the numbering and the previous-bar join: read them once.
     staged = kept.select("symbol", "timestamp", "volume", F.to_date(bar_time(F.col("timestamp"))).alias("date")).checkpoint()
     dates = staged.select("date").distinct()

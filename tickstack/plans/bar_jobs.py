@@ -30,6 +30,7 @@ def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_date() -> F.Column:
+    """The date of a bar's time."""
     return F.to_date(bar_time(F.col("timestamp")))
 
 
@@ -88,6 +89,7 @@ def latest_bar_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_ohlcv(kept: DataFrame) -> DataFrame:
+    """One open-high-low-close-volume bar per series and date from kept bars."""
     return kept.groupBy(*SERIES, bar_date().alias("date")).agg(
         F.min_by("open", "timestamp").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
         F.max_by("close", "timestamp").alias("close"), F.sum("volume").alias("volume"),

@@ -22,6 +22,8 @@ TABLE_SCHEMA = ("id bigint, kafka_key string, kafka_value string, ingested_at ti
 
 
 class IncrementalRefresh:
+    """The processed table and its high-water mark, kept in ``state_dir``."""
+
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.table_path = f"{state_dir}/processed"

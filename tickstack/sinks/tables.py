@@ -32,6 +32,7 @@ class TableRef:
         return cls(fmt="jdbc", url=url, table=table, options=options)
 
     def identity(self) -> str:
+        """A key naming the stored table, equal for equal tables."""
         if self.fmt == "jdbc":
             return f"jdbc|{self.url}|{(self.table or '').lower()}"
         path = (self.path or "").rstrip("/")
@@ -42,11 +43,13 @@ class TableRef:
         return f"files|{path}"
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The table as a DataFrame."""
         if self.fmt == "jdbc":
             return spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **self.options).load()
         return spark.read.format(self.fmt).options(**self.options).load(self.path)
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether the table exists."""
         if self.fmt == "jdbc":
             try:
                 self.read(spark).schema
@@ -60,6 +63,7 @@ class TableRef:
 
 
 def as_ref(target: TableRef | str) -> TableRef:
+    """``target`` as a :class:`TableRef` (a plain string is a Parquet path)."""
     return target if isinstance(target, TableRef) else TableRef(path=target)
 
 

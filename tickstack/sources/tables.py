@@ -23,6 +23,7 @@ LANDING_COLUMNS = TABLE_COLUMNS["landing_rows"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

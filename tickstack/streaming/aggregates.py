@@ -100,6 +100,7 @@ def bar_state_updates(message_stream: DataFrame) -> DataFrame:
 
 
 def with_bar_date(df: DataFrame) -> DataFrame:
+    """Add ``bar_date``, the date of the bar time, used to partition bar tables."""
     return df.withColumn("bar_date", F.to_date(F.col("timestamp").try_cast("timestamp_ntz")))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class VersionedTable:
+    """A table whose versions are folders ``v=<n>`` under one path."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -33,15 +35,18 @@ class VersionedTable:
         return sorted(out)
 
     def latest(self, before: int | None = None) -> int | None:
+        """The newest complete version, or the newest before ``before``."""
         found = [v for v in self.versions() if before is None or v < before]
         return found[-1] if found else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
+        """A version of the table (the newest by default), or None when there is none."""
         version = self.latest() if version is None else version
         if version is None:
             return None
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as ``version`` (replacing a partial earlier attempt) and read it back."""
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         return self.spark.read.parquet(f"{self.path}/v={version}")
