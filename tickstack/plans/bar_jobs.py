@@ -183,8 +183,9 @@ def intraday_volume_profile(spark: SparkSession, tables_dir: str, interval: str
     such days with a bar in the slot, and the slot's mean volume. Days where the slot has
     no bar count as a zero share. Two aggregations, each combined before its shuffle;
     the per-day totals are one row per symbol and day."""
+    # The bars feed the day totals and the shares: checkpoint them instead of re-reading the topic.
     kept = bars(spark, tables_dir).filter(F.col("interval") == interval).select(
-        "symbol", bar_date().alias("date"), F.substring("timestamp", 12, 5).alias("slot"), "volume")
+        "symbol", bar_date().alias("date"), F.substring("timestamp", 12, 5).alias("slot"), "volume").checkpoint()
     totals = kept.groupBy("symbol", "date").agg(F.sum("volume").alias("day_volume")).filter(F.col("day_volume") > 0)
     days = totals.groupBy("symbol").agg(F.count(F.lit(1)).alias("trading_days"))
     shares = kept.join(totals, ["symbol", "date"]).withColumn("share", F.col("volume") / F.col("day_volume"))
