@@ -70,7 +70,8 @@ def route_by_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A replay-stable 64-bit id for each decodable message, rising with offset."""
     configure(spark)
-    return m.offset_ids(decodable(spark, tables_dir)).select("topic", "partition", "offset", "id")
+    envelope = read_table(spark, tables_dir, "quote_messages", ["topic", "partition", "offset"])
+    return m.offset_ids(decodable(spark, tables_dir), spans_from=envelope).select("topic", "partition", "offset", "id")
 
 
 def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,15 +235,18 @@ def landing_append(spark: SparkSession, tables_dir: str, target: str | TableRef
     configure(spark)
     out_dir = run_dir(spark, "landing_append")
     target = target or f"{out_dir}/landing"
-    batch = m.decode(messages(spark, tables_dir).filter(F.col("topic") == BAR_TOPIC))
-    return append_to_landing(spark, batch, target, f"{out_dir}/quarantine")
+    source = messages(spark, tables_dir).filter(F.col("topic") == BAR_TOPIC)
+    return append_to_landing(spark, m.decode(source), target, f"{out_dir}/quarantine",
+                             offsets=source.select("topic", "partition", "offset"))
 
 
-def append_to_landing(spark: SparkSession, decoded: DataFrame, target: str | TableRef, quarantine: str) -> DataFrame:
+def append_to_landing(spark: SparkSession, decoded: DataFrame, target: str | TableRef, quarantine: str,
+                      offsets: DataFrame | None = None) -> DataFrame:
     """Append decoded messages to the landing table at ``target`` (created if absent),
     with the batch clock as ingest and creation time; undecodable messages go to
     ``quarantine`` with their reason. A file table gets ids above its current maximum,
-    rising with offset; a JDBC table assigns ids itself (a serial column)."""
+    rising with offset (block sizes from ``offsets`` when given, the raw messages the
+    batch was decoded from); a JDBC table assigns ids itself (a serial column)."""
     ref = target if isinstance(target, TableRef) else TableRef(path=target)
     append(filter_computed(decoded, F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "reject_reason", F.current_timestamp().alias("quarantined_at")), quarantine)
@@ -252,7 +256,7 @@ def append_to_landing(spark: SparkSession, decoded: DataFrame, target: str | Tab
         append(kept.select("kafka_key", "kafka_value", *stamps), ref)
         return ref.read(spark)
     top = ref.read(spark).agg(F.max("id")).first()[0] if ref.exists(spark) else None
-    rows = m.offset_ids(kept, start=(top or 0) + 1).select("id", "kafka_key", "kafka_value", *stamps)
+    rows = m.offset_ids(kept, start=(top or 0) + 1, spans_from=offsets).select("id", "kafka_key", "kafka_value", *stamps)
     append(rows, ref)
     return ref.read(spark)
 
