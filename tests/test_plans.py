@@ -48,6 +48,6 @@ def test_no_python_rows_in_plans(spark, small_dir):
             assert marker not in plan, (job.__name__, marker)
 
 
-def test_correlation_python_is_per_partition(spark, small_dir):
+def test_correlation_python_is_per_block_pair(spark, small_dir):
     plan = plan_of(bar_jobs.return_correlation_matrix(spark, small_dir))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert "FlatMapGroupsInPandas" in plan and "BatchEvalPython" not in plan
