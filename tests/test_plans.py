@@ -51,3 +51,8 @@ def test_no_python_rows_in_plans(spark, small_dir):
 def test_correlation_python_is_per_block_pair(spark, small_dir):
     plan = plan_of(bar_jobs.return_correlation_matrix(spark, small_dir))
     assert "FlatMapGroupsInPandas" in plan and "BatchEvalPython" not in plan
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
+    plan = plan_of(bar_jobs.top_volume_bars(spark, small_dir))
+    assert plan.count("WindowGroupLimit") == 2
