@@ -144,3 +144,28 @@ def test_fetch_with_transport(spark):
     got = {r["request_id"]: r for r in fetch(requests, transport).collect()}
     assert got[1]["answered"] and got[1]["status"] == 200
     assert not got[2]["answered"] and "timed out" in got[2]["error"]
+
+
+def test_fetch_retries_and_fails_as_configured(spark):
+    import pytest
+
+    from tickstack.operators.fetch import fetch
+
+    requests = spark.createDataFrame([(1, "AAA", "5min")], "request_id long, symbol string, interval string")
+    calls = {"n": 0}
+
+    def flaky(symbol, interval):
+        # Made-up transport for the test: fails on its first call in each task.
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise ConnectionError("reset")
+        return 200, "{}"
+
+    assert fetch(requests, flaky, attempts=2).first()["answered"]
+
+    def down(symbol, interval):
+        raise TimeoutError("read timed out")
+
+    assert not fetch(requests, down, attempts=3).first()["answered"]
+    with pytest.raises(Exception):
+        fetch(requests, down, on_error="fail").collect()

@@ -21,11 +21,15 @@ FETCH_SCHEMA = "request_id bigint, symbol string, interval string, answered bool
 Transport = Callable[[str, str], tuple[int, str]]
 
 
-def fetch(requests: DataFrame, transport: Transport, on_error: str = "skip", partitions: int | None = None) -> DataFrame:
-    """Fetch one document per distinct ``request_id``. A transport failure is kept as an
-    unanswered row with its error (``on_error="skip"``) or fails the run (``"fail"``)."""
+def fetch(requests: DataFrame, transport: Transport, on_error: str = "skip", partitions: int | None = None,
+          attempts: int = 1) -> DataFrame:
+    """Fetch one document per distinct ``request_id``, trying each up to ``attempts``
+    times. A request whose every attempt fails is kept as an unanswered row with the
+    last error (``on_error="skip"``) or fails the run (``"fail"``)."""
     if on_error not in ("skip", "fail"):
         raise ValueError("on_error must be 'skip' or 'fail'")
+    if attempts < 1:
+        raise ValueError("attempts must be at least 1")
     orders = requests.dropDuplicates(["request_id"]).select("request_id", "symbol", "interval")
     if partitions:
         orders = orders.repartition(partitions)
@@ -34,13 +38,17 @@ def fetch(requests: DataFrame, transport: Transport, on_error: str = "skip", par
         for batch in batches:
             out = []
             for rid, symbol, interval in zip(batch["request_id"], batch["symbol"], batch["interval"]):
-                try:
-                    status, body = transport(symbol, interval)
-                    out.append((rid, symbol, interval, True, status, body, None))
-                except Exception as exc:
-                    if on_error == "fail":
-                        raise
-                    out.append((rid, symbol, interval, False, None, None, str(exc)))
+                for attempt in range(attempts):
+                    try:
+                        status, body = transport(symbol, interval)
+                        out.append((rid, symbol, interval, True, status, body, None))
+                        break
+                    except Exception as exc:
+                        if attempt + 1 < attempts:
+                            continue
+                        if on_error == "fail":
+                            raise
+                        out.append((rid, symbol, interval, False, None, None, str(exc)))
             yield pd.DataFrame(out, columns=["request_id", "symbol", "interval", "answered", "status", "body", "error"]).astype(
                 {"status": "Int32"})
 
