@@ -146,3 +146,15 @@ def test_replayed_stateful_batches(spark, scratch):
     forget_last_commit(os.path.join(out, "_checkpoint", "hourly"))
     assert sorted(map(tuple, agg.dedup_stream(spark, stream(), out).collect())) == first
     assert sorted(map(tuple, agg.hourly_ohlcv_stream(spark, stream(), out).collect())) == hourly
+
+
+def test_hourly_stream_with_bounded_state(spark, scratch):
+    folder = os.path.join(scratch, "topic")
+    write_messages(spark, folder, 0, 12)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder)
+    bounded = agg.hourly_ohlcv_stream(spark, stream, os.path.join(scratch, "bounded"), max_lateness="7 days")
+    exact = agg.hourly_ohlcv_stream(spark, spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder),
+                                    os.path.join(scratch, "exact"))
+    assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, exact.collect()))
+    plan = agg.bar_state_updates(stream, "7 days")._jdf.queryExecution().logical().toString()
+    assert "EventTimeWatermark" in plan

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from tickstack.functions.dates import day_of_text
+from tickstack.functions.dates import bar_time, day_of_text
 from tickstack.functions.jsontext import member, string_value, strict_json, text_kind
 from tickstack.functions.planning import filter_computed
 from tickstack.operators.bars import BAR_FIELDS, usable_bars
@@ -89,14 +89,25 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def bar_state_updates(message_stream: DataFrame) -> DataFrame:
+def bar_state_updates(message_stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Streaming aggregation holding the winning copy of every bar in the state store;
-    in update mode each micro-batch emits the bars whose winner it changed."""
+    in update mode each micro-batch emits the bars whose winner it changed.
+
+    Without ``max_lateness`` every bar stays in the state, so a copy arriving at any
+    time still counts. With it (such as ``"7 days"``), the bar time is watermarked:
+    bars older than the newest bar time seen minus ``max_lateness`` leave the state and
+    later copies of them are ignored, which bounds the state on an endless stream."""
     bars = usable_bars(message_stream).select(
         *BAR_KEY, *BAR_FIELDS, F.col("msg_ts").alias("updated_at"), F.col("partition").alias("_partition"),
-        F.col("offset").alias("_offset"), F.col("topic").alias("_topic"))
+        F.col("offset").alias("_offset"), F.col("topic").alias("_topic"),
+        bar_time(F.col("timestamp")).cast("timestamp").alias("_bar_ts"))
+    keys = [*BAR_KEY]
+    if max_lateness:
+        # The watermark can only evict state whose key carries the event time.
+        bars = bars.withWatermark("_bar_ts", max_lateness)
+        keys.append("_bar_ts")
     value = F.struct(*BAR_FIELDS, *COPY_ORDER)
-    return bars.groupBy(*BAR_KEY).agg(F.max_by(value, F.struct(*COPY_ORDER)).alias("b")).select(*BAR_KEY, "b.*")
+    return bars.groupBy(*keys).agg(F.max_by(value, F.struct(*COPY_ORDER)).alias("b")).select(*BAR_KEY, "b.*")
 
 
 def with_bar_date(df: DataFrame) -> DataFrame:
@@ -104,7 +115,8 @@ def with_bar_date(df: DataFrame) -> DataFrame:
     return df.withColumn("bar_date", F.to_date(F.col("timestamp").try_cast("timestamp_ntz")))
 
 
-def hourly_ohlcv_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str) -> DataFrame:
+def hourly_ohlcv_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str,
+                        max_lateness: str | None = None) -> DataFrame:
     """Hourly bars kept current from the message stream.
 
     The winning copy of each bar lives in the streaming state store. Each micro-batch
@@ -127,7 +139,7 @@ def hourly_ohlcv_stream(spark: SparkSession, message_stream: DataFrame, out_dir:
                           ["symbol", "interval", "hour"], "date")
         changed.unpersist()
 
-    query = (bar_state_updates(message_stream).writeStream.outputMode("update").foreachBatch(write_batch)
+    query = (bar_state_updates(message_stream, max_lateness).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint/hourly").trigger(availableNow=True).start())
     run_available(query)
     return read_or_empty(spark, hours_path, HOURLY_SCHEMA).drop("date")
