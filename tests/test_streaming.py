@@ -158,3 +158,12 @@ def test_hourly_stream_with_bounded_state(spark, scratch):
     assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, exact.collect()))
     plan = agg.bar_state_updates(stream, "7 days")._jdf.queryExecution().logical().toString()
     assert "EventTimeWatermark" in plan
+
+
+def test_dedup_stream_with_bounded_state(spark, scratch):
+    folder = os.path.join(scratch, "topic")
+    write_messages(spark, folder, 0, 12)
+    bounded = agg.dedup_stream(spark, spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder),
+                               os.path.join(scratch, "bounded"), max_lateness="7 days")
+    exact = agg.dedup_stream(spark, spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder), os.path.join(scratch, "exact"))
+    assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, exact.collect()))

@@ -148,10 +148,11 @@ def hourly_ohlcv_stream(spark: SparkSession, message_stream: DataFrame, out_dir:
 FIRST_ORDER = ["msg_ts", "partition", "offset"]
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
+def first_copies(messages: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Per bar key (string symbol, interval, timestamp of an object value): the copy with
     the earliest message timestamp, then smaller partition and offset, and the number
-    of copies."""
+    of copies. ``max_lateness`` (streams only) watermarks the bar time so old bars leave
+    the state, as in :func:`bar_state_updates`; bars whose time does not parse stay."""
     text = F.col("value").cast("string")
     obj = F.when(F.is_valid_utf8(text) & (text_kind(text) == "object"), strict_json(text))
     keyed = messages.select(
@@ -160,12 +161,18 @@ def first_copies(messages: DataFrame) -> DataFrame:
         string_value(member(F.col("p"), "interval")).alias("interval"),
         string_value(member(F.col("p"), "timestamp")).alias("timestamp"), *FIRST_ORDER)
     keyed = filter_computed(keyed, F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("timestamp").isNotNull())
-    return keyed.groupBy(*BAR_KEY).agg(
+    keys = [*BAR_KEY]
+    if max_lateness:
+        keyed = keyed.withColumn("_bar_ts", bar_time(F.col("timestamp")).cast("timestamp")).withWatermark(
+            "_bar_ts", max_lateness)
+        keys.append("_bar_ts")
+    return keyed.groupBy(*keys).agg(
         F.min_by(F.struct(*FIRST_ORDER), F.struct(*FIRST_ORDER)).alias("f"), F.count(F.lit(1)).alias("copies")
     ).select(*BAR_KEY, "f.*", "copies")
 
 
-def dedup_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str) -> DataFrame:
+def dedup_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str,
+                 max_lateness: str | None = None) -> DataFrame:
     """Each bar once: a streaming aggregation keeps, per bar, its earliest copy and the
     number of copies in the state store; each micro-batch upserts the bars it changed
     into the output table (one row per bar, partitioned by bar date), so a replayed
@@ -177,7 +184,7 @@ def dedup_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str) -
         changed = batch.withColumn("bar_date", day_of_text(F.col("timestamp")))
         upsert_partitions(spark, changed, table_path, BAR_KEY, "bar_date")
 
-    query = (first_copies(message_stream).writeStream.outputMode("update").foreachBatch(write_batch)
+    query = (first_copies(message_stream, max_lateness).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint/dedup").trigger(availableNow=True).start())
     run_available(query)
     return read_or_empty(spark, table_path, FIRST_COPY_SCHEMA).select(*BAR_KEY, "partition", "offset", "copies")
