@@ -17,6 +17,7 @@ SCHEMA = "id long, kafka_key string, kafka_value string, ingested_at timestamp,
 
 
 def landing_rows(spark, items):
+    """Made-up landing rows for the test (keys and payloads, odd ones included)."""
     rows = [(i + 1, k, v, T0 + dt.timedelta(hours=i), T0) for i, (k, v) in enumerate(items)]
     return spark.createDataFrame(rows, SCHEMA)
 

@@ -18,6 +18,7 @@ def message_rows(spark, items):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
 
+# Made-up messages for the test, with deliberately corrupted keys and values.
 ITEMS = [
     (b"2025-03-03 09:30:00", b'{"timestamp": "2025-03-03 09:30:00", "volume": 7}'),
     (b"", b'{"Meta Data": null}'),
