@@ -14,6 +14,7 @@ SCHEMA = "id string, kafka_key string, kafka_value string, ingested_at timestamp
 
 
 def writes(spark):
+    """Made-up writes to the keyed table for the test."""
     rows = [
         ("a", "k", '{"v":1}', T0, T0, 1),
         ("a", "k", '{"v":2}', T0 + dt.timedelta(minutes=5), None, 2),
