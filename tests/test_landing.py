@@ -133,3 +133,16 @@ def test_incremental_refresh_runs(spark, scratch):
     rows = job.table().collect()
     assert sorted(r["id"] for r in rows) == [1, 3, 4]
     assert job.mark() == 4
+
+
+def test_same_table_is_recognised_however_written(tmp_path):
+    from tickstack.sinks.tables import TableRef, refuse_same_target
+
+    path = str(tmp_path / "t")
+    for alias in (path + "/", "file:" + path, os.path.relpath(path)):
+        with pytest.raises(ValueError):
+            refuse_same_target(TableRef(path=path), (alias,))
+    refuse_same_target(TableRef(path=path), (path + "x",))
+    jdbc = TableRef.jdbc("jdbc:postgresql://db/feature_store", "processed_data")
+    with pytest.raises(ValueError):
+        refuse_same_target(jdbc, (TableRef.jdbc("jdbc:postgresql://db/feature_store", "PROCESSED_DATA"),))
