@@ -298,3 +298,28 @@ def test_intraday_volume_profile(spark, tables):
     expected = {k: dict(mean_share=share_sum[k] / trading_days[k[0]], days=days[k], mean_volume=sum(volumes[k]) / len(volumes[k]))
                 for k in days}
     compare(bar_jobs.intraday_volume_profile(spark, tables).collect(), expected, lambda r: (r["symbol"], r["slot"]))
+
+
+def test_symbol_coverage(spark, tables):
+    import re
+
+    asked = defaultdict(lambda: [set(), None])
+    for r in rows(tables, "quote_requests"):
+        if r["symbol"] is None or r["interval"] is None:
+            continue
+        key = (r["symbol"].strip().upper(), re.sub(r"\s+", "", r["interval"]).lower())
+        if not key[0] or not key[1]:
+            continue
+        asked[key][0].add(r["request_id"])
+        asked[key][1] = r["requested_at"] if asked[key][1] is None else max(asked[key][1], r["requested_at"])
+    days = defaultdict(set)
+    for (s, i, t), b in brute.kept_bars(rows(tables, "quote_messages")).items():
+        days[(s, i)].add(dt.date.fromisoformat(t[:10]))
+    expected = {}
+    for key in set(asked) | set(days):
+        ids, last = asked.get(key, (set(), None))
+        d = days.get(key, set())
+        expected[key] = dict(requests=len(ids), last_requested_at=last, bar_days=len(d),
+                             first_bar_date=min(d) if d else None, last_bar_date=max(d) if d else None,
+                             days_behind=(last.date() - max(d)).days if last and d else None)
+    compare(bar_jobs.symbol_coverage_by_interval(spark, tables).collect(), expected, lambda r: (r["symbol"], r["interval"]))

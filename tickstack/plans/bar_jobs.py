@@ -194,3 +194,29 @@ def intraday_volume_profile(spark: SparkSession, tables_dir: str, interval: str
     return per_slot.join(days, "symbol").select(
         "symbol", "slot", (F.col("share_sum") / F.col("trading_days")).alias("mean_share"),
         F.col("days").cast("bigint"), "mean_volume")
+
+
+def symbol_coverage_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series (symbol, interval) that was requested or delivered: distinct fetch
+    orders and the last request time, days with kept bars, the first and last bar
+    date, and how many days the last bar trails the last request, to find series that
+    stop arriving. Request symbols are trimmed and upper-cased and intervals trimmed,
+    lower-cased and stripped of spaces before matching the bars; orders without a
+    symbol or interval are left out. Both sides are aggregated to one row per series
+    before they are joined."""
+    requests = read_table(spark, tables_dir, "quote_requests", ["request_id", "symbol", "interval", "requested_at"])
+    requested = requests.select(
+        "request_id", "requested_at",
+        F.upper(F.trim("symbol")).alias("symbol"),
+        F.lower(F.regexp_replace("interval", r"\s+", "")).alias("interval"),
+    ).filter(F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("interval").isNotNull() & (F.col("interval") != ""))
+    asked = requested.groupBy(*SERIES).agg(
+        F.count_distinct("request_id").alias("requests"), F.max("requested_at").alias("last_requested_at"))
+    delivered = bars(spark, tables_dir).groupBy(*SERIES).agg(
+        F.count_distinct(bar_date()).alias("bar_days"), F.min(bar_date()).alias("first_bar_date"),
+        F.max(bar_date()).alias("last_bar_date"))
+    both = asked.join(delivered, SERIES, "full_outer")
+    return both.select(
+        *SERIES, F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"), "last_requested_at",
+        F.coalesce("bar_days", F.lit(0)).cast("bigint").alias("bar_days"), "first_bar_date", "last_bar_date",
+        F.date_diff(F.to_date("last_requested_at"), F.col("last_bar_date")).alias("days_behind"))
