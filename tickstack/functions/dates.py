@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickstack.functions.numbers import WHITE_SPACE
+
 # A bar time: zone-less exchange-local text.
 BAR_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _KEY_DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:$|[ T])"
@@ -12,8 +14,9 @@ _DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def strip_space(text: Column) -> Column:
-    """``text`` without leading and trailing white space of any kind."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """``text`` without leading and trailing white space (see
+    :data:`tickstack.functions.numbers.WHITE_SPACE`)."""
+    return F.regexp_replace(text, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
 def key_date(key: Column) -> Column:

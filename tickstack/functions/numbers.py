@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tickstack.functions.jsontext import kind
 
+# White space trimmed around numbers and keys: the characters Python's str.strip()
+# removes (ASCII controls \t to \r and \x1c to \x1f, space, and the Unicode spaces).
+WHITE_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+DECIMAL_PATTERN = rf"^{WHITE_SPACE}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITE_SPACE}*$"
 # Optional sign and ASCII digits.
-INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
+INTEGER_PATTERN = rf"^{WHITE_SPACE}*([+-]?[0-9]+){WHITE_SPACE}*$"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 
