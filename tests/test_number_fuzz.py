@@ -32,3 +32,29 @@ def test_random_key_dates(spark):
     got = {r["i"]: r["d"] for r in df.select("i", key_date(F.col("k")).alias("d")).collect()}
     bad = [(k, got[i], brute.key_date(k)) for i, k in enumerate(keys) if got[i] != brute.key_date(k)]
     assert not bad, bad[:5]
+
+
+def test_random_bytes_decode_like_python(spark):
+    import datetime as dt
+
+    from tickstack.operators.messages import decode
+    from tickstack.sources.topic import MESSAGE_SCHEMA
+
+    # Made-up message bytes for the test: JSON fragments mixed with invalid UTF-8.
+    rng = random.Random(3)
+    pieces = [b'{"a":', b'"', b"1", b"}", b"\xff", b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe2\x82\xac",
+              b"\xef\xbf\xbe", b"\xf0\x9f\x98\x80", b"\xc3", b"\xa9", b" ", b"[", b"]", b"null", b'"x"']
+    rows = []
+    for i in range(3000):
+        value = b"".join(rng.choice(pieces) for _ in range(rng.randrange(1, 6)))
+        key = b"".join(rng.choice(pieces[4:13]) for _ in range(rng.randrange(0, 2)))
+        rows.append((key, value, "intraday_bars", 0, i, dt.datetime(2025, 3, 3), 0))
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = {r["offset"]: r for r in decode(df).collect()}
+    bad = []
+    for key, value, *_rest in rows:
+        offset = _rest[2]
+        reason, kafka_key, _ = brute.decode({"key": key, "value": value})
+        if got[offset]["reject_reason"] != reason or (reason is None and got[offset]["kafka_key"] != kafka_key):
+            bad.append((key, value, got[offset]["reject_reason"], reason))
+    assert not bad, bad[:5]
