@@ -58,3 +58,48 @@ def test_random_bytes_decode_like_python(spark):
         if got[offset]["reject_reason"] != reason or (reason is None and got[offset]["kafka_key"] != kafka_key):
             bad.append((key, value, got[offset]["reject_reason"], reason))
     assert not bad, bad[:5]
+
+
+def test_random_quote_bars(spark):
+    import datetime as dt
+    import json
+
+    from tickstack.operators.quotes import raw_bars, typed_bars
+
+    # Made-up quote documents for the test with random, often invalid, bar fields.
+    rng = random.Random(17)
+    fields = ("1. open", "2. high", "3. low", "4. close", "5. volume")
+    pool = ["12", " 12 ", "1e3", "abc", "", "1_000", "12.0", "-5", "99999999999999999999", "nan", "1d", "+7",
+            12, 12.5, 1e3, -3, 12.0, 10 ** 20, None, True, {"x": 1}, [1]]
+
+    def bar():
+        if rng.random() < 0.05:
+            return rng.choice(["text", 5, None, [1]])
+        return {f: rng.choice(pool) for f in fields if rng.random() < 0.95}
+
+    rows = []
+    for rid in range(300):
+        series = {f"2025-03-03 09:{m:02d}:00": bar() for m in range(rng.randrange(0, 8))}
+        body = json.dumps({"Meta Data": {}, "Time Series (5min)": series})
+        if series and rng.random() < 0.2:
+            first = next(iter(series))
+            body = body.replace('"Time Series (5min)": {', '"Time Series (5min)": {"%s": "dup", ' % first, 1)
+        rows.append((rid, "AAA", "5min", 200, body, dt.datetime(2025, 3, 3)))
+    df = spark.createDataFrame(rows, "response_id long, symbol string, interval string, status int, body string, fetched_at timestamp")
+    typed = {(r["response_id"], r["timestamp"]): r for r in typed_bars(df).collect()}
+    raw = {(r["response_id"], r["timestamp"]): r for r in raw_bars(df).collect()}
+    expected = {}
+    for rid, _s, interval, status, body, _t in rows:
+        reason, series = brute.quote_series({"status": status, "body": body, "interval": interval})
+        for ts, b in (series or {}).items():
+            expected[(rid, ts)] = b
+    assert set(typed) == set(expected) == set(raw)
+    for key, b in expected.items():
+        why, values = brute.typed_bar(b)
+        assert typed[key]["reject_reason"] == why, (b, typed[key])
+        if values:
+            assert tuple(typed[key][c] for c in ("open", "high", "low", "close", "volume")) == values
+        if why not in ("not_object", "missing_field"):
+            for f, c in zip(fields, ("open", "high", "low", "close", "volume")):
+                if isinstance(b[f], str) or b[f] is None:
+                    assert raw[key][c] == b[f], (b, raw[key])
