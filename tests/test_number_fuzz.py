@@ -103,3 +103,34 @@ def test_random_quote_bars(spark):
             for f, c in zip(fields, ("open", "high", "low", "close", "volume")):
                 if isinstance(b[f], str) or b[f] is None:
                     assert raw[key][c] == b[f], (b, raw[key])
+
+
+def test_random_bar_messages(spark):
+    import datetime as dt
+    import json
+
+    from tickstack.operators.bars import kept_bars
+    from tickstack.sources.topic import MESSAGE_SCHEMA
+
+    # Made-up bar messages for the test with random, often invalid, members.
+    rng = random.Random(23)
+    prices = [1.5, "2.5", " 3 ", "1e3", "abc", None, True, "1e999", 7, "nan"]
+    volumes = [10, "11", " 12 ", 12.0, "12.0", -4, "1_000", 10 ** 20, None, "+5"]
+    times = ["2025-03-03 09:30:00", "2025-03-03 09:35:00", "2025-03-03 9:40:00", "2025-02-30 09:30:00", 5]
+    rows = []
+    for i in range(3000):
+        body = {"symbol": rng.choice(["A", "B", 1]), "interval": rng.choice(["5min", "1min"]),
+                "timestamp": rng.choice(times), "volume": rng.choice(volumes)}
+        for p in ("open", "high", "low", "close"):
+            if rng.random() < 0.97:
+                body[p] = rng.choice(prices)
+        ts = dt.datetime(2025, 3, 3, 12) + dt.timedelta(seconds=rng.randrange(5))
+        rows.append((b"k", json.dumps(body).encode(), rng.choice(["intraday_bars", "intraday_bars_backfill"]),
+                     rng.randrange(3), i, ts, 0))
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = {(r["symbol"], r["interval"], r["timestamp"]): r for r in kept_bars(df).collect()}
+    expected = brute.kept_bars([r.asDict() for r in df.collect()])
+    assert set(got) == set(expected)
+    for key, b in expected.items():
+        g = got[key]
+        assert (g["open"], g["high"], g["low"], g["close"], g["volume"]) == (b["open"], b["high"], b["low"], b["close"], b["volume"])
