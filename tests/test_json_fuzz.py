@@ -87,3 +87,36 @@ def test_mutated_texts_match_python(spark):
         if ok != (got[i] is not None) or (ok and finite(value) and not same(json.loads(got[i]), value)):
             mismatches.append((text, got[i]))
     assert not mismatches, mismatches[:5]
+
+
+def contains(value, fragment):
+    """Row-by-row JSON containment: objects hold each member, arrays hold each element
+    in some element, numbers by value, never a number for a string."""
+    if isinstance(fragment, dict):
+        return isinstance(value, dict) and all(k in value and contains(value[k], f) for k, f in fragment.items())
+    if isinstance(fragment, list):
+        return isinstance(value, list) and all(any(contains(e, f) for e in value) for f in fragment)
+    if isinstance(fragment, bool) or fragment is None:
+        return type(value) is type(fragment) and value == fragment
+    if isinstance(fragment, (int, float)):
+        return isinstance(value, (int, float)) and not isinstance(value, bool) and value == fragment
+    return isinstance(value, str) and value == fragment
+
+
+def test_fragment_containment_matches_python(spark):
+    import datetime as dt
+
+    from tickstack.operators.lookups import contains_fragment
+
+    # Made-up payloads and fragments for the test.
+    rng = random.Random(31)
+    payloads = [random_value(rng) for _ in range(400)] + [{"volume": 7}, {"volume": 7.0}, {"volume": "7"}]
+    texts = [json.dumps(p) for p in payloads] + ["{bad", None]
+    rows = [(i + 1, "k", t, dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 3)) for i, t in enumerate(texts)]
+    landing = spark.createDataFrame(rows, "id long, kafka_key string, kafka_value string, ingested_at timestamp, created_at timestamp")
+    fragments = [{"volume": 7}, {"a": None}, {"b": []}, {"Meta Data": {}}, [True], {"a": [1]}, {"volume": "7"}]
+    fragments += [rng.choice(payloads) for _ in range(8)]
+    for fragment in fragments:
+        got = sorted(r["id"] for r in contains_fragment(landing, json.dumps(fragment)).collect())
+        want = sorted(i + 1 for i, p in enumerate(payloads) if contains(p, fragment))
+        assert got == want, fragment
