@@ -120,3 +120,46 @@ def test_fragment_containment_matches_python(spark):
         got = sorted(r["id"] for r in contains_fragment(landing, json.dumps(fragment)).collect())
         want = sorted(i + 1 for i, p in enumerate(payloads) if contains(p, fragment))
         assert got == want, fragment
+
+
+def test_feature_records_match_python(spark):
+    import datetime as dt
+
+    from tickstack.operators.contracts import conform_features
+
+    # Made-up feature records for the test with random member types.
+    rng = random.Random(41)
+    pool = ["A:5min:1", "spread_bp", 1741000000000, "1741000000000", 1741000000000.0, 2.5, 7, 3000000000, 10 ** 20,
+            True, None, {"x": 1}, [1], ""]
+    rows = []
+    for i in range(2000):
+        payload = {k: rng.choice(pool) for k in ("feature_id", "feature_name", "timestamp", "feature_value")
+                   if rng.random() < 0.9}
+        text = json.dumps(payload) if rng.random() < 0.95 else rng.choice(["[]", '""', "{bad", "null"])
+        rows.append((i, text, dt.datetime(2025, 3, 3)))
+    df = spark.createDataFrame(rows, "record_id long, payload string, received_at timestamp")
+    got = {r["record_id"]: r for r in conform_features(df).collect()}
+    for rid, text, _ in rows:
+        ok, v = brute.strict(text)
+        if not ok or not isinstance(v, dict):
+            reason = "bad_json"
+        elif any(k not in v for k in ("feature_id", "feature_name", "timestamp")):
+            reason = "missing_field"
+        elif (not isinstance(v["feature_id"], str) or not isinstance(v["feature_name"], str)
+              or not (isinstance(v["timestamp"], int) and not isinstance(v["timestamp"], bool) and -2**63 <= v["timestamp"] < 2**63)
+              or isinstance(v.get("feature_value"), (bool, dict, list))):
+            reason = "bad_type"
+        else:
+            reason = None
+        assert got[rid]["reject_reason"] == reason, (text, got[rid])
+        if reason is None:
+            fv = v.get("feature_value")
+            member = got[rid]["feature_value"]
+            if fv is None:
+                assert member is None
+            elif isinstance(fv, str):
+                assert member["member1"] == fv
+            elif isinstance(fv, int) and -2**31 <= fv < 2**31:
+                assert member["member2"] == fv
+            else:
+                assert member["member0"] == float(fv)
