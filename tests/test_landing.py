@@ -146,3 +146,13 @@ def test_same_table_is_recognised_however_written(tmp_path):
     jdbc = TableRef.jdbc("jdbc:postgresql://db/feature_store", "processed_data")
     with pytest.raises(ValueError):
         refuse_same_target(jdbc, (TableRef.jdbc("jdbc:postgresql://db/feature_store", "PROCESSED_DATA"),))
+
+
+def test_payload_profile_counts_empty_objects(spark, scratch):
+    from tickstack.plans import landing_jobs
+
+    df = landing_rows(spark, [("k", '{"a": 1}'), ("k", "{}"), ("k", '{"a": "x", "b": null}'), ("k", "[1]"),
+                              ("k", '"s"'), ("k", None), ("k", "{bad")])
+    df.write.parquet(os.path.join(scratch, "landing_rows.parquet"))
+    got = {(r["member"], r["json_type"]): (r["rows"], r["share"]) for r in landing_jobs.payload_key_profile(spark, scratch).collect()}
+    assert got == {("a", "integer"): (1, 1 / 3), ("a", "string"): (1, 1 / 3), ("b", "null"): (1, 1 / 3)}

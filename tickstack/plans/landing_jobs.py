@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tickstack.functions.dates import day_of_text, key_date
-from tickstack.functions.jsontext import kind, strict_json, text_kind, with_members
+from tickstack.functions.jsontext import kind_of_schema, strict_json, text_kind, with_members
 from tickstack.functions.numbers import number_of_kind, string_of_kind
 from tickstack.functions.planning import filter_computed
 from tickstack.operators import landing as ops
@@ -163,20 +163,24 @@ def daily_avg_volume_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which top-level members occur in object payloads, with which JSON types and how
-    often. The per-(member, type) counts are small, so their share is taken over one
-    window after the aggregation."""
+    often. Each object is exploded once into its members (an empty object into one
+    NULL member) and the members are typed in ordinary projections; the first entry
+    of each object also counts the object, so the total comes from the same pass. The
+    per-(member, type) counts are small, so their share is taken over one window after
+    the aggregation."""
     configure(spark)
     objects = landing(spark, tables_dir).select("kafka_value").filter(
         text_kind(F.col("kafka_value")) == "object"
     ).select(F.try_variant_get(strict_json(F.col("kafka_value")), "$", "map<string,variant>").alias("members"))
     objects = filter_computed(objects, F.col("members").isNotNull())
-    # One marker row (member NULL) per object payload carries the total with the members.
-    marker = F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit(None).cast("string").alias("json_type")))
-    typed = F.transform(F.map_entries("members"), lambda e: F.struct(e["key"].alias("member"), kind(e["value"]).alias("json_type")))
-    entries = objects.select(F.explode(F.concat(marker, typed)).alias("e")).select("e.member", "e.json_type")
-    counts = entries.groupBy("member", "json_type").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.max(F.when(F.col("member").isNull() & F.col("json_type").isNull(), F.col("rows"))).over(Window.partitionBy())
-    return counts.withColumn("share", F.col("rows") / total).filter(F.col("member").isNotNull())
+    entries = objects.select(F.posexplode_outer("members").alias("pos", "member", "value"))
+    entries = entries.select("member", "value", F.schema_of_variant("value").alias("schema"),
+                             (F.col("pos").isNull() | (F.col("pos") == 0)).cast("int").alias("first"))
+    typed = entries.select("member", kind_of_schema(F.col("value"), F.col("schema")).alias("json_type"), "first")
+    counts = typed.groupBy("member", "json_type").agg(F.count(F.lit(1)).alias("rows"), F.sum("first").alias("objects"))
+    total = F.sum("objects").over(Window.partitionBy())
+    return counts.withColumn("share", F.col("rows") / total).filter(F.col("member").isNotNull()).select(
+        "member", "json_type", "rows", "share")
 
 
 def landing_typed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
