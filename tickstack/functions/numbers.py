@@ -44,24 +44,16 @@ def integer_text_to_long(text: Column) -> Column:
 
 def json_number(value: Column, allow_text: bool = True) -> Column:
     """Finite double from a VARIANT that is a JSON number or, when ``allow_text``, a
-    string holding a decimal number. Booleans, objects and the rest give NULL."""
-    k = kind(value)
-    as_number = F.when(k.isin("integer", "number"), finite(F.try_variant_get(value, "$", "double")))
-    if not allow_text:
-        return as_number
-    text = F.when(k == "string", F.try_variant_get(value, "$", "string"))
-    return F.coalesce(as_number, decimal_text_to_double(text))
+    string holding a decimal number. Booleans, objects and the rest give NULL. Where
+    several values of one row are tested, :func:`tickstack.functions.jsontext.with_members`
+    and :func:`number_of_kind` inspect each value once."""
+    return number_of_kind(value, kind(value), allow_text)
 
 
 def json_integer(value: Column, allow_text: bool = True) -> Column:
     """64-bit integer from a VARIANT that is a JSON number without fraction or exponent
     or, when ``allow_text``, a string of an optional sign and digits."""
-    k = kind(value)
-    as_number = F.when(k == "integer", F.try_variant_get(value, "$", "bigint"))
-    if not allow_text:
-        return as_number
-    text = F.when(k == "string", F.try_variant_get(value, "$", "string"))
-    return F.coalesce(as_number, integer_text_to_long(text))
+    return integer_of_kind(value, kind(value), allow_text)
 
 
 def number_of_kind(value: Column, k: Column, allow_text: bool = True) -> Column:
