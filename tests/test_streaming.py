@@ -167,3 +167,11 @@ def test_dedup_stream_with_bounded_state(spark, scratch):
                                os.path.join(scratch, "bounded"), max_lateness="7 days")
     exact = agg.dedup_stream(spark, spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder), os.path.join(scratch, "exact"))
     assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, exact.collect()))
+
+
+def test_stateful_streams_leave_session_partitions_alone(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    folder = os.path.join(scratch, "topic")
+    write_messages(spark, folder, 0, 4)
+    agg.dedup_stream(spark, spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder), os.path.join(scratch, "out"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -11,7 +11,7 @@ from tickstack.functions.jsontext import member, string_value, strict_json, text
 from tickstack.functions.planning import filter_computed
 from tickstack.operators.bars import BAR_FIELDS, usable_bars
 from tickstack.operators.landing import with_volume_and_date
-from tickstack.streaming.ingest import run_available
+from tickstack.streaming.ingest import run_available, state_partitions
 from tickstack.sinks.tables import read_or_empty, upsert_partitions
 
 
@@ -28,9 +28,10 @@ def daily_avg_volume_stream(spark: SparkSession, landing_stream: DataFrame, out_
         batch.select("date", (F.col("volume_sum") / F.nullif(F.col("volumes"), F.lit(0))).alias("avg_volume")).write.mode(
             "overwrite").parquet(result_path)
 
-    query = (agg.writeStream.outputMode("complete").foreachBatch(write_batch)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint/daily_avg_volume").trigger(availableNow=True).start())
-    run_available(query)
+    with state_partitions(spark):
+        query = (agg.writeStream.outputMode("complete").foreachBatch(write_batch)
+                 .option("checkpointLocation", f"{out_dir}/_checkpoint/daily_avg_volume").trigger(availableNow=True).start())
+        run_available(query)
     return read_or_empty(spark, result_path, "date date, avg_volume double")
 
 
@@ -139,9 +140,11 @@ def hourly_ohlcv_stream(spark: SparkSession, message_stream: DataFrame, out_dir:
                           ["symbol", "interval", "hour"], "date")
         changed.unpersist()
 
-    query = (bar_state_updates(message_stream, max_lateness).writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint/hourly").trigger(availableNow=True).start())
-    run_available(query)
+    with state_partitions(spark):
+        query = (bar_state_updates(message_stream, max_lateness).writeStream.outputMode("update")
+                 .foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint/hourly")
+                 .trigger(availableNow=True).start())
+        run_available(query)
     return read_or_empty(spark, hours_path, HOURLY_SCHEMA).drop("date")
 
 
@@ -184,7 +187,9 @@ def dedup_stream(spark: SparkSession, message_stream: DataFrame, out_dir: str,
         changed = batch.withColumn("bar_date", day_of_text(F.col("timestamp")))
         upsert_partitions(spark, changed, table_path, BAR_KEY, "bar_date")
 
-    query = (first_copies(message_stream, max_lateness).writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint/dedup").trigger(availableNow=True).start())
-    run_available(query)
+    with state_partitions(spark):
+        query = (first_copies(message_stream, max_lateness).writeStream.outputMode("update")
+                 .foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint/dedup")
+                 .trigger(availableNow=True).start())
+        run_available(query)
     return read_or_empty(spark, table_path, FIRST_COPY_SCHEMA).select(*BAR_KEY, "partition", "offset", "copies")
