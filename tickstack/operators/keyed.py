@@ -35,11 +35,13 @@ def by_time_view(state: DataFrame) -> DataFrame:
         "ingest_date", F.to_date("ingested_at")).select(*VIEW_COLUMNS)
 
 
-def view_layout(view: DataFrame, partitions: int) -> DataFrame:
+def view_layout(view: DataFrame, partitions: int | None = None) -> DataFrame:
     """Order the view for writing: ranges of (ingested_at, id) per task, sorted inside,
     so each date folder holds files in key order without sending a whole date to one
-    task."""
-    return view.repartitionByRange(partitions, "ingested_at", "id").sortWithinPartitions("ingest_date", "ingested_at", "id")
+    task. Without ``partitions`` adaptive execution sizes the ranges."""
+    ranged = (view.repartitionByRange(partitions, "ingested_at", "id") if partitions
+              else view.repartitionByRange("ingested_at", "id"))
+    return ranged.sortWithinPartitions("ingest_date", "ingested_at", "id")
 
 
 def in_range(view: DataFrame, lo: dt.datetime | str, hi: dt.datetime | str) -> DataFrame:

@@ -47,8 +47,7 @@ def refresh_view(spark: SparkSession, tables_dir: str, view_dir: str, partitions
     table = VersionedTable(spark, view_dir)
     version = (table.latest() or 0) + 1
     view = k.by_time_view(k.merge_writes(writes(spark, tables_dir)))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    k.view_layout(view, n).write.mode("overwrite").partitionBy("ingest_date").parquet(f"{view_dir}/v={version}")
+    k.view_layout(view, partitions).write.mode("overwrite").partitionBy("ingest_date").parquet(f"{view_dir}/v={version}")
     return spark.read.schema(k.VIEW_SCHEMA).parquet(f"{view_dir}/v={version}").select(*k.VIEW_COLUMNS)
 
 
