@@ -156,3 +156,19 @@ def test_payload_profile_counts_empty_objects(spark, scratch):
     df.write.parquet(os.path.join(scratch, "landing_rows.parquet"))
     got = {(r["member"], r["json_type"]): (r["rows"], r["share"]) for r in landing_jobs.payload_key_profile(spark, scratch).collect()}
     assert got == {("a", "integer"): (1, 1 / 3), ("a", "string"): (1, 1 / 3), ("b", "null"): (1, 1 / 3)}
+
+
+def test_incremental_refresh_survives_a_failed_run(spark, scratch):
+    from tickstack.plans.incremental import IncrementalRefresh
+
+    df = landing_rows(spark, [("k", "1"), ("k", "2"), ("k", "3"), ("k", "4")])
+    job = IncrementalRefresh(spark, scratch)
+    job.run(df.filter("id <= 2"))
+    # A run that wrote its batch but failed before recording the new mark.
+    partial = ops.stamp_processed(df.filter("id > 2"), dt.datetime(2025, 1, 1)).select(
+        "id", "kafka_key", "kafka_value", "ingested_at", "created_at", "processed_at")
+    partial.write.parquet(os.path.join(scratch, "processed", "batch_from=3"))
+    assert sorted(r["id"] for r in job.table().collect()) == [1, 2]
+    assert job.mark() == 2
+    job.run(df)
+    assert sorted(r["id"] for r in job.table().collect()) == [1, 2, 3, 4]
