@@ -116,3 +116,16 @@ def test_view_files_are_in_key_order(spark, small_dir, scratch):
         ranges.sort()
         for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
             assert hi1 < lo2
+
+
+def test_jobs_refuse_their_source_as_target(spark, small_dir):
+    import os
+
+    import pytest
+
+    from tickstack.plans import keyed_jobs, landing_jobs
+
+    with pytest.raises(ValueError):
+        keyed_jobs.keyed_upsert_merge(spark, small_dir, os.path.join(small_dir, "keyed_writes.parquet"))
+    with pytest.raises(ValueError):
+        landing_jobs.refresh_processed_table(spark, small_dir, os.path.join(small_dir, "landing_rows.parquet"))
