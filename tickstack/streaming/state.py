@@ -1,8 +1,8 @@
-"""Tables kept as numbered versions, one per streaming batch.
+"""Tables kept as numbered versions, such as the refreshes of the by-time view.
 
-Version ``n`` is written by batch ``n`` from the newest version before it, so a
-replayed batch rebuilds the same version and a batch applied twice changes nothing.
-Readers take the newest complete version (one with Spark's ``_SUCCESS`` marker).
+A refresh writes version ``n + 1`` beside the versions before it, and readers take
+the newest complete version (one with Spark's ``_SUCCESS`` marker), so readers switch
+to a new version only once it is whole and a failed refresh leaves the old one in use.
 """
 
 from __future__ import annotations
