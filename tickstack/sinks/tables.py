@@ -1,4 +1,4 @@
-"""Table writes: overwrite, append, and merged versions.
+"""Table writes: overwrite, append, and upserts that rewrite only touched partitions.
 
 A table is a :class:`TableRef`: a file table (Parquet by default) or a JDBC table.
 Overwriting a table from a DataFrame that reads it would read an emptied table, so
