@@ -3,6 +3,7 @@
     python -m tickstack --list
     python -m tickstack daily_avg_volume /data/quotes --out /data/results/daily_avg_volume
     python -m tickstack rolling_volatility /data/quotes --show 20
+    python -m tickstack rolling_volatility /data/quotes --explain --show 5
 
 The job reads the tables in the folder and its result is written as Parquet to
 ``--out`` (overwriting it) or shown.
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="show this many rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true", help="print the result's formatted physical plan")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
@@ -56,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tickstack {args.job}").getOrCreate()
     result = available[args.job](spark, args.tables_dir)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:
