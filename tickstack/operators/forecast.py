@@ -54,12 +54,19 @@ def forecast_volume(spark: SparkSession, kept: DataFrame, holdout_days: int, mod
         return df.select(F.avg(F.abs(guess - F.col("label")))).first()[0] or 0.0
 
     use_model = False
+    model_error = baseline_error = None
     # With no earlier days to learn from, the previous bar's volume is the forecast.
     if not train.isEmpty():
         model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(train)
         model.write().overwrite().save(model_path)
         scored_train = model.transform(train)
-        use_model = error(scored_train, F.greatest(F.col("prediction"), F.lit(0.0))) <= error(train, F.col("f_prev"))
+        model_error = error(scored_train, F.greatest(F.col("prediction"), F.lit(0.0)))
+        baseline_error = error(train, F.col("f_prev"))
+        use_model = model_error <= baseline_error
+    # Training errors (mean absolute error of log volume) beside the model, with the choice made.
+    spark.createDataFrame([(model_error, baseline_error, use_model)],
+                          "model_error double, previous_bar_error double, uses_model boolean").write.mode(
+        "overwrite").json(f"{model_path}_metrics")
     if use_model:
         predicted = F.greatest(F.expm1(F.col("prediction")), F.lit(0.0))
         held = model.transform(held)
