@@ -5,7 +5,7 @@ earlier information: the previous bar's volume in its series, and per-symbol and
 per-(symbol, time of day) mean log volumes of the training days. A linear regression
 in log space (Spark ML) is trained on bars before the held-out dates and saved. If
 on the training bars it does worse than repeating the previous bar's volume, that
-rule is used instead.
+rule is used instead; both training errors and the choice are saved beside the model.
 """
 
 from __future__ import annotations
