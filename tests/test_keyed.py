@@ -118,14 +118,17 @@ def test_view_files_are_in_key_order(spark, small_dir, scratch):
             assert hi1 < lo2
 
 
-def test_jobs_refuse_their_source_as_target(spark, small_dir):
+def test_jobs_refuse_their_source_as_target(spark, small_dir, scratch):
     import os
 
     import pytest
 
     from tickstack.plans import keyed_jobs, landing_jobs
 
+    for table in ("keyed_writes", "landing_rows"):
+        spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).write.parquet(os.path.join(scratch, f"{table}.parquet"))
     with pytest.raises(ValueError):
-        keyed_jobs.keyed_upsert_merge(spark, small_dir, os.path.join(small_dir, "keyed_writes.parquet"))
+        keyed_jobs.keyed_upsert_merge(spark, scratch, os.path.join(scratch, "keyed_writes.parquet"))
     with pytest.raises(ValueError):
-        landing_jobs.refresh_processed_table(spark, small_dir, os.path.join(small_dir, "landing_rows.parquet"))
+        landing_jobs.refresh_processed_table(spark, scratch, os.path.join(scratch, "landing_rows.parquet"))
+    assert spark.read.parquet(os.path.join(scratch, "landing_rows.parquet")).count() == 500

@@ -106,8 +106,9 @@ def test_table_overwrite_job(spark, small_dir, scratch):
     overwrite(processed_frame(landing_jobs.landing(spark, small_dir)), target)
     out = landing_jobs.table_overwrite(spark, small_dir, target)
     assert out.columns == ["date", "avg_volume"]
+    spark.read.parquet(os.path.join(small_dir, "landing_rows.parquet")).write.parquet(os.path.join(scratch, "landing_rows.parquet"))
     with pytest.raises(ValueError):
-        landing_jobs.table_overwrite(spark, small_dir, os.path.join(small_dir, "landing_rows.parquet"))
+        landing_jobs.table_overwrite(spark, scratch, os.path.join(scratch, "landing_rows.parquet"))
 
 
 def test_overwrite_replaces_schema_and_refuses_its_source(spark, scratch):
