@@ -134,3 +134,43 @@ def test_random_bar_messages(spark):
     for key, b in expected.items():
         g = got[key]
         assert (g["open"], g["high"], g["low"], g["close"], g["volume"]) == (b["open"], b["high"], b["low"], b["close"], b["volume"])
+
+
+def test_random_landing_bars(spark):
+    import datetime as dt
+    import json
+
+    from tickstack.operators.bars import landing_typed_bars
+
+    # Made-up landing payloads for the test with random, often invalid, members.
+    rng = random.Random(29)
+    pool = [1.5, "2.5", " 3 ", "1e3", "abc", None, True, 7, "12.0", 12.0, "+4", 10 ** 20, {"x": 1}]
+    rows = []
+    for i in range(2000):
+        body = {k: rng.choice(pool) for k in ("open", "high", "low", "close", "volume") if rng.random() < 0.95}
+        if rng.random() < 0.9:
+            body["timestamp"] = rng.choice(["2025-03-03 09:30:00", 5, None])
+        if rng.random() < 0.5:
+            body["symbol"] = rng.choice(["A", 3])
+        text = json.dumps(body) if rng.random() < 0.95 else rng.choice(["[1]", "{bad", "null", None])
+        rows.append((i, "k", text, dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 3)))
+    df = spark.createDataFrame(rows, "id long, kafka_key string, kafka_value string, ingested_at timestamp, created_at timestamp")
+    got = {r["id"]: r for r in landing_typed_bars(df).collect()}
+    for rid, _k, text, *_ in rows:
+        ok, v = brute.strict(text)
+        if text is None:
+            reason = "no_payload"
+        elif not ok or not isinstance(v, dict):
+            reason = "not_object"
+        elif any(f not in v for f in ("timestamp", "open", "high", "low", "close", "volume")) or not isinstance(v["timestamp"], str):
+            reason = "missing_field"
+        elif any(brute.json_number(v[p]) is None for p in ("open", "high", "low", "close")):
+            reason = "bad_price"
+        elif isinstance(v["volume"], float) or brute.json_int(v["volume"]) is None:
+            reason = "bad_volume"
+        else:
+            reason = None
+        assert got[rid]["reject_reason"] == reason, (text, got[rid])
+        if reason is None:
+            assert got[rid]["volume"] == brute.json_int(v["volume"])
+            assert got[rid]["symbol"] == (v["symbol"] if isinstance(v.get("symbol"), str) else None)
