@@ -323,3 +323,33 @@ def test_symbol_coverage(spark, tables):
                              first_bar_date=min(d) if d else None, last_bar_date=max(d) if d else None,
                              days_behind=(last.date() - max(d)).days if last and d else None)
     compare(bar_jobs.symbol_coverage_by_interval(spark, tables).collect(), expected, lambda r: (r["symbol"], r["interval"]))
+
+
+def test_daily_volume_variants(spark, tables):
+    land = rows(tables, "landing_rows")
+    by_symbol = defaultdict(list)
+    best = {}
+    for r in land:
+        ok, v = brute.strict(r["kafka_value"])
+        obj = ok and isinstance(v, dict)
+        symbol = v.get("symbol") if obj and isinstance(v.get("symbol"), str) else None
+        volume = brute.json_number(v["volume"]) if obj and "volume" in v else None
+        by_symbol[(symbol, brute.key_date(r["kafka_key"]))].append(volume)
+        if obj and all(isinstance(v.get(f), str) for f in ("symbol", "interval", "timestamp")):
+            key = (v["symbol"], v["interval"], v["timestamp"])
+            if key not in best or r["id"] > best[key][0]:
+                best[key] = (r["id"], volume)
+
+    def mean(values):
+        present = [x for x in values if x is not None]
+        return sum(present) / len(present) if present else None
+
+    compare(landing_jobs.daily_avg_volume_by_symbol(spark, tables).collect(),
+            {k: dict(avg_volume=mean(vs), bars=sum(1 for x in vs if x is not None)) for k, vs in by_symbol.items()},
+            lambda r: (r["symbol"], r["date"]))
+    per_day = defaultdict(list)
+    for (s, i, t), (_id, volume) in best.items():
+        per_day[(s, i, brute.day_of(t))].append(volume)
+    compare(landing_jobs.daily_avg_volume_dedup(spark, tables).collect(),
+            {k: dict(avg_volume=mean(vs), bars=len(vs)) for k, vs in per_day.items()},
+            lambda r: (r["symbol"], r["interval"], r["date"]))
