@@ -168,3 +168,13 @@ def near_duplicates(df: DataFrame, key: str, text: str, words_per_shingle: int =
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")), "doc_id", "text")
+
+
+def without_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each near-duplicate component of ``docs``: the one of smallest doc_id.
+
+    Rows without an id stay, as nothing tells them apart; so do rows that share an id."""
+    kept = near_duplicates(docs, "doc_id", "text").where("doc_id = component_id").select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    joined = rows.join(kept.withColumn("kept", F.lit(True)), F.col("id") == F.col("doc_id"), "left")
+    return joined.where("kept OR id IS NULL").select("row.*")
