@@ -8,6 +8,7 @@ their ids return to their positions in the documents.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +20,18 @@ from pyspark.sql import functions as F
 from tickstack.llm.words import encode, encoded_words, frequent_words, load, split, tokenizer_file
 from tickstack.sources.tables import table_path
 
-FREQUENT_WORDS = 100_000
+FREQUENT_WORDS = 300_000
 
 
 def _known_ids(text: Column, table: dict[str, bytes], kind: str) -> Column:
-    """Ids of a text's frequent words, as bytes; the largest number stands for each other word."""
+    """Ids of a text's frequent words, as compressed bytes; the largest number stands for each
+    other word."""
 
     @F.arrow_udf("binary")
     def known(texts: pa.Array) -> pa.Array:
         gap = np.array([np.iinfo(kind).max], kind).tobytes()
-        return pa.array([b"".join([table.get(word, gap) for word in split(text.as_py())]) for text in texts], pa.binary())
+        found = (b"".join([table.get(word, gap) for word in split(text.as_py())]) for text in texts)
+        return pa.array([zlib.compress(ids, 1) for ids in found], pa.binary())
 
     return known(text)
 
@@ -44,38 +47,38 @@ def _rare_words(docs: DataFrame, table: dict[str, bytes]) -> DataFrame:
 
 
 def _encode_runs(rows: DataFrame, definition: str) -> DataFrame:
-    """``rows`` with ids in place of word; each distinct word is encoded once, as all its rows
-    follow each other in one task."""
+    """``rows`` with code in place of place and word: the place and the word's ids, as bytes.
+
+    Each distinct word is encoded once, as all its rows follow each other in one task."""
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, last, found = load(definition), None, []
+        tokenizer, last, found = load(definition), None, b""
         for batch in batches:
             out = []
-            for word in batch.column("word").to_pylist():
+            for place, word in zip(batch.column("place").to_pylist(), batch.column("word").to_pylist()):
                 if word != last:
-                    last, found = word, encode(tokenizer, word)
-                out.append(found)
-            columns = [*(batch.column(name) for name in ("doc_id", "copy", "place")), pa.array(out, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "place", "ids"])
+                    last, found = word, np.array(encode(tokenizer, word), "<u4").tobytes()
+                out.append(place.to_bytes(4, "little") + found)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), pa.array(out, pa.binary())], ["doc_id", "copy", "code"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(ids, f"doc_id {kind}, copy long, place int, ids array<int>")
+    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(ids, f"doc_id {kind}, copy long, code binary")
 
 
 def _fill_gaps(known: Column, rare: Column, kind: str) -> Column:
-    """All ids of a text: ``known`` with its gaps filled from ``rare`` in order of place."""
+    """All ids of a text: ``known`` with its gaps filled from ``rare`` by their places."""
 
     @F.arrow_udf("array<int>")
     def fill(texts: pa.Array, words: pa.Array) -> pa.Array:
         out = []
-        for text, word in zip(texts, words):
-            ids = np.frombuffer(text.as_py(), kind)
-            if found := word.as_py():
-                pieces = dict((item["place"], item["ids"]) for item in found)
-                gaps = np.flatnonzero(ids == np.iinfo(kind).max)
+        for text, codes in zip(texts, words):
+            ids = np.frombuffer(zlib.decompress(text.as_py()), kind)
+            gaps, ids = np.flatnonzero(ids == np.iinfo(kind).max), ids.astype(np.int32)
+            if len(gaps):
+                pieces = {int(code[0]): code[1:] for code in (np.frombuffer(code, "<i4") for code in codes.as_py())}
                 parts = np.split(ids, gaps)
-                ids = np.concatenate([parts[0], *(x for place, part in enumerate(parts[1:]) for x in (np.array(pieces[place], kind), part[1:]))])
-            out.append(ids.astype(np.int32))
+                ids = np.concatenate([parts[0], *(x for place, part in enumerate(parts[1:]) for x in (pieces[place], part[1:]))])
+            out.append(ids)
         return pa.array(out, pa.list_(pa.int32()))
 
     return fill(known, rare)
@@ -91,7 +94,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     table = {word: np.array(ids, kind).tobytes() for word, ids in frequent.items()}
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
     rare = _encode_runs(_rare_words(rows, table), definition)
-    rare = rare.groupBy("doc_id", "copy").agg(F.collect_set(F.struct("place", "ids")).alias("rare")).alias("found")
+    rare = rare.groupBy("doc_id", "copy").agg(F.collect_set("code").alias("rare")).alias("found")
     known = rows.select(F.col("doc_id").alias("id"), F.col("copy").alias("hash"), _known_ids(F.col("text"), table, kind).alias("known"))
     joined = known.join(rare, F.col("id").eqNullSafe(F.col("found.doc_id")) & (F.col("hash") == F.col("found.copy")), "left")
     return joined.select(F.col("id").alias("doc_id"), _fill_gaps(F.col("known"), F.col("rare"), kind).alias("ids"))

@@ -16,8 +16,9 @@ from tickstack.llm import hashing
 from tickstack.llm.graph import components, saved
 from tickstack.sources.tables import table_path
 
-# A shingle is this many bytes of the line's UTF-8, A-Z lower-cased.
-SHINGLE = 5
+# A shingle is this many bytes of the line's UTF-8, A-Z lower-cased. Much shorter ones are
+# common to most long lines of a language.
+SHINGLE = 8
 SIMILARITY = 0.8
 
 # Two lines of just that similarity share a band with a chance of 1 - (1 - 0.8^3)^8 = 99.7%.

@@ -22,7 +22,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 # A task keeps at most this many words while it counts, and passes on a fifth of them.
-COUNTED_WORDS = 200_000
+COUNTED_WORDS = 500_000
 
 
 def tokenizer_file(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -91,5 +91,5 @@ def encoded_words(words: DataFrame, definition: str) -> dict[str, list[int]]:
             found = [encode(tokenizer, word.as_py()) for word in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["word", "ids"])
 
-    table = words.select("word").mapInArrow(ids, "word string, ids array<int>").toArrow()
+    table = words.select("word").repartition("word").mapInArrow(ids, "word string, ids array<int>").toArrow()
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
