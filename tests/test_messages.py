@@ -81,11 +81,19 @@ def test_offset_ids_unique_rising_and_stable(spark):
                 assert i < i2
 
 
-def test_packed_ids(spark):
-    df = spark.createDataFrame([(0, 5), (0, 6), (7, 5)], "partition int, offset long")
-    ids = [r[0] for r in df.select(m.packed_id(F.col("partition"), F.col("offset"))).collect()]
-    assert ids[0] < ids[1] and len(set(ids)) == 3
-
+def test_landing_ids_of_large_offsets(spark):
+    """Offsets of writers with very many tasks still give rising ids, above a given start."""
+    rows = [("bars", p, (1024 << 33) + n) for p in (0, 7) for n in range(3)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+    got = sorted((r["partition"], r["offset"], r["id"]) for r in m.offset_ids(df, start=11).collect())
+    assert [r[2] for r in got] == list(range(11, 17))
+
+
+def test_decode_keeps_numbers_exact(spark):
+    values = ['{"a":1E400}', '{"a":' + "9" * 41 + "}", '{"a":1.50,"a":2}']
+    rows = [(None, bytearray(v, "utf-8"), n) for n, v in enumerate(values)]
+    got = m.decode(spark.createDataFrame(rows, "key binary, value binary, offset bigint")).orderBy("offset").collect()
+    assert [r["kafka_value"] for r in got] == values
 
 def test_session_gap_boundary(spark):
     from tickstack.plans.message_jobs import sessions

@@ -9,9 +9,9 @@ from tickstack.functions.numbers import WHITE_SPACE
 
 # A bar time: zone-less exchange-local text.
 # Years start at 0001, as in Python's datetime; Spark's calendar would accept 0000.
-BAR_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_KEY_DATE_PATTERN = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?:$|[ T])"
-_DAY_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+BAR_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_KEY_DATE_PATTERN = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?:\z|[ T])"
+_DAY_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_space(text: Column) -> Column:

@@ -59,14 +59,15 @@ def kind(value: Column) -> Column:
 
 
 def path_of(name: str) -> str:
-    """JSON path of a top-level member ``name``."""
-    if "'" in name:
-        raise ValueError(f"member names with single quotes are not supported: {name!r}")
+    """JSON path of a top-level member ``name``, which has no single quotes."""
     return f"$['{name}']"
 
 
 def member(value: Column, name: str) -> Column:
     """The top-level member ``name`` of a VARIANT object, NULL when absent."""
+    if "'" in name:
+        # A path cannot spell such a name.
+        return member_by(value, F.lit(name))
     return F.try_variant_get(value, path_of(name), "variant")
 
 

@@ -70,8 +70,13 @@ def parse_features(records: DataFrame) -> DataFrame:
     return staged.withColumn("reject_reason", reason)
 
 
+# Milliseconds that still fit a TIMESTAMP, which counts microseconds in 64 bits.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def conform_features(records: DataFrame) -> DataFrame:
-    """One row per record_id with the resolved feature fields or a ``reject_reason``."""
+    """One row per record_id with the resolved feature fields or a ``reject_reason``. A
+    timestamp beyond what a TIMESTAMP can hold leaves ``event_time`` NULL."""
     staged = parse_features(records.dropDuplicates(["record_id"]))
     ok = F.col("reject_reason").isNull()
     ts = F.try_variant_get(F.col("m_ts"), "$", "bigint")
@@ -81,7 +86,7 @@ def conform_features(records: DataFrame) -> DataFrame:
         F.when(ok, F.try_variant_get(F.col("m_name"), "$", "string")).alias("feature_name"),
         F.when(ok, feature_value(F.col("_value"), F.col("_value_kind"))).alias("feature_value"),
         F.when(ok, ts).alias("timestamp"),
-        F.when(ok, F.timestamp_millis(ts)).alias("event_time"),
+        F.when(ok & ts.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(ts)).alias("event_time"),
         "reject_reason",
     )
 

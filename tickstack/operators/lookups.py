@@ -65,10 +65,11 @@ def _contains(value: Column, fragment: Any) -> Column:
     if isinstance(fragment, bool):
         return (k == "boolean") & (F.try_variant_get(value, "$", "boolean") == F.lit(fragment))
     if isinstance(fragment, (int, float)):
-        number = F.try_variant_get(value, "$", "decimal(38,10)")
-        exact = F.lit(str(fragment)).try_cast("decimal(38,10)")
+        # Two integers are compared digit by digit, all other numbers as doubles.
+        whole = isinstance(fragment, int) & (k == "integer")
+        exact = F.try_variant_get(value, "$", "decimal(38,0)") == F.lit(str(fragment)).try_cast("decimal(38,0)")
         as_double = F.try_variant_get(value, "$", "double") == F.lit(float(fragment))
-        return k.isin("integer", "number") & F.coalesce(number == exact, as_double)
+        return k.isin("integer", "number") & F.coalesce(F.when(whole, exact), as_double)
     return (k == "string") & (F.try_variant_get(value, "$", "string") == F.lit(str(fragment)))
 
 

@@ -186,9 +186,10 @@ def intraday_volume_profile(spark: SparkSession, tables_dir: str, interval: str
     # The bars feed the day totals and the shares: checkpoint them instead of re-reading the topic.
     kept = bars(spark, tables_dir).filter(F.col("interval") == interval).select(
         "symbol", bar_date().alias("date"), F.substring("timestamp", 12, 5).alias("slot"), "volume").checkpoint()
-    totals = kept.groupBy("symbol", "date").agg(F.sum("volume").alias("day_volume")).filter(F.col("day_volume") > 0)
+    slots = kept.groupBy("symbol", "date", "slot").agg(F.sum("volume").alias("volume"))
+    totals = slots.groupBy("symbol", "date").agg(F.sum("volume").alias("day_volume")).filter(F.col("day_volume") > 0)
     days = totals.groupBy("symbol").agg(F.count(F.lit(1)).alias("trading_days"))
-    shares = kept.join(totals, ["symbol", "date"]).withColumn("share", F.col("volume") / F.col("day_volume"))
+    shares = slots.join(totals, ["symbol", "date"]).withColumn("share", F.col("volume") / F.col("day_volume"))
     per_slot = shares.groupBy("symbol", "slot").agg(
         F.sum("share").alias("share_sum"), F.count(F.lit(1)).alias("days"), F.avg("volume").alias("mean_volume"))
     return per_slot.join(days, "symbol").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -263,13 +265,12 @@ def append_to_landing(spark: SparkSession, decoded: DataFrame, target: str | Tab
 
 def archive_append(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Append every decodable message of the bar topic to the raw archive at ``target``
-    (created when absent) as text under a new id derived from the message's topic,
-    partition and offset. Returns the archive after the append."""
+    (created when absent) as text under an id that is new in each append. Returns the archive after the append."""
     configure(spark)
     target = target or f"{run_dir(spark, 'archive_append')}/archive"
     kept = decodable(spark, tables_dir, BAR_TOPIC)
     rows = kept.select(
-        m.stable_uuid(F.col("topic"), F.col("partition"), F.col("offset")).alias("id"), "kafka_key", "kafka_value",
+        m.stable_uuid(F.lit(uuid.uuid4().hex), F.col("topic"), F.col("partition"), F.col("offset")).alias("id"), "kafka_key", "kafka_value",
         F.current_timestamp().alias("ingested_at"))
     append(rows, target)
     return spark.read.parquet(target)

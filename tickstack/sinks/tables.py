@@ -68,10 +68,11 @@ def as_ref(target: TableRef | str) -> TableRef:
 
 
 def refuse_same_target(target: TableRef, sources: tuple[TableRef | str, ...]) -> None:
-    """Raise before any write when ``target`` is one of ``sources``."""
+    """Raise before any write when ``target`` is one of ``sources``, or holds one or lies in one."""
     for source in sources:
-        if as_ref(source).identity() == target.identity():
-            raise ValueError(f"target {target.identity()} is also a source of the result; refusing to overwrite it")
+        ours, theirs = (str(ref.identity()).rstrip("/") + "/" for ref in (target, as_ref(source)))
+        if ours.startswith(theirs) or theirs.startswith(ours):
+            raise ValueError(f"target {target.identity()} is, holds or lies in a source of the result; refusing to overwrite it")
 
 
 def _writer(df: DataFrame, target: TableRef, mode: str, partition_by: tuple[str, ...] = ()):
