@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +24,21 @@ from tickstack.sources.tables import table_path
 FREQUENT_WORDS = 300_000
 
 
-def _known_ids(text: Column, table: dict[str, bytes], kind: str) -> Column:
-    """Ids of a text's frequent words, as compressed bytes; the largest number stands for each
-    other word."""
+def _known_ranks(text: Column, ranks: dict[str, int]) -> Column:
+    """Rank of each word of a text in the table of frequent words, from 1; 0 for other words.
+
+    Most ranks are small, so they take far less room than token ids: the lowest bytes of all
+    ranks come first, then the next ones, and the whole is compressed."""
 
     @F.arrow_udf("binary")
     def known(texts: pa.Array) -> pa.Array:
-        gap = np.array([np.iinfo(kind).max], kind).tobytes()
-        found = (b"".join([table.get(word, gap) for word in split(text.as_py())]) for text in texts)
-        return pa.array([zlib.compress(ids, 1) for ids in found], pa.binary())
+        found = (np.array([ranks.get(word, 0) for word in split(text.as_py())], "<u4") for text in texts)
+        return pa.array([zlib.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for part in found], pa.binary())
 
     return known(text)
 
 
-def _rare_words(docs: DataFrame, table: dict[str, bytes]) -> DataFrame:
+def _rare_words(docs: DataFrame, table: dict[str, int]) -> DataFrame:
     """doc_id, copy, place (first, second, ... rare word of the text) and word."""
 
     @F.arrow_udf("array<string>")
@@ -46,7 +48,7 @@ def _rare_words(docs: DataFrame, table: dict[str, bytes]) -> DataFrame:
     return docs.select("doc_id", "copy", F.posexplode(rare(F.col("text"))).alias("place", "word"))
 
 
-def _encode_runs(rows: DataFrame, definition: str) -> DataFrame:
+def _encode_runs(rows: DataFrame, definition: str, kind: str) -> DataFrame:
     """``rows`` with code in place of place and word: the place and the word's ids, as bytes.
 
     Each distinct word is encoded once, as all its rows follow each other in one task."""
@@ -57,31 +59,38 @@ def _encode_runs(rows: DataFrame, definition: str) -> DataFrame:
             out = []
             for place, word in zip(batch.column("place").to_pylist(), batch.column("word").to_pylist()):
                 if word != last:
-                    last, found = word, np.array(encode(tokenizer, word), "<u4").tobytes()
-                out.append(place.to_bytes(4, "little") + found)
+                    last, found = word, np.array(encode(tokenizer, word), kind).tobytes()
+                out.append(place.to_bytes(4, "big") + found)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), pa.array(out, pa.binary())], ["doc_id", "copy", "code"])
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(ids, f"doc_id {kind}, copy long, code binary")
+    key = rows.schema["doc_id"].dataType.simpleString()
+    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(ids, f"doc_id {key}, copy long, code binary")
 
 
-def _fill_gaps(known: Column, rare: Column, kind: str) -> Column:
-    """All ids of a text: ``known`` with its gaps filled from ``rare`` by their places."""
+def _all_ids(known: Column, rare: Column, frequent: list[list[int]], kind: str) -> Column:
+    """All ids of a text: those of its ``known`` words, by rank in ``frequent``, and between
+    them those of its ``rare`` words, by place."""
+    sizes = np.array([0, *map(len, frequent)])
+    starts, table = np.cumsum(sizes) - sizes, np.array([0, *chain.from_iterable(frequent)], np.int32)
 
     @F.arrow_udf("array<int>")
-    def fill(texts: pa.Array, words: pa.Array) -> pa.Array:
+    def join(texts: pa.Array, words: pa.Array) -> pa.Array:
         out = []
         for text, codes in zip(texts, words):
-            ids = np.frombuffer(zlib.decompress(text.as_py()), kind)
-            gaps, ids = np.flatnonzero(ids == np.iinfo(kind).max), ids.astype(np.int32)
-            if len(gaps):
-                pieces = {int(code[0]): code[1:] for code in (np.frombuffer(code, "<i4") for code in codes.as_py())}
-                parts = np.split(ids, gaps)
-                ids = np.concatenate([parts[0], *(x for place, part in enumerate(parts[1:]) for x in (pieces[place], part[1:]))])
+            ranks = np.frombuffer(zlib.decompress(text.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+            gaps, lengths = ranks == 0, sizes[ranks]
+            # Codes start with the place, most significant byte first, so they sort by it.
+            pieces = [np.frombuffer(code, kind, offset=4) for code in sorted(codes.as_py() or [])]
+            lengths[gaps] = [len(piece) for piece in pieces]
+            first = np.cumsum(lengths) - lengths
+            at = np.arange(lengths.sum()) + np.repeat(np.where(gaps, 0, starts[ranks] + 1 - first), lengths)
+            at[np.repeat(gaps, lengths)] = 0
+            ids = table[at]
+            ids[np.repeat(gaps, lengths)] = np.concatenate([np.zeros(0, kind), *pieces])
             out.append(ids)
         return pa.array(out, pa.list_(pa.int32()))
 
-    return fill(known, rare)
+    return join(known, rare)
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
@@ -89,15 +98,15 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     of ``docs`` (doc_id, text); no ids for a null or empty text.
 
     Rows that are equal in id and text are encoded alike, so their words are sent once."""
-    kind = "<u2" if load(definition).get_vocab_size() < 1 << 16 else "<u4"
+    kind = "<u2" if load(definition).get_vocab_size() <= 1 << 16 else "<u4"
     frequent = encoded_words(frequent_words(docs, FREQUENT_WORDS), definition)
-    table = {word: np.array(ids, kind).tobytes() for word, ids in frequent.items()}
+    ranks = {word: rank for rank, word in enumerate(frequent, 1)}
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
-    rare = _encode_runs(_rare_words(rows, table), definition)
+    rare = _encode_runs(_rare_words(rows, ranks), definition, kind)
     rare = rare.groupBy("doc_id", "copy").agg(F.collect_set("code").alias("rare")).alias("found")
-    known = rows.select(F.col("doc_id").alias("id"), F.col("copy").alias("hash"), _known_ids(F.col("text"), table, kind).alias("known"))
+    known = rows.select(F.col("doc_id").alias("id"), F.col("copy").alias("hash"), _known_ranks(F.col("text"), ranks).alias("known"))
     joined = known.join(rare, F.col("id").eqNullSafe(F.col("found.doc_id")) & (F.col("hash") == F.col("found.copy")), "left")
-    return joined.select(F.col("id").alias("doc_id"), _fill_gaps(F.col("known"), F.col("rare"), kind).alias("ids"))
+    return joined.select(F.col("id").alias("doc_id"), _all_ids(F.col("known"), F.col("rare"), list(frequent.values()), kind).alias("ids"))
 
 
 def decode(ids: Column, definition: str) -> Column:

@@ -62,7 +62,8 @@ def split(text: str | None) -> list[str]:
 
 
 def frequent_words(texts: DataFrame, size: int) -> DataFrame:
-    """Column ``word``: about the ``size`` most frequent words of all texts in ``text``.
+    """Columns ``word`` and ``n`` (occurrences): about the ``size`` most frequent words of all
+    texts in ``text``.
 
     Each task sums up its whole input and passes on only its most frequent words, so the
     words themselves are never shuffled. Rare words may be missed; callers need another
@@ -79,17 +80,18 @@ def frequent_words(texts: DataFrame, size: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in best], pa.string()), pa.array([n for _, n in best], pa.int64())], ["word", "n"])
 
     totals = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return totals.orderBy(F.desc("n"), "word").limit(size).select("word")
+    return totals.orderBy(F.desc("n"), "word").limit(size)
 
 
 def encoded_words(words: DataFrame, definition: str) -> dict[str, list[int]]:
-    """Token ids of each row of ``word``; for a table of bounded size."""
+    """Token ids of each ``word``, those of largest ``n`` first; for a table of bounded size."""
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(definition)
         for batch in batches:
             found = [encode(tokenizer, word.as_py()) for word in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["word", "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], ["word", "n", "ids"])
 
-    table = words.select("word").repartition("word").mapInArrow(ids, "word string, ids array<int>").toArrow()
+    table = words.select("word", "n").repartition("word").mapInArrow(ids, "word string, n long, ids array<int>").toArrow()
+    table = table.sort_by([("n", "descending"), ("word", "ascending")])
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
