@@ -39,13 +39,13 @@ def _known_ranks(text: Column, ranks: dict[str, int]) -> Column:
 
 
 def _rare_words(docs: DataFrame, table: dict[str, int]) -> DataFrame:
-    """doc_id, copy, place (first, second, ... rare word of the text) and word."""
+    """id, copy, place (first, second, ... rare word of the text) and word."""
 
     @F.arrow_udf("array<string>")
     def rare(texts: pa.Array) -> pa.Array:
         return pa.array([[word for word in split(text.as_py()) if word not in table] for text in texts], pa.list_(pa.string()))
 
-    return docs.select("doc_id", "copy", F.posexplode(rare(F.col("text"))).alias("place", "word"))
+    return docs.select("id", "copy", F.posexplode(rare(F.col("text"))).alias("place", "word"))
 
 
 def _encode_runs(rows: DataFrame, definition: str, kind: str) -> DataFrame:
@@ -61,10 +61,10 @@ def _encode_runs(rows: DataFrame, definition: str, kind: str) -> DataFrame:
                 if word != last:
                     last, found = word, np.array(encode(tokenizer, word), kind).tobytes()
                 out.append(place.to_bytes(4, "big") + found)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), pa.array(out, pa.binary())], ["doc_id", "copy", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("copy"), pa.array(out, pa.binary())], ["id", "copy", "code"])
 
-    key = rows.schema["doc_id"].dataType.simpleString()
-    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(ids, f"doc_id {key}, copy long, code binary")
+    key = rows.schema["id"].dataType.simpleString()
+    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(ids, f"id {key}, copy long, code binary")
 
 
 def _all_ids(known: Column, rare: Column, frequent: list[list[int]], kind: str) -> Column:
@@ -101,12 +101,13 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     kind = "<u2" if load(definition).get_vocab_size() <= 1 << 16 else "<u4"
     frequent = encoded_words(frequent_words(docs, FREQUENT_WORDS), definition)
     ranks = {word: rank for rank, word in enumerate(frequent, 1)}
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
-    rare = _encode_runs(_rare_words(rows, ranks), definition, kind)
-    rare = rare.groupBy("doc_id", "copy").agg(F.collect_set("code").alias("rare")).alias("found")
-    known = rows.select(F.col("doc_id").alias("id"), F.col("copy").alias("hash"), _known_ranks(F.col("text"), ranks).alias("known"))
-    joined = known.join(rare, F.col("id").eqNullSafe(F.col("found.doc_id")) & (F.col("hash") == F.col("found.copy")), "left")
-    return joined.select(F.col("id").alias("doc_id"), _all_ids(F.col("known"), F.col("rare"), list(frequent.values()), kind).alias("ids"))
+    # A null doc_id becomes 0 with a hash of its own. So the join is a plain one on columns by
+    # which the rare words are grouped already, and needs no shuffle more.
+    no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
+    rows = docs.select("doc_id", "text", F.coalesce("doc_id", no_id).alias("id"), F.xxhash64("text", F.isnull("doc_id")).alias("copy"))
+    rare = _encode_runs(_rare_words(rows, ranks), definition, kind).groupBy("id", "copy").agg(F.collect_set("code").alias("rare"))
+    known = rows.select("doc_id", "id", "copy", _known_ranks(F.col("text"), ranks).alias("known"))
+    return known.join(rare, ["id", "copy"], "left").select("doc_id", _all_ids(F.col("known"), F.col("rare"), list(frequent.values()), kind).alias("ids"))
 
 
 def decode(ids: Column, definition: str) -> Column:
