@@ -26,11 +26,21 @@ def strict_json(text: Column) -> Column:
 
     JSON ``null`` gives a VARIANT null, which is not SQL NULL.
     """
-    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    as_element = _parsed(text, "[", "]")
+    as_member = _parsed(text, '{"v":', "}")
     return F.when(as_member.isNotNull(), F.try_variant_get(as_element, "$[0]", "variant"))
 
 
+def _parsed(text: Column, before: str, after: str) -> Column:
+    """VARIANT of ``text`` between ``before`` and ``after``, NULL if that is not JSON.
+
+    ``try_parse_json`` refuses strings of more than 20,000,000 characters, so texts that
+    could hold one go to ``from_json``, where the limit is an option."""
+    wrapped = F.concat(F.lit(before), text, F.lit(after))
+    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.when(F.length(text) > 20_000_000, F.from_json(wrapped, "variant", options)).otherwise(F.try_parse_json(wrapped))
+
+
 def text_kind(text: Column) -> Column:
     """JSON type of an already validated JSON text, read from its first character.
 

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 PAIR_SCHEMA = "symbol_a string, symbol_b string, days int, corr double"
 
 
-def return_correlations(returns: DataFrame, min_days: int = 10, blocks: int = 8) -> DataFrame:
+def return_correlations(returns: DataFrame, min_days: int = 10, block_symbols: int = 100) -> DataFrame:
     """``symbol_a < symbol_b`` pairs with at least ``min_days`` common dates with a
     non-NULL return: ``days`` and the Pearson ``corr`` (NULL if either side is
     constant). ``returns`` has ``symbol``, ``date`` and ``ret``.
 
-    The per-group function is defined here so it is shipped to executors by value."""
+    There are as many blocks as it takes to have about ``block_symbols`` symbols in each,
+    so more symbols make more groups, not larger ones. The per-group function is defined
+    here so it is shipped to executors by value."""
+    returns = returns.checkpoint()
+    blocks = -(-returns.select("symbol").distinct().count() // block_symbols) or 1
 
     def pair_stats(group: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(group["_lo"].iloc[0]), int(group["_hi"].iloc[0])

@@ -3,9 +3,9 @@
 Held-out bars are those on the last ``holdout_days`` dates. Features of a bar use only
 earlier information: the previous bar's volume in its series, and per-symbol and
 per-(symbol, time of day) mean log volumes of the training days. A linear regression
-in log space (Spark ML) is trained on bars before the held-out dates and saved. If
-on the training bars it does worse than repeating the previous bar's volume, that
-rule is used instead; both training errors and the choice are saved beside the model.
+in log space (Spark ML) is trained on bars before the held-out dates and saved. Its
+training error, and that of repeating the previous bar's volume, are saved beside it, so
+that a poor model shows.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ def _log1p(c: F.Column) -> F.Column:
     return F.log1p(F.greatest(c.cast("double"), F.lit(0.0)))
 
 
-def forecast_volume(spark: SparkSession, kept: DataFrame, holdout_days: int, model_path: str) -> DataFrame:
+def forecast_volume(spark: SparkSession, kept: DataFrame, holdout_days: int, model_path: str,
+                    previous_bar: bool = False) -> DataFrame:
     """Forecasts for the held-out bars of ``kept`` (5-minute bars: symbol, timestamp,
-    volume); the trained model is saved to ``model_path``."""
+    volume); the trained model is saved to ``model_path``. With ``previous_bar`` no model
+    is trained, and each forecast is the previous bar's volume."""
     # The bars feed the held-out dates, the numbering and the previous-bar join: read them once.
     staged = kept.select("symbol", "timestamp", "volume", F.to_date(bar_time(F.col("timestamp"))).alias("date")).checkpoint()
     dates = staged.select("date").distinct()
@@ -53,17 +55,16 @@ def forecast_volume(spark: SparkSession, kept: DataFrame, holdout_days: int, mod
     def error(df: DataFrame, guess: F.Column) -> float:
         return df.select(F.avg(F.abs(guess - F.col("label")))).first()[0] or 0.0
 
-    use_model = False
     model_error = baseline_error = None
     # With no earlier days to learn from, the previous bar's volume is the forecast.
-    if not train.isEmpty():
+    use_model = not previous_bar and not train.isEmpty()
+    if use_model:
         model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(train)
         model.write().overwrite().save(model_path)
         scored_train = model.transform(train)
         model_error = error(scored_train, F.greatest(F.col("prediction"), F.lit(0.0)))
         baseline_error = error(train, F.col("f_prev"))
-        use_model = model_error <= baseline_error
-    # Training errors (mean absolute error of log volume) beside the model, with the choice made.
+    # Training errors (mean absolute error of log volume) beside the model, and whether it was used.
     spark.createDataFrame([(model_error, baseline_error, use_model)],
                           "model_error double, previous_bar_error double, uses_model boolean").write.mode(
         "overwrite").json(f"{model_path}_metrics")

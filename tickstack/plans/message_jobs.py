@@ -101,13 +101,16 @@ def hourly_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages published more than once with identical key and value bytes."""
+    """Messages published more than once with identical key and value bytes.
+
+    Topics are few, so their set is kept within the one aggregation; a distinct count would
+    shuffle the payloads twice."""
     configure(spark)
     return messages(spark, tables_dir).groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_at"),
         F.max("timestamp").alias("last_at"),
-        F.count_distinct("topic").cast("int").alias("topics"),
+        F.size(F.collect_set("topic")).alias("topics"),
     ).filter(F.col("copies") >= 2)
 
 
@@ -122,14 +125,15 @@ def with_symbol(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def key_skew_report(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` symbols by messages, with their share of all messages and the number
-    of partitions they use. Counts are partial aggregates; only one row per symbol
-    reaches the final sort."""
+    of partitions they use. Counts are partial aggregates, each task passes on only its
+    ``top`` symbols, and the total is a count of the topic that reads no payload."""
     configure(spark)
-    counts = with_symbol(messages(spark, tables_dir), ("partition",)).groupBy("symbol").agg(
+    source = messages(spark, tables_dir)
+    counts = with_symbol(source, ("partition",)).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("partition").cast("int").alias("partitions"))
-    counts = counts.withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy()))
-    return counts.orderBy(F.desc("messages"), F.asc_nulls_last("symbol")).limit(top).select(
-        "symbol", "messages", "share", "partitions")
+    highest = counts.orderBy(F.desc("messages"), F.asc_nulls_last("symbol")).limit(top)
+    total = source.select(F.count(F.lit(1))).scalar()
+    return highest.select("symbol", "messages", (F.col("messages") / total).alias("share"), "partitions")
 
 
 def approx_top_symbols(spark: SparkSession, tables_dir: str, report: float = 0.05, floor: float = 0.04) -> DataFrame:
