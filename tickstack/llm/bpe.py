@@ -1,8 +1,9 @@
 """Token ids of whole documents from a table of distinct words, and texts from token ids.
 
-Texts are split into words. Frequent words are looked up in a broadcast part of the word
-table. The others are sent to the table by word, each distinct one is encoded once, and
-their ids return to their positions in the documents.
+Documents are split into words by chunks of a few megabytes. Frequent words are looked up in
+a broadcast part of the word table. The others are sent to the table once for each chunk,
+packed together, each distinct one is encoded there, and their ids return to the chunk, which
+puts them at their positions in the documents.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,96 +19,122 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstack.llm.words import encode, encoded_words, frequent_words, load, split, tokenizer_file
+from tickstack.llm.words import COUNTED_WORDS, encode, encoded_words, frequent_words, load, split, tokenizer_file
 from tickstack.sources.tables import table_path
 
 FREQUENT_WORDS = 300_000
 
+# A chunk ends with the document that brings it to this many characters.
+CHUNK_CHARS = 2 << 20
 
-def _known_ranks(text: Column, ranks: dict[str, int]) -> Column:
-    """Rank of each word of a text in the table of frequent words, from 1; 0 for other words.
 
-    Most ranks are small, so they take far less room than token ids: the lowest bytes of all
-    ranks come first, then the next ones, and the whole is compressed."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed. Most are small, so the lowest bytes of all come first,
+    then the next ones."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-    @F.arrow_udf("binary")
-    def known(texts: pa.Array) -> pa.Array:
-        found = (np.array([ranks.get(word, 0) for word in split(text.as_py())], "<u4") for text in texts)
-        return pa.array([zlib.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for part in found], pa.binary())
 
-    return known(text)
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _rare_words(docs: DataFrame, table: dict[str, int]) -> DataFrame:
-    """id, copy, place (first, second, ... rare word of the text) and word."""
+def _chunks(docs: DataFrame, ranks: dict[str, int], parts: int) -> DataFrame:
+    """Chunks of ``docs``: doc_ids; sizes (words of each document) and numbers (of its words),
+    packed; rare (the distinct words that are not in ``ranks``, by part of the word table) and
+    key, a digest of rare. A word's number is its rank, or its place in rare after all ranks."""
 
-    @F.arrow_udf("array<string>")
-    def rare(texts: pa.Array) -> pa.Array:
-        return pa.array([[word for word in split(text.as_py()) if word not in table] for text in texts], pa.list_(pa.string()))
+    def chunk(ids: pa.Array, texts: list[list[int]], rare: dict[str, int]) -> pa.RecordBatch:
+        part = np.array([zlib.crc32(word.encode()) % parts for word in rare], np.int64)
+        order = np.argsort(part, kind="stable")
+        places = np.arange(len(ranks) + len(rare))
+        places[len(ranks) + order] = np.arange(len(ranks), len(places))
+        words = list(rare)
+        sent = [{"part": int(p), "words": zlib.compress(" ".join(words[at] for at in group).encode(), 1)} for p, group in groupby(order, part.__getitem__)]
+        row = {
+            "key": hashlib.sha256(" ".join(words).encode()).digest()[:16],
+            "sizes": _packed(np.array([len(text) for text in texts])),
+            "numbers": _packed(places[np.fromiter(chain.from_iterable(texts), np.int64)]),
+            "rare": sent,
+        }
+        columns = [pa.array([value], kind) for value, kind in zip(row.values(), (pa.binary(), pa.binary(), pa.binary(), sent_type))]
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(ids)], ids), *columns], ["doc_ids", *row])
 
-    return docs.select("id", "copy", F.posexplode(rare(F.col("text"))).alias("place", "word"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, chars, texts, rare = 0, 0, [], {}
+            for at, text in enumerate(batch.column(1), 1):
+                words, chars = split(text.as_py()), chars + len(text.as_py() or "")
+                texts.append([ranks[word] if word in ranks else len(ranks) + rare.setdefault(word, len(rare)) for word in words])
+                if chars >= CHUNK_CHARS or at == batch.num_rows:
+                    yield chunk(batch.column(0)[first:at], texts, rare)
+                    first, chars, texts, rare = at, 0, [], {}
+
+    sent_type = pa.list_(pa.struct([("part", pa.int32()), ("words", pa.binary())]))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(pack, f"doc_ids array<{kind}>, key binary, sizes binary, numbers binary, rare array<struct<part int, words binary>>")
 
 
-def _encode_runs(rows: DataFrame, definition: str, kind: str) -> DataFrame:
-    """``rows`` with code in place of place and word: the place and the word's ids, as bytes.
+def _encode_rare(chunks: DataFrame, definition: str) -> DataFrame:
+    """key and found: for each part of the word table, the ids of the chunk's rare words.
 
-    Each distinct word is encoded once, as all its rows follow each other in one task."""
+    All rows of a word come to the same task, which encodes it once."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = batch.column("rare")
+            part, words = rare.flatten().flatten()
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pc.list_parent_indices(rare)), part, words], ["key", "part", "words"])
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, last, found = load(definition), None, b""
+        tokenizer, known = load(definition), {}
         for batch in batches:
-            out = []
-            for place, word in zip(batch.column("place").to_pylist(), batch.column("word").to_pylist()):
-                if word != last:
-                    last, found = word, np.array(encode(tokenizer, word), kind).tobytes()
-                out.append(place.to_bytes(4, "big") + found)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("copy"), pa.array(out, pa.binary())], ["id", "copy", "code"])
-
-    key = rows.schema["id"].dataType.simpleString()
-    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(ids, f"id {key}, copy long, code binary")
-
-
-def _all_ids(known: Column, rare: Column, frequent: list[list[int]], kind: str) -> Column:
-    """All ids of a text: those of its ``known`` words, by rank in ``frequent``, and between
-    them those of its ``rare`` words, by place."""
-    sizes = np.array([0, *map(len, frequent)])
-    starts, table = np.cumsum(sizes) - sizes, np.array([0, *chain.from_iterable(frequent)], np.int32)
-
-    @F.arrow_udf("array<int>")
-    def join(texts: pa.Array, words: pa.Array) -> pa.Array:
-        out = []
-        for text, codes in zip(texts, words):
-            ranks = np.frombuffer(zlib.decompress(text.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-            gaps, lengths = ranks == 0, sizes[ranks]
-            # Codes start with the place, most significant byte first, so they sort by it.
-            pieces = [np.frombuffer(code, kind, offset=4) for code in sorted(codes.as_py() or [])]
-            lengths[gaps] = [len(piece) for piece in pieces]
-            first = np.cumsum(lengths) - lengths
-            at = np.arange(lengths.sum()) + np.repeat(np.where(gaps, 0, starts[ranks] + 1 - first), lengths)
-            at[np.repeat(gaps, lengths)] = 0
-            ids = table[at]
-            ids[np.repeat(gaps, lengths)] = np.concatenate([np.zeros(0, kind), *pieces])
-            out.append(ids)
-        return pa.array(out, pa.list_(pa.int32()))
-
-    return join(known, rare)
+            sizes, found = [], []
+            for packed in batch.column("words").to_pylist():
+                words = zlib.decompress(packed).decode().split(" ")
+                if len(known) > COUNTED_WORDS:
+                    known.clear()
+                for word in words:
+                    if word not in known:
+                        known[word] = encode(tokenizer, word)
+                sizes.append(_packed(np.array([len(known[word]) for word in words])))
+                found.append(_packed(np.fromiter(chain.from_iterable(known[word] for word in words), np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.binary()), pa.array(found, pa.binary())], ["key", "part", "sizes", "ids"])
+
+    # Taking whole chunks here lets Spark read the shuffled ones again instead of making them twice.
+    sent = chunks.mapInArrow(send, "key binary, part int, words binary").repartition("part")
+    encoded = sent.mapInArrow(ids, "key binary, part int, sizes binary, ids binary")
+    return encoded.groupBy("key").agg(F.collect_set(F.struct("part", "sizes", "ids")).alias("found"))
+
+
+def _joined(chunks: DataFrame, frequent: list[list[int]], kind: str) -> DataFrame:
+    """doc_id and ids of each document of ``chunks``, whose rare words' ids are in found."""
+    frequent_sizes, frequent_ids = np.array([*map(len, frequent)], np.int64), np.array([*chain.from_iterable(frequent)], np.int32)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                found = sorted(batch.column("found")[at].as_py() or [], key=lambda part: part["part"])
+                sizes = np.concatenate([frequent_sizes, *(_unpacked(part["sizes"]) for part in found)]).astype(np.int64)
+                table = np.concatenate([frequent_ids, *(_unpacked(part["ids"]) for part in found)]).astype(np.int32)
+                numbers = _unpacked(batch.column("numbers")[at].as_py())
+                lengths, starts = sizes[numbers], np.cumsum(sizes) - sizes
+                ends = np.concatenate([[0], np.cumsum(lengths)])
+                ids = table[np.arange(ends[-1]) + np.repeat(starts[numbers] - ends[:-1], lengths)]
+                texts = np.concatenate([[0], np.cumsum(_unpacked(batch.column("sizes")[at].as_py()))]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[at].values, pa.ListArray.from_arrays(pa.array(ends[texts], pa.int32()), pa.array(ids))], ["doc_id", "ids"])
+
+    return chunks.mapInArrow(join, f"doc_id {kind}, ids array<int>")
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     """doc_id and ids (token ids of the whole text, without added special tokens) of every row
-    of ``docs`` (doc_id, text); no ids for a null or empty text.
-
-    Rows that are equal in id and text are encoded alike, so their words are sent once."""
-    kind = "<u2" if load(definition).get_vocab_size() <= 1 << 16 else "<u4"
+    of ``docs`` (doc_id, text); no ids for a null or empty text. Repeated rows stay."""
     frequent = encoded_words(frequent_words(docs, FREQUENT_WORDS), definition)
-    ranks = {word: rank for rank, word in enumerate(frequent, 1)}
-    # A null doc_id becomes 0 with a hash of its own. So the join is a plain one on columns by
-    # which the rare words are grouped already, and needs no shuffle more.
-    no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
-    rows = docs.select("doc_id", "text", F.coalesce("doc_id", no_id).alias("id"), F.xxhash64("text", F.isnull("doc_id")).alias("copy"))
-    rare = _encode_runs(_rare_words(rows, ranks), definition, kind).groupBy("id", "copy").agg(F.collect_set("code").alias("rare"))
-    known = rows.select("doc_id", "id", "copy", _known_ranks(F.col("text"), ranks).alias("known"))
-    return known.join(rare, ["id", "copy"], "left").select("doc_id", _all_ids(F.col("known"), F.col("rare"), list(frequent.values()), kind).alias("ids"))
+    # More parts than tasks, so that each task gets about as many.
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = _chunks(docs, {word: rank for rank, word in enumerate(frequent)}, parts).repartition("key")
+    found = chunks.join(_encode_rare(chunks, definition), "key", "left")
+    return _joined(found, list(frequent.values()), docs.schema["doc_id"].dataType.simpleString())
 
 
 def decode(ids: Column, definition: str) -> Column:
