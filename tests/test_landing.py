@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tickstack.functions.jsontext import canonical_json
 from tickstack.operators import landing as ops
 from tickstack.operators import lookups
 from tickstack.operators.bars import landing_typed_bars
@@ -173,3 +174,20 @@ def test_incremental_refresh_survives_a_failed_run(spark, scratch):
     assert job.mark() == 2
     job.run(df)
     assert sorted(r["id"] for r in job.table().collect()) == [1, 2, 3, 4]
+
+
+def test_payload_profile_tells_long_numbers_apart(spark, scratch):
+    from tickstack.plans import landing_jobs
+
+    rows = [("k", '{"a": 100000000000000000000.0}'), ("k", '{"a": %s}' % ("7" * 40)), ("k", '{"a": "%s"}' % ("7" * 20)),
+            ("k", '{"a": 1, "b": 9223372036854775807, "a": 0.50000000000000000000}')]
+    landing_rows(spark, rows).write.parquet(os.path.join(scratch, "landing_rows.parquet"))
+    found = {(r["member"], r["json_type"]): (r["rows"], r["share"]) for r in landing_jobs.payload_key_profile(spark, scratch).collect()}
+    assert found == {("a", "number"): (2, 0.5), ("a", "integer"): (1, 0.25), ("a", "string"): (1, 0.25), ("b", "integer"): (1, 0.25)}
+
+
+def test_canonical_json_compares_numbers_by_value(spark):
+    same = [('{"volume":1e3}', '{ "volume" : 1000}'), ('{"b":1.50,"a":15E-8}', '{"a":0.00000015,"b":1.5}'), ("[-2e0,1]", "[-2,1.0]")]
+    other = [('{"a":"1e3"}', '{"a":"1000"}'), ('{"a":"x\\"1e3"}', '{"a":"x\\"1000"}'), ("1e-30", "0"), ("1e300", "1e301")]
+    df = spark.createDataFrame([(*pair, True) for pair in same] + [(*pair, False) for pair in other], "a string, b string, same boolean")
+    assert df.filter((canonical_json(F.col("a")) == canonical_json(F.col("b"))) != F.col("same")).collect() == []

@@ -169,3 +169,12 @@ def test_fetch_retries_and_fails_as_configured(spark):
     assert not fetch(requests, down, attempts=3).first()["answered"]
     with pytest.raises(Exception):
         fetch(requests, down, on_error="fail").collect()
+
+
+def test_positions_with_repeated_series_and_quoted_interval(spark):
+    # Made-up answers: a series written twice, of which the last counts, and an odd interval.
+    rows = [(1, "5min", '{"Time Series (5min)": {"x": 1}, "Time Series (5min)": {"b": 1, "a": 2}}'),
+            (2, "5'min", '{"Time Series (5\'min)": {"d": {"k": 1}, "c": "y"}}')]
+    df = spark.createDataFrame(rows, "response_id long, interval string, body string").withColumn("status", F.lit(200))
+    got = {(r["response_id"], r["timestamp"], r["position"]) for r in q.written_positions(df).collect()}
+    assert got == {(1, "b", 0), (1, "a", 1), (2, "d", 0), (2, "c", 1)}

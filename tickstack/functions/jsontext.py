@@ -101,6 +101,30 @@ def json_text(value: Column) -> Column:
     return F.to_json(value)
 
 
+def canonical_json(text: Column) -> Column:
+    """Text of a strict JSON value with members in name order and each number in one spelling,
+    NULL for other texts.
+
+    :func:`json_text` already writes 1.50 as 1.5, but 1e3 as 1000.0, since a number with an
+    exponent is a double. Such numbers are written like the others where 38 digits can hold them."""
+    written = json_text(strict_json(text))
+
+    def respelled(token: Column) -> Column:
+        exact = token.try_cast("decimal(38,19)")
+        same = token.rlike(r"^-?\d.*(\.0$|E)") & (exact.cast("double") == token.try_cast("double"))
+        return F.when(same, F.regexp_replace(exact.cast("string"), r"\.?0+$", "")).otherwise(token)
+
+    tokens = F.regexp_extract_all(written, F.lit(r'("(?:[^"\\]++|\\.)*+"|-?\d[\d.E+-]*|[^"\d-]+)'), F.lit(1))
+    return F.when(text.rlike(r"\d[eE][+-]?\d"), F.array_join(F.transform(tokens, respelled), "")).otherwise(written)
+
+
+def last_member_text(text: Column, name: Column) -> Column:
+    """Text of the last top-level member ``name`` of a JSON object. Integers keep all digits, and
+    an object its members as written, repeated ones included."""
+    members = F.map_entries(F.from_json(text, "map<string,string>", {"maxStringLen": str(2**31 - 1)}))
+    return F.try_element_at(F.filter(members, lambda member: member["key"] == name), F.lit(-1))["value"]
+
+
 def kind_of_schema(value: Column, schema: Column) -> Column:
     """:func:`kind` from a VARIANT and its already computed ``schema_of_variant``."""
     as_long = F.try_variant_get(value, "$", "bigint")

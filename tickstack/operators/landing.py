@@ -69,10 +69,12 @@ NATURAL_KEY = ("symbol", "interval", "timestamp")
 
 def natural_key(landing: DataFrame) -> DataFrame:
     """Add ``symbol``, ``interval`` and ``timestamp`` (the bar's natural key: all three
-    top-level members are JSON strings) and keep rows that have one."""
-    staged = with_payload_members(landing, {"m_" + n: n for n in NATURAL_KEY})
-    staged = staged.select(*landing.columns, *[
-        string_of_kind(F.col("m_" + n), F.col("m_" + n + "_kind")).alias(n) for n in NATURAL_KEY])
+    top-level members are JSON strings) and ``volume`` (see :func:`with_volume`), and keep
+    rows that have a key."""
+    staged = with_payload_members(landing, {"m_" + n: n for n in (*NATURAL_KEY, "volume")})
+    staged = staged.select(
+        *landing.columns, *[string_of_kind(F.col("m_" + n), F.col("m_" + n + "_kind")).alias(n) for n in NATURAL_KEY],
+        number_of_kind(F.col("m_volume"), F.col("m_volume_kind")).alias("volume"))
     keyed = F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("timestamp").isNotNull()
     return filter_computed(staged, keyed)
 

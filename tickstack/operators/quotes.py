@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstack.functions.jsontext import json_text, member_by, strict_json, text_kind
+from tickstack.functions.jsontext import json_text, last_member_text, member_by, strict_json, text_kind
 from tickstack.functions.planning import filter_computed
 from tickstack.operators.bars import BAR_FIELDS, PRICES, quote_bar_columns
 
@@ -84,8 +84,7 @@ def written_positions(responses: DataFrame) -> DataFrame:
     """Like :func:`explode_series` plus ``position``: the bar time's 0-based place in the
     series as written, counting a repeated bar time once at its first place."""
     staged = qualifying(responses)
-    written = F.expr("get_json_object(body, concat('$[''', label, ''']'))")
-    keys = F.array_distinct(F.json_object_keys(written))
+    keys = F.array_distinct(F.json_object_keys(last_member_text(F.col("body"), F.col("label"))))
     positions = F.map_from_arrays(keys, F.sequence(F.lit(0), F.greatest(F.size(keys) - 1, F.lit(0))))
     return staged.select(
         "response_id", positions.alias("positions"), F.explode("series_map").alias("timestamp", "bar")

@@ -6,10 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tickstack.functions.dates import day_of_text, key_date
-from tickstack.functions.jsontext import kind_of_schema, strict_json, text_kind, with_members
+from tickstack.functions.jsontext import canonical_json, kind_of_schema, last_member_text, strict_json, text_kind, with_members
 from tickstack.functions.numbers import number_of_kind, string_of_kind
 from tickstack.functions.planning import filter_computed
 from tickstack.operators import landing as ops
@@ -152,11 +151,12 @@ def dedup_bars_natural_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_avg_volume_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average volume per series and trading date, each bar counted once."""
-
+    """Average volume per series and trading date, each bar counted once, with the volume of
+    its latest row. Only keys, ids and volumes are shuffled, not payloads."""
     configure(spark)
-    bars = ops.latest_per_natural_key(landing(spark, tables_dir))
-    staged = ops.with_volume(bars).select("symbol", "interval", day_of_text(F.col("timestamp")).alias("date"), "volume")
+    rows = ops.natural_key(landing(spark, tables_dir).select("id", "kafka_value"))
+    bars = rows.groupBy(*ops.NATURAL_KEY).agg(F.max_by("volume", "id").alias("volume"))
+    staged = bars.select("symbol", "interval", day_of_text(F.col("timestamp")).alias("date"), "volume")
     return staged.groupBy("symbol", "interval", "date").agg(
         F.avg("volume").alias("avg_volume"), F.count(F.lit(1)).alias("bars"))
 
@@ -165,20 +165,25 @@ def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which top-level members occur in object payloads, with which JSON types and how
     often. Each object is exploded once into its members (an empty object into one
     NULL member) and the members are typed in ordinary projections; the first entry
-    of each object also counts the object, so the total comes from the same pass. The
-    per-(member, type) counts are small, so their share is taken over one window after
-    the aggregation."""
+    of each object also counts the object, so the total comes from the same counts.
+
+    A VARIANT does not tell a long integer from a number with a fraction of zeros, so
+    payloads with that many digits are typed by the numbers' text."""
     configure(spark)
     objects = landing(spark, tables_dir).select("kafka_value").filter(
         text_kind(F.col("kafka_value")) == "object"
-    ).select(F.try_variant_get(strict_json(F.col("kafka_value")), "$", "map<string,variant>").alias("members"))
+    ).select(F.try_variant_get(strict_json(F.col("kafka_value")), "$", "map<string,variant>").alias("members"),
+             F.when(F.col("kafka_value").rlike(r"\d{19}"), F.col("kafka_value")).alias("digits"))
     objects = filter_computed(objects, F.col("members").isNotNull())
-    entries = objects.select(F.posexplode_outer("members").alias("pos", "member", "value"))
-    entries = entries.select("member", "value", F.schema_of_variant("value").alias("schema"),
+    entries = objects.select("digits", F.posexplode_outer("members").alias("pos", "member", "value"))
+    entries = entries.select("digits", "member", "value", F.schema_of_variant("value").alias("schema"),
                              (F.col("pos").isNull() | (F.col("pos") == 0)).cast("int").alias("first"))
-    typed = entries.select("member", kind_of_schema(F.col("value"), F.col("schema")).alias("json_type"), "first")
+    typed = entries.select("digits", "member", kind_of_schema(F.col("value"), F.col("schema")).alias("json_type"), "first")
+    written = F.when(last_member_text(F.col("digits"), F.col("member")).rlike(r"^-?\d+$"), "integer").otherwise("number")
+    long = F.col("digits").isNotNull() & F.col("json_type").isin("integer", "number")
+    typed = typed.withColumn("json_type", F.when(long, written).otherwise(F.col("json_type")))
     counts = typed.groupBy("member", "json_type").agg(F.count(F.lit(1)).alias("rows"), F.sum("first").alias("objects"))
-    total = F.sum("objects").over(Window.partitionBy())
+    total = counts.select(F.sum("objects")).scalar()
     return counts.withColumn("share", F.col("rows") / total).filter(F.col("member").isNotNull()).select(
         "member", "json_type", "rows", "share")
 
@@ -291,7 +296,7 @@ def landing_archive_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
         "kafka_key", "kafka_value", F.lit(1).alias("store"), F.lit(None).cast("bigint").alias("landing_id"),
         F.col("id").alias("archive_id"))
     both = land.unionByName(arch).withColumn(
-        "canonical", F.coalesce(F.to_json(strict_json(F.col("kafka_value"))), F.col("kafka_value")))
+        "canonical", F.coalesce(canonical_json(F.col("kafka_value")), F.col("kafka_value")))
     return both.groupBy("kafka_key", "canonical").agg(
         F.min_by("kafka_value", F.struct("store", "landing_id", "archive_id")).alias("payload"),
         F.count_if(F.col("store") == 0).alias("landing_rows"),
