@@ -12,8 +12,11 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tickstack.functions.jsontext import strict_json, text_kind
+
 FETCH_SCHEMA = "request_id bigint, symbol string, interval string, answered boolean, status int, body string, error string"
 
 # A transport takes (symbol, interval) and returns (status, body); it raises on
@@ -68,6 +71,23 @@ def replay_fetch(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def replay_attempts(requests: DataFrame, responses: DataFrame, attempts: int = 3) -> DataFrame:
+    """Try each distinct order up to ``attempts`` times against its recorded responses, in the
+    order they were fetched (ties: smaller ``response_id``), until one is a document: status
+    200 and a JSON object as body. ``attempt`` is the number of that try; it is NULL, like
+    ``status`` and ``body``, if there was none."""
+    orders = requests.dropDuplicates(["request_id"]).select("request_id", "symbol", "interval")
+    tries = Window.partitionBy("request_id").orderBy("fetched_at", "response_id")
+    body = F.when(F.col("status") == 200, F.col("body"))
+    usable = (text_kind(body) == "object") & strict_json(body).isNotNull()
+    # Only numbers and flags are sorted; the body of the one chosen answer is joined afterwards.
+    tried = responses.select("request_id", "response_id", "fetched_at", usable.alias("usable"))
+    tried = tried.withColumn("attempt", F.row_number().over(tries)).filter(F.col("usable") & (F.col("attempt") <= attempts))
+    first = tried.groupBy("request_id").agg(F.min(F.struct("attempt", "response_id")).alias("first"))
+    chosen = first.select("request_id", "first.*").join(responses.select("request_id", "response_id", "status", "body"), ["request_id", "response_id"])
+    return orders.join(chosen.drop("response_id"), "request_id", "left")
+
+
 def http_transport(url_template: str, timeout: float = 10.0, headers: dict[str, str] | None = None) -> Transport:
     """A transport that GETs ``url_template.format(symbol=..., interval=...)`` and returns
     the status and body text. Credentials belong in the template or headers supplied

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickstack.operators import quotes as q
-from tickstack.operators.fetch import replay_fetch
+from tickstack.operators.fetch import replay_attempts, replay_fetch
 from tickstack.session import configure, run_dir
 from tickstack.sinks.tables import overwrite
 from tickstack.sinks.topic import publish
@@ -100,6 +100,39 @@ def publish_quotes_typed(spark: SparkSession, tables_dir: str, topic: TopicRef |
     return _publish_bars(spark, tables_dir, typed=True, topic=topic)
 
 
+def publish_fetched(spark: SparkSession, fetched: DataFrame, topic: TopicRef, out_dir: str, on_error: str = "skip") -> DataFrame:
+    """Publish the bars of ``fetched`` documents (request_id, interval, attempt, status, body;
+    attempt is NULL for an order that got none) and return them.
+
+    ``out_dir`` gets the documents, so that no order is fetched again by a later step, the
+    rejected bars, and the orders that published nothing, each with a reason. With
+    ``on_error="fail"`` an order without a document fails the run before anything is
+    published; with "skip" it is set aside like the others."""
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    docs = overwrite(fetched, f"{out_dir}/fetched").read(spark).withColumn("response_id", F.col("request_id"))
+    if on_error == "fail" and not docs.filter(F.col("attempt").isNull()).isEmpty():
+        raise RuntimeError("some orders got no document")
+    bars = overwrite(q.typed_bars(docs, ("request_id", "attempt")).drop("response_id"), f"{out_dir}/bars").read(spark)
+    kept = bars.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    publish(spark, q.encode_messages(kept), topic)
+    overwrite(bars.filter(F.col("reject_reason").isNotNull()).select("request_id", "timestamp", "reject_reason"), f"{out_dir}/rejected_bars")
+    silent = q.filter_responses(docs).join(kept.select(F.col("request_id").alias("response_id")).distinct(), "response_id", "left_anti")
+    reason = F.coalesce("reject_reason", F.lit("no_valid_bar"))
+    overwrite(silent.select(F.col("response_id").alias("request_id"), reason.alias("reason")), f"{out_dir}/silent_orders")
+    return kept
+
+
+def fetch_and_publish_quotes(spark: SparkSession, tables_dir: str, topic: TopicRef | None = None, on_error: str = "skip") -> DataFrame:
+    """Fetch a document for every order, trying up to three times, and publish its bars. The
+    recorded answers stand in for the provider. Returns the published bars."""
+    configure(spark)
+    out_dir = run_dir(spark, "fetch_and_publish_quotes")
+    fetched = replay_attempts(read_table(spark, tables_dir, "quote_requests"), responses(spark, tables_dir))
+    kept = publish_fetched(spark, fetched, topic or TopicRef(path=f"{out_dir}/topic"), out_dir, on_error)
+    return kept.select("request_id", "attempt", "timestamp", *q.PRICES, "volume")
+
+
 def quote_source_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct fetch order with the document it got (the recorded answers stand
     in for the provider). The documents are stored so later steps do not fetch again."""
