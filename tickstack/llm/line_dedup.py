@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstack.llm import hashing
@@ -27,6 +27,9 @@ BANDS, ROWS = 8, 3
 # Up to this many lines (16 MB) are looked up through a broadcast, more through a shuffle.
 BROADCAST_LINES = 1_000_000
 
+# Each round of comparisons has this many times the centres of the one before it.
+GROWTH = 8
+
 _FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, BANDS * ROWS, np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -95,29 +98,36 @@ def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 def near_lines(lines: DataFrame) -> DataFrame:
     """``node`` (id) and ``root`` of every line that has near-duplicates among other lines.
 
-    In each band, every line is compared with one of its fellows only, the one of smallest
-    id, and not with all. Then the components found so far are compared in the same way,
-    through one line of each, until no band holds two components yet to be compared.
+    Any two lines that share a band are compared, unless links already join them. Each round
+    compares a few centres of every band with all its lines outside their component. The
+    lines with most links so far come first, so the original of many copies soon joins them.
+    Every round has ``GROWTH`` times as many centres as the one before it, until all lines
+    of a band have been centres or are in one component.
     """
-    in_band = lines.select("id", F.explode(bands(F.col("text"))).alias("band"))
-    crowded = in_band.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = saved(in_band.join(crowded.select("band"), "band").distinct())
+    band = Window.partitionBy("band")
+    in_band = lines.select("id", F.explode(bands(F.col("text"))).alias("band")).repartition("band").distinct()
+    shared = saved(in_band.withColumn("size", F.count("*").over(band)).where("size > 1"))
     texts = saved(_texts(lines, saved(shared.select("id").distinct())))
     roots = texts.select(F.col("id").alias("node"), F.col("id").alias("root"))
-    tried = links = None
+    known = roots.withColumn("degree", F.lit(0))
+    links, done, centres = None, 0, 1
     while True:
-        members = shared.join(roots.toDF("id", "root"), "id").groupBy("band", "root").agg(F.min("id").alias("b"))
-        centres = members.groupBy("band").agg(F.min("b").alias("a"))
-        pairs = members.join(centres, "band").where("a != b").select("a", "b").distinct()
-        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
+        # Lines that were centres have been compared with all others, so one more needs no turn.
+        members = shared.where(F.col("size") > done + 1).join(known.withColumnRenamed("node", "id"), "id")
+        split = members.withColumns({"low": F.min("root").over(band), "high": F.max("root").over(band)}).where("low < high")
+        ranked = saved(split.select("band", "id", "root", F.row_number().over(band.orderBy(F.desc("degree"), "id")).alias("rank")))
+        if ranked.isEmpty():
             return roots
-        tried = pairs if tried is None else saved(tried.union(pairs))
+        chosen = ranked.where(F.col("rank") <= centres).select("band", F.col("id").alias("centre"), F.col("root").alias("other"))
+        pairs = ranked.join(chosen, "band").where("root != other").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
         compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         found = compared.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
         links = saved(found if links is None else found.union(links))
-        joined = components(links)
-        roots = saved(texts.select(F.col("id").alias("node")).join(joined, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+        nodes = texts.select(F.col("id").alias("node"))
+        roots = saved(nodes.join(components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+        known = roots.join(degrees, "node", "left").fillna(0, ["degree"])
+        done, centres = centres, centres * GROWTH
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
