@@ -16,13 +16,14 @@ from tickstack.llm import hashing
 from tickstack.llm.graph import components, saved
 from tickstack.sources.tables import table_path
 
-# A shingle is this many bytes of the line's UTF-8, A-Z lower-cased. Much shorter ones are
-# common to most long lines of a language.
-SHINGLE = 8
+# A shingle is this many bytes of the line's UTF-8, A-Z lower-cased.
+SHINGLE = 5
 SIMILARITY = 0.8
 
-# Two lines of just that similarity share a band with a chance of 1 - (1 - 0.8^3)^8 = 99.7%.
-BANDS, ROWS = 8, 3
+# Two lines of just that similarity share a band with a chance of 1 - (1 - 0.8^6)^19 = 99.7%.
+# Long lines of one language have a tenth of their shingles in common; fewer rows would bring
+# most of them together.
+BANDS, ROWS = 19, 6
 
 # Up to this many lines (16 MB) are looked up through a broadcast, more through a shuffle.
 BROADCAST_LINES = 1_000_000
@@ -30,7 +31,7 @@ BROADCAST_LINES = 1_000_000
 # Each round of comparisons has this many times the centres of the one before it.
 GROWTH = 8
 
-_FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, BANDS * ROWS, np.int64).astype(np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(7).integers(1 << 30, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 
 
 def line_ids(line: Column) -> tuple[Column, Column]:
@@ -50,7 +51,7 @@ def bands(line: Column) -> Column:
             if not len(rows):
                 continue
             sizes[first + rows + 1] = BANDS
-            hashes = np.append(hashing.shingles(data, SHINGLE), np.uint64(0))
+            hashes = np.append(hashing.shingles(data, SHINGLE) >> np.uint64(32), np.uint64(0)).astype(np.uint32)
             # Every other segment runs over the end of a line and is not used.
             segments = np.column_stack([offsets[rows], offsets[rows + 1] - SHINGLE + 1]).ravel()
             out = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
