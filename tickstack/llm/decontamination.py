@@ -2,8 +2,8 @@
 
 The test items are indexed by their words. Every passage of every document is a query to
 that index; items that score high enough by BM25 are retrieved, with the upper bounds of
-block-max WAND to skip the rest. A match counts if the passage has both the item's question
-and its answer.
+block-max WAND to skip the rest. A match counts if the words in and around the passage have
+both the item's question and its answer.
 """
 
 from __future__ import annotations
@@ -90,32 +90,37 @@ class ItemIndex:
         """Items in a row of texts of ``counts`` words each, by number of text and item: item id,
         score, and overlap of question and answer.
 
-        A passage is twice as long as the block's longest item and starts half-way through the
-        one before it, so any stretch as long as an item lies in one passage. As in block-max
-        WAND, a passage passes by a block unless the largest impacts of its terms there could
-        add up to the least score."""
+        Passages are counted from each text's first word. They are three times as long as the
+        block's longest item and start one such length apart, so any stretch of two lengths lies
+        in one passage: other words may stand between question and answer. Both are looked for up
+        to one length beyond the passage. As in block-max WAND, a passage passes by a block unless
+        the largest impacts of its terms there could add up to the least score."""
         terms, ends, best = self.lookup(words), np.cumsum(counts), {}
         for first, impacts, ceilings in self.blocks:
             length = self.lengths[min(first + BLOCK, len(self.items)) - 1]
             sums = np.concatenate([[0.0], np.cumsum(ceilings[terms], dtype=float)])
-            starts = np.arange(0, max(1, len(words) - length), length)
-            stops = np.minimum(starts + 2 * length, len(words))
+            passages = np.where(counts > 0, np.maximum(1, -(-counts // length) - 2), 0)
+            texts = np.repeat(np.arange(len(counts)), passages)
+            places = np.arange(len(texts)) - np.repeat(np.cumsum(passages) - passages, passages)
+            starts = (ends - counts)[texts] + places * length
+            stops = np.minimum(starts + 3 * length, ends[texts])
             for passage in np.flatnonzero(sums[stops] - sums[starts] >= LEAST_SCORE - 1e-4):
                 known = np.unique(terms[starts[passage] : stops[passage]])
                 if ceilings[known].sum() < LEAST_SCORE - 1e-4:
                     continue
-                scores = impacts[known].sum(axis=0)
+                scores, text = impacts[known].sum(axis=0), int(texts[passage])
+                around = words[max(starts[passage] - length, ends[text] - counts[text]) : min(stops[passage] + length, ends[text])]
                 for column in np.flatnonzero(scores >= LEAST_SCORE - 1e-4):
-                    self._verify(first + column, words, counts, ends, starts[passage], stops[passage], float(scores[column]), best)
+                    self._verify(first + column, text, around, float(scores[column]), best)
         return best
 
-    def _verify(self, number: int, words: np.ndarray, counts: np.ndarray, ends: np.ndarray, start: int, stop: int, score: float, best: dict) -> None:
-        """Add the item to ``best`` for each text whose part of the passage has enough of it."""
-        for text in range(int(np.searchsorted(ends, start, "right")), int(np.searchsorted(ends, stop, "left")) + 1):
-            part = words[max(start, ends[text] - counts[text]) : min(stop, ends[text])]
-            overlaps = [self._overlap(wanted, part) for wanted in self.parts[number]]
-            if min(overlaps) >= LEAST_OVERLAP and ((text, number) not in best or score > best[text, number][1]):
-                best[text, number] = (self.items[number], score, *overlaps)
+    def _verify(self, number: int, text: int, around: np.ndarray, score: float, best: dict) -> None:
+        """Add the item to ``best`` if the words around a passage of the text have enough of it."""
+        if (text, number) in best and score <= best[text, number][1]:
+            return
+        overlaps = [self._overlap(wanted, around) for wanted in self.parts[number]]
+        if min(overlaps) >= LEAST_OVERLAP:
+            best[text, number] = (self.items[number], score, *overlaps)
 
     @staticmethod
     def _overlap(part: tuple[int, np.ndarray], passage: np.ndarray) -> float:
