@@ -101,3 +101,17 @@ def shingles(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` bytes from each position on, as far as that many are left."""
     sums, inverses = _prefix_sums(data)
     return mixed((sums[length:] - sums[:-length]) * inverses[: max(0, len(data) - length + 1)]) if len(data) >= length else np.zeros(0, np.uint64)
+
+
+def spaced_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word of a run, and the number of words of each text. A word is an unbroken
+    row of bytes other than ASCII white space. A-Z count as a-z."""
+    edge = np.zeros(len(data) + 1, bool)
+    word = (data != 32) & ((data < 9) | (data > 13))
+    edge[0], edge[1:-1], edge[-1] = True, word[1:] != word[:-1], True
+    edge[offsets] = True
+    bounds = np.flatnonzero(edge)
+    starts, ends = bounds[:-1], bounds[1:]
+    starts, ends = starts[word[starts]], ends[word[starts]]
+    sums, inverses = _prefix_sums(data)
+    return mixed((sums[ends] - sums[starts]) * inverses[starts]), np.diff(np.searchsorted(starts, offsets))
