@@ -25,8 +25,9 @@ SIMILARITY = 80
 # union in common with a chance of 2 in 10 million.
 SKETCH, LEAST_SHARED = 32, 13
 
-# Each round of comparisons has this many times the centres of the one before it.
-GROWTH = 8
+# All sets of a list no longer than this are compared pair by pair, those of longer ones in
+# blocks of up to 256 sets and about so many values.
+SHORT_LIST, BLOCK_VALUES = 8, 1 << 20
 
 # Up to this many texts (16 MB of hashes) are looked up through a broadcast, more through a shuffle.
 BROADCAST_TEXTS = 1_000_000
@@ -111,25 +112,74 @@ def _similar(pairs: DataFrame, sketched: DataFrame, sets: DataFrame) -> DataFram
     return with_both(likely.drop("of_a", "of_b"), sets, "values").where(100 * both >= SIMILARITY * (F.size("of_a") + F.size("of_b") - both)).drop("of_a", "of_b")
 
 
-def _joined(roots: DataFrame, lists: DataFrame, sketched: DataFrame, sets: DataFrame, rounds: int | None = None) -> DataFrame:
-    """``roots`` (node, root) after comparing the sets that share a list, unless already joined.
+def _split(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists whose sets are in different components, with the ``root`` of each set."""
+    members = lists.join(roots, "node")
+    split = members.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return saved(members.join(split.select("value"), "value"))
 
-    Each round compares a few centres of every list with its sets outside their component, then
-    more of them, until all of a list have been centres or are in one component."""
-    done, centres = 0, 1
-    while rounds is None or rounds > 0:
-        members = lists.where(F.col("size") > done + 1).join(roots, "node")
-        split = members.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("value")
-        members = saved(members.join(split, "value"))
-        if members.isEmpty():
-            break
-        chosen = members.where((F.col("rank") > done) & (F.col("rank") <= centres)).select("value", F.col("node").alias("a"), F.col("root").alias("root_a"))
-        pairs = members.join(chosen, "value").where("root != root_a").select("a", F.col("node").alias("b"), "root_a", F.col("root").alias("root_b")).distinct()
-        links = _similar(pairs, sketched, sets).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-        moved = components(links).toDF("root", "new")
-        roots = saved(roots.join(moved, "root", "left").select("node", F.coalesce("new", "root").alias("root")))
-        done, centres, rounds = centres, centres * GROWTH, rounds and rounds - 1
-    return roots
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after joining the components that ``links`` (a, b) connect."""
+    moved = components(links).toDF("root", "new")
+    return saved(roots.join(moved, "root", "left").select("node", F.coalesce("new", "root").alias("root")))
+
+
+def _compared_with_centres(members: DataFrame, centres: int, sketched: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components, from comparing the first ``centres`` sets of each list with all of it."""
+    chosen = members.where(F.col("rank") <= centres).select("value", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    pairs = members.join(chosen, "value").where("root != root_a").select("a", F.col("node").alias("b"), "root_a", F.col("root").alias("root_b")).distinct()
+    return _similar(pairs, sketched, sets).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+
+
+def _compared_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links from comparing, in each list, the sets outside the first one's component with all others.
+
+    Lists whose first sets are in one component are one family. Its outsiders and its members
+    are dealt into blocks of bounded size, and each task compares two blocks."""
+    first = members.where("rank = 1").select("value", F.col("root").alias("family"))
+    family = saved(members.join(first, "value").select("family", "node", (F.col("root") != F.col("family")).alias("outside")).distinct())
+    sized = sets.withColumn("load", F.greatest(F.size("values"), F.lit(BLOCK_VALUES // 256)))
+
+    def blocks(load: Column, limit: int) -> Column:
+        return F.greatest(F.ceil(F.sum(load) / limit), F.lit(1)).cast("long")
+
+    numbers = family.join(sized.select("node", "load"), "node").groupBy("family").agg(
+        blocks(F.when(F.col("outside"), F.col("load")), BLOCK_VALUES).alias("left"), blocks(F.col("load"), 4 * BLOCK_VALUES).alias("right")
+    )
+    rows = family.join(numbers, "family").withColumn("hash", F.xxhash64("node"))
+    outsiders = rows.where("outside").select("family", "node", F.pmod("hash", "left").alias("left"), F.explode(F.expr("sequence(0L, right - 1)")).alias("right"), "outside")
+    others = rows.select("family", "node", F.explode(F.expr("sequence(0L, left - 1)")).alias("left"), F.pmod("hash", "right").alias("right"), F.lit(False))
+    return outsiders.union(others).join(sets, "node").groupBy("family", "left", "right").applyInArrow(_block_links, "a long, b long")
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Edges that connect the sets of a block just as all links of its outsiders would."""
+    nodes, outside = np.asarray(block["node"]), block["outside"].to_numpy()
+    sets = [np.asarray(values.values) for values in block["values"]]
+    left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+    sizes = np.array([len(values) for values in sets])
+    values, places = np.unique(np.concatenate([np.zeros(0, np.int64), *(sets[row] for row in left)]), return_inverse=True)
+    # For each value one bit for every outsider that has it.
+    has = np.zeros((len(values) + 1, (len(left) + 7) // 8), np.uint8)
+    column = np.repeat(np.arange(len(left)), sizes[left])
+    np.bitwise_or.at(has, (places, column // 8), np.uint8(128) >> (column % 8).astype(np.uint8))
+    roots = np.arange(len(nodes))
+
+    def root(row: int) -> int:
+        while roots[row] != row:
+            roots[row] = row = roots[roots[row]]
+        return row
+
+    at = {nodes[row]: row for row in left}
+    for row in right:
+        found = np.searchsorted(values, sets[row])
+        found[np.append(values, 0)[found] != sets[row]] = len(values)
+        shared = np.unpackbits(has[found], axis=1, count=len(left)).sum(axis=0, dtype=np.int64)
+        for other in left[100 * shared >= SIMILARITY * (sizes[left] + sizes[row] - shared)]:
+            roots[root(other)] = root(at.get(nodes[row], row))
+    edges = [(nodes[row], nodes[root(row)]) for row in range(len(nodes)) if root(row) != row]
+    return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
 
 
 def near_duplicates(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -153,13 +203,12 @@ def near_duplicates(df: DataFrame, key: str, text: str) -> DataFrame:
     wanted = saved(sketched.join(lists.select("node").distinct(), "node").select("node", "hash"))
     found = texts.withColumn("hash", F.xxhash64("text")).join(F.broadcast(wanted) if wanted.count() <= BROADCAST_TEXTS else wanted, "hash")
     sets = saved(found.groupBy("node").agg(F.min("text").alias("text")).select("node", shingle_sets(F.col("text")).alias("values")))
-    roots = _joined(wanted.select("node", F.col("node").alias("root")), lists, sketched, sets, rounds=1)
-    # What one comparison for each list leaves open is settled by lists of the whole sets, where
-    # an edited copy shares its rare values with hardly any other.
-    open_lists = lists.join(roots, "node").groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("value")
-    unsure = saved(lists.join(open_lists, "value").select("node").distinct().join(sets, "node"))
-    exact = saved(inverted_lists(unsure.withColumn("required", F.ceil(F.size("values") * SIMILARITY / 100).cast("int"))))
-    roots = _joined(roots, exact, sketched, sets)
+    roots = wanted.select("node", F.col("node").alias("root"))
+    # The original of many copies is soon linked with most of them, and their list needs no more.
+    roots = _merged(roots, _compared_with_centres(_split(lists, roots), 1, sketched, sets))
+    short = _split(lists.where(F.col("size").between(3, SHORT_LIST)), roots)
+    roots = _merged(roots, _compared_with_centres(short, SHORT_LIST, sketched, sets))
+    roots = _merged(roots, _compared_in_blocks(_split(lists.where(F.col("size") > SHORT_LIST), roots), sets))
 
     named = saved(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     names = named.groupBy("root").agg(F.min("first").alias("component_id"))
