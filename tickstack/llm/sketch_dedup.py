@@ -81,35 +81,46 @@ def sketches(text: Column) -> Column:
 
 
 def inverted_lists(sets: DataFrame) -> DataFrame:
-    """Lists (``value``, ``node``, ``rank``) in which any two ``sets`` (node, values, required) meet
-    that have at least as many values in common as both require.
+    """Lists (``value``, ``node``, ``n``, ``rank``, ``size``) in which any two ``sets`` (node, n, values,
+    required) meet that have at least as many values in common as both require.
 
     Values are sorted by how many sets have them. If two sets share r values, each has one of
     these among all but its r - 1 most frequent ones. So only those enter lists, and a value that
     very many documents have brings few of them together. The first in rank are the sets with most
     values that others have too, such as the original of many copies."""
-    entries = sets.select("node", "required", F.explode("values").alias("value"))
-    counts = entries.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    known = entries.join(counts, "value").groupBy("node", "required").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values"))
+    entries = sets.select("node", "n", "required", F.explode("values").alias("value"))
+    counts = entries.groupBy("value").agg(F.count("*").alias("copies")).where("copies > 1")
+    known = entries.join(counts, "value").groupBy("node", "n", "required").agg(F.sort_array(F.collect_list(F.struct("copies", "value"))).alias("values"))
     rare = F.slice("values", 1, F.size("values") - F.col("required") + 1)
-    listed = known.where(F.size("values") >= F.col("required")).select("node", F.size("values").alias("weight"), F.explode(rare).alias("entry"))
-    by_value = Window.partitionBy("value")
-    ranked = listed.select("entry.value", "node", F.row_number().over(Window.partitionBy("entry.value").orderBy(F.desc("weight"), "node")).alias("rank"))
-    return ranked.withColumn("size", F.max("rank").over(by_value)).where("size > 1")
+    listed = known.where(F.size("values") >= F.col("required")).select("node", "n", F.size("values").alias("weight"), F.explode(rare).alias("entry"))
+    ranked = listed.select("entry.value", "node", "n", F.row_number().over(Window.partitionBy("entry.value").orderBy(F.desc("weight"), "node")).alias("rank"))
+    return ranked.withColumn("size", F.max("rank").over(Window.partitionBy("value"))).where("size > 1")
 
 
-def _similar(pairs: DataFrame, sketched: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of sets that are linked."""
+def _pairs(lists: DataFrame, centres: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of each of the first ``centres`` sets of a list with all others there
+    whose size does not rule out a link."""
+    chosen = lists.where(F.col("rank") <= centres).select("value", F.col("node").alias("centre"), F.col("n").alias("n_centre"))
+    fits = 100 * F.least("n", "n_centre") >= SIMILARITY * F.greatest("n", "n_centre")
+    return lists.join(chosen, "value").where((F.col("node") != F.col("centre")) & fits).select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
 
-    def with_both(pairs: DataFrame, table: DataFrame, values: str) -> DataFrame:
-        sides = [table.select(F.col("node").alias(side), F.col(values).alias(f"of_{side}")) for side in "ab"]
-        return reduce(lambda rows, side: rows.join(side, side.columns[0]), sides, pairs)
 
+def _with_both(pairs: DataFrame, table: DataFrame, values: str) -> DataFrame:
+    sides = [table.select(F.col("node").alias(side), F.col(values).alias(f"of_{side}")) for side in "ab"]
+    return reduce(lambda rows, side: rows.join(side, side.columns[0]), sides, pairs)
+
+
+def _likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The ``pairs`` that are not ruled out by the sketch of their union."""
     union = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), union))
-    likely = with_both(pairs, sketched, "sketch").where(shared >= F.least(F.lit(LEAST_SHARED), F.ceil(F.size(union) * SIMILARITY / 100)))
+    return _with_both(pairs, sketched, "sketch").where(shared >= F.least(F.lit(LEAST_SHARED), F.ceil(F.size(union) * SIMILARITY / 100))).select("a", "b")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` whose whole sets are similar."""
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return with_both(likely.drop("of_a", "of_b"), sets, "values").where(100 * both >= SIMILARITY * (F.size("of_a") + F.size("of_b") - both)).drop("of_a", "of_b")
+    return _with_both(pairs, sets, "values").where(100 * both >= SIMILARITY * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
 def _split(lists: DataFrame, roots: DataFrame) -> DataFrame:
@@ -125,13 +136,6 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     return saved(roots.join(moved, "root", "left").select("node", F.coalesce("new", "root").alias("root")))
 
 
-def _compared_with_centres(members: DataFrame, centres: int, sketched: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between components, from comparing the first ``centres`` sets of each list with all of it."""
-    chosen = members.where(F.col("rank") <= centres).select("value", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    pairs = members.join(chosen, "value").where("root != root_a").select("a", F.col("node").alias("b"), "root_a", F.col("root").alias("root_b")).distinct()
-    return _similar(pairs, sketched, sets).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-
-
 def _compared_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links from comparing, in each list, the sets outside the first one's component with all others.
 
@@ -194,21 +198,23 @@ def near_duplicates(df: DataFrame, key: str, text: str) -> DataFrame:
     rows = saved(texts.select("key", F.xxhash64("text").alias("hash"), F.monotonically_increasing_id().alias("node"), sketches(F.col("text")).alias("s")).select("key", "hash", "node", "s.*"))
     # Equal sets are one node, however many documents have them.
     nodes = saved(rows.where("n > 0").groupBy("n", "set", "check").agg(F.min("node").alias("node"), F.min("key").alias("first")))
-    sketched = saved(rows.select("node", "hash", "sketch").join(nodes.select("node", "n"), "node"))
+    sketched = saved(rows.select("node", "n", "hash", "sketch").join(nodes.select("node"), "node"))
     whole = F.ceil(F.col("n") * SIMILARITY / 100)
     # The partner of a small set has a sketch that holds all of it, so its overlap is known.
     required = F.when(F.col("n") * 100 <= SKETCH * SIMILARITY, whole).otherwise(LEAST_SHARED).cast("int")
-    lists = saved(inverted_lists(sketched.select("node", F.col("sketch").alias("values"), required.alias("required"))))
+    lists = saved(inverted_lists(sketched.select("node", "n", F.col("sketch").alias("values"), required.alias("required"))))
+
+    # The first in a long list, often the original of many copies, is soon linked with most of it.
+    long = lists.where(F.col("size") > SHORT_LIST)
+    pairs = _pairs(lists.where(F.col("size") <= SHORT_LIST), SHORT_LIST).union(_pairs(long, 1)).distinct()
+    likely = saved(_likely(pairs, sketched))
 
-    wanted = saved(sketched.join(lists.select("node").distinct(), "node").select("node", "hash"))
+    compared = likely.select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
+    wanted = saved(sketched.join(compared, "node").select("node", "hash"))
     found = texts.withColumn("hash", F.xxhash64("text")).join(F.broadcast(wanted) if wanted.count() <= BROADCAST_TEXTS else wanted, "hash")
     sets = saved(found.groupBy("node").agg(F.min("text").alias("text")).select("node", shingle_sets(F.col("text")).alias("values")))
-    roots = wanted.select("node", F.col("node").alias("root"))
-    # The original of many copies is soon linked with most of them, and their list needs no more.
-    roots = _merged(roots, _compared_with_centres(_split(lists, roots), 1, sketched, sets))
-    short = _split(lists.where(F.col("size").between(3, SHORT_LIST)), roots)
-    roots = _merged(roots, _compared_with_centres(short, SHORT_LIST, sketched, sets))
-    roots = _merged(roots, _compared_in_blocks(_split(lists.where(F.col("size") > SHORT_LIST), roots), sets))
+    roots = _merged(wanted.select("node", F.col("node").alias("root")), _linked(likely, sets))
+    roots = _merged(roots, _compared_in_blocks(_split(long, roots), sets))
 
     named = saved(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     names = named.groupBy("root").agg(F.min("first").alias("component_id"))
