@@ -136,13 +136,18 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     return saved(roots.join(moved, "root", "left").select("node", F.coalesce("new", "root").alias("root")))
 
 
-def _compared_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links from comparing, in each list, the sets outside the first one's component with all others.
-
-    Lists whose first sets are in one component are one family. Its outsiders and its members
-    are dealt into blocks of bounded size, and each task compares two blocks."""
+def _families(members: DataFrame) -> DataFrame:
+    """Lists whose first sets are in one component make a family: ``family``, ``node``, and
+    ``outside`` for sets that are not in this component."""
     first = members.where("rank = 1").select("value", F.col("root").alias("family"))
-    family = saved(members.join(first, "value").select("family", "node", (F.col("root") != F.col("family")).alias("outside")).distinct())
+    return saved(members.join(first, "value").select("family", "node", (F.col("root") != F.col("family")).alias("outside")).distinct())
+
+
+def _compared_in_blocks(family: DataFrame, sets: DataFrame, whole: bool) -> DataFrame:
+    """Edges that connect the sets of each family just as the links of its outsiders would.
+
+    Outsiders and members are dealt into blocks of bounded size, and each task compares two
+    blocks. Unless ``whole``, the sets are sketches, and all pairs count that these do not rule out."""
     sized = sets.withColumn("load", F.greatest(F.size("values"), F.lit(BLOCK_VALUES // 256)))
 
     def blocks(load: Column, limit: int) -> Column:
@@ -154,11 +159,13 @@ def _compared_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
     rows = family.join(numbers, "family").withColumn("hash", F.xxhash64("node"))
     outsiders = rows.where("outside").select("family", "node", F.pmod("hash", "left").alias("left"), F.explode(F.expr("sequence(0L, right - 1)")).alias("right"), "outside")
     others = rows.select("family", "node", F.explode(F.expr("sequence(0L, left - 1)")).alias("left"), F.pmod("hash", "right").alias("right"), F.lit(False))
-    return outsiders.union(others).join(sets, "node").groupBy("family", "left", "right").applyInArrow(_block_links, "a long, b long")
+    dealt = outsiders.union(others).join(sets.select("node", "values"), "node").groupBy("family", "left", "right")
+    return dealt.applyInArrow(lambda block: _block_links(block, None if whole else LEAST_SHARED), "a long, b long")
 
 
-def _block_links(block: pa.Table) -> pa.Table:
-    """Edges that connect the sets of a block just as all links of its outsiders would."""
+def _block_links(block: pa.Table, enough: int | None) -> pa.Table:
+    """Edges that connect the sets of a block just as all links of its outsiders would. Two sets
+    are linked if they are similar, or have ``enough`` values in common."""
     nodes, outside = np.asarray(block["node"]), block["outside"].to_numpy()
     sets = [np.asarray(values.values) for values in block["values"]]
     left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
@@ -180,7 +187,8 @@ def _block_links(block: pa.Table) -> pa.Table:
         found = np.searchsorted(values, sets[row])
         found[np.append(values, 0)[found] != sets[row]] = len(values)
         shared = np.unpackbits(has[found], axis=1, count=len(left)).sum(axis=0, dtype=np.int64)
-        for other in left[100 * shared >= SIMILARITY * (sizes[left] + sizes[row] - shared)]:
+        near = 100 * shared >= SIMILARITY * (sizes[left] + sizes[row] - shared)
+        for other in left[near if enough is None else near | (shared >= enough)]:
             roots[root(other)] = root(at.get(nodes[row], row))
     edges = [(nodes[row], nodes[root(row)]) for row in range(len(nodes)) if root(row) != row]
     return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
@@ -209,12 +217,17 @@ def near_duplicates(df: DataFrame, key: str, text: str) -> DataFrame:
     pairs = _pairs(lists.where(F.col("size") <= SHORT_LIST), SHORT_LIST).union(_pairs(long, 1)).distinct()
     likely = saved(_likely(pairs, sketched))
 
-    compared = likely.select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
-    wanted = saved(sketched.join(compared, "node").select("node", "hash"))
-    found = texts.withColumn("hash", F.xxhash64("text")).join(F.broadcast(wanted) if wanted.count() <= BROADCAST_TEXTS else wanted, "hash")
-    sets = saved(found.groupBy("node").agg(F.min("text").alias("text")).select("node", shingle_sets(F.col("text")).alias("values")))
-    roots = _merged(wanted.select("node", F.col("node").alias("root")), _linked(likely, sets))
-    roots = _merged(roots, _compared_in_blocks(_split(long, roots), sets))
+    def whole_sets(links: DataFrame) -> DataFrame:
+        wanted = saved(sketched.join(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "hash"))
+        found = texts.withColumn("hash", F.xxhash64("text")).join(F.broadcast(wanted) if wanted.count() <= BROADCAST_TEXTS else wanted, "hash")
+        return saved(found.groupBy("node").agg(F.min("text").alias("text")).select("node", shingle_sets(F.col("text")).alias("values")))
+
+    roots = lists.select("node", F.col("node").alias("root")).distinct()
+    roots = _merged(roots, _linked(likely, whole_sets(likely)))
+    family = _families(_split(long, roots))
+    likely = saved(_compared_in_blocks(family, sketched.withColumnRenamed("sketch", "values"), whole=False))
+    sets = whole_sets(likely)
+    roots = _merged(roots, _compared_in_blocks(family.join(sets.select("node"), "node"), sets, whole=True))
 
     named = saved(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     names = named.groupBy("root").agg(F.min("first").alias("component_id"))
