@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import is_instance_of
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,18 +52,37 @@ class TableRef:
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table exists."""
-        if self.fmt == "jdbc":
+        if self.path is None:
             try:
                 self.read(spark).schema
                 return True
-            except Exception:
-                return False
+            except Exception as error:
+                if says_table_is_missing(spark, error):
+                    return False
+                raise
         jvm = spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
 
 
+# What databases answer to a query of a table that does not exist: PostgreSQL, then MySQL and
+# SQL Server, then Derby, then H2.
+MISSING_TABLE_STATES = ("42P01", "42S02", "42X05", "42S03")
+
+
+def says_table_is_missing(spark: SparkSession, error: Exception) -> bool:
+    """Whether ``error`` means that the table does not exist, rather than that it cannot be reached."""
+    if isinstance(error, PySparkException) and error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+        return True
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        if is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            return cause.getSQLState() in MISSING_TABLE_STATES
+        cause = cause.getCause()
+    return False
+
+
 def as_ref(target: TableRef | str) -> TableRef:
     """``target`` as a :class:`TableRef` (a plain string is a Parquet path)."""
     return target if isinstance(target, TableRef) else TableRef(path=target)
@@ -118,11 +139,15 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
     the same updates twice gives the same table.
     """
     ref = TableRef(path=path)
-    # The updates feed the partition list, the merge and the write: compute them once.
-    updates = updates.persist()
+    # The updates feed the partition list, the merge and the write: compute them once. A frame
+    # that the caller has cached stays so.
+    ours = not updates.is_cached
+    if ours:
+        updates = updates.persist()
     touched = [row[0] for row in updates.select(partition).distinct().collect()]
     if not touched:
-        updates.unpersist()
+        if ours:
+            updates.unpersist()
         return spark.read.parquet(path) if ref.exists(spark) else updates
     merged = updates
     exists = ref.exists(spark)
@@ -143,7 +168,8 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
     # partitions that are too large for one task.
     (merged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
-    updates.unpersist()
+    if ours:
+        updates.unpersist()
     return spark.read.parquet(path)
 
 
