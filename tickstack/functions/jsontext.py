@@ -101,6 +101,33 @@ def json_text(value: Column) -> Column:
     return F.to_json(value)
 
 
+# A JSON string, and the character (for private use) before a number that is kept as a string.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER_MARK = "\uf8ff"
+
+
+def with_exact_numbers(value: Column, text: Column) -> Column:
+    """``value``, the VARIANT of a strict JSON ``text``, but with each number as a string of its
+    spelling after a :data:`NUMBER_MARK`. A VARIANT would keep 1.50 as 1.5 and 1E400 as infinity.
+
+    Only texts with digits outside of strings are parsed again."""
+    tokens = F.regexp_extract_all(text, F.lit(rf'({_STRING}|-?[0-9][-+.0-9eE]*|[^"0-9-]+)'), F.lit(1))
+    marked = F.transform(tokens, lambda token: F.when(token.rlike("^[-0-9]"), F.concat(F.lit('"' + NUMBER_MARK), token, F.lit('"'))).otherwise(token))
+    has_numbers = value.isNotNull() & F.regexp_replace(text, _STRING, "").rlike("[0-9]")
+    return F.when(has_numbers, _parsed(F.array_join(marked, ""), "", "")).otherwise(value)
+
+
+def exact_text(value: Column) -> Column:
+    """JSON text of a VARIANT from :func:`with_exact_numbers`, its numbers spelt as they were."""
+    return F.regexp_replace(json_text(value), f'"{NUMBER_MARK}([^"]*)"', "$1")
+
+
+def string_or_literal(value: Column) -> Column:
+    """The text of a JSON string from :func:`with_exact_numbers`, or the spelling of a number."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(text.startswith(NUMBER_MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def canonical_json(text: Column) -> Column:
     """Text of a strict JSON value with members in name order and each number in one spelling,
     NULL for other texts.

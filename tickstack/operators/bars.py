@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstack.functions.dates import bar_time
-from tickstack.functions.jsontext import strict_json, text_kind, with_members
+from tickstack.functions.jsontext import exact_text, strict_json, string_or_literal, text_kind, with_members
 from tickstack.functions.numbers import (decimal_text_to_double, finite, integer_of_kind, integer_text_to_long,
                                          number_of_kind, string_of_kind)
 from tickstack.functions.planning import filter_computed
@@ -42,8 +42,8 @@ def quote_bar_columns(exploded: DataFrame, bar: str = "bar") -> DataFrame:
 
     Prices convert from trimmed finite decimal strings (exponent allowed) or finite JSON
     numbers; volume from a trimmed optional sign and digits within 64 bits, or a JSON
-    integer. Text keeps strings as they are, numbers as their JSON literal and JSON null
-    as NULL."""
+    integer. Text keeps strings as they are and JSON null as NULL. Numbers that the series was
+    read with as marked strings (``exact``) keep their spelling and do not convert."""
     staged = exploded.select("*", F.schema_of_variant(F.col(bar)).alias("_bar_schema"))
     staged = with_members(staged, bar, {"m_" + b: q for q, b in zip(QUOTE_FIELDS, BAR_FIELDS)})
     is_object = F.col("_bar_schema").startswith("OBJECT")
@@ -54,8 +54,8 @@ def quote_bar_columns(exploded: DataFrame, bar: str = "bar") -> DataFrame:
              .when(_k(p).isin("integer", "number"), finite(F.try_variant_get(_m(p), "$", "double"))) for p in PRICES}
     typed["volume"] = (F.when(_k("volume") == "string", integer_text_to_long(F.try_variant_get(_m("volume"), "$", "string")))
                        .when(_k("volume") == "integer", F.try_variant_get(_m("volume"), "$", "bigint")))
-    raw = {b: F.when(_k(b) == "string", F.try_variant_get(_m(b), "$", "string"))
-           .when(_k(b) != "null", F.to_json(_m(b))) for b in BAR_FIELDS}
+    raw = {b: F.when(_k(b) == "string", string_or_literal(_m(b)))
+           .when(_k(b) != "null", exact_text(_m(b))) for b in BAR_FIELDS}
     staged = staged.select("*", *[typed[b].alias("_t_" + b) for b in BAR_FIELDS], *[raw[b].alias("_r_" + b) for b in BAR_FIELDS],
                            is_object.alias("_is_object"), present.alias("_present"))
     prices_ok = F.col("_t_open").isNotNull() & F.col("_t_high").isNotNull() & F.col("_t_low").isNotNull() & F.col("_t_close").isNotNull()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstack.functions.jsontext import json_text, last_member_text, member_by, strict_json, text_kind
+from tickstack.functions.jsontext import exact_text, last_member_text, member_by, strict_json, text_kind, with_exact_numbers
 from tickstack.functions.planning import filter_computed
 from tickstack.operators.bars import BAR_FIELDS, PRICES, quote_bar_columns
 
@@ -26,13 +26,16 @@ def series_label(interval: Column) -> Column:
     return F.concat(F.lit("Time Series ("), interval, F.lit(")"))
 
 
-def with_series(responses: DataFrame) -> DataFrame:
+def with_series(responses: DataFrame, exact: bool = False) -> DataFrame:
     """Add ``label``, ``body_is_object``, ``series`` (VARIANT of the labelled member, NULL
-    when absent) and ``series_map`` (its members when it is an object)."""
+    when absent) and ``series_map`` (its members when it is an object). With ``exact``, numbers
+    in it are marked strings of their spelling (:func:`with_exact_numbers`)."""
     body = F.col("body")
     staged = responses.withColumn("label", series_label(F.col("interval"))).withColumn(
         "doc", F.when(text_kind(body) == "object", strict_json(body))
     )
+    if exact:
+        staged = staged.withColumn("doc", with_exact_numbers(F.col("doc"), body))
     staged = staged.withColumn("body_is_object", F.col("doc").isNotNull()).withColumn(
         "series", member_by(F.col("doc"), F.col("label"))
     )
@@ -52,11 +55,11 @@ def reject_reason() -> Column:
 def extract_series(responses: DataFrame) -> DataFrame:
     """``response_id``, ``label``, ``series`` (JSON text of the labelled member of an object
     body) and ``bars`` (its member count when it is an object)."""
-    staged = with_series(responses)
+    staged = with_series(responses, exact=True)
     return staged.select(
         "response_id",
         "label",
-        json_text(F.col("series")).alias("series"),
+        exact_text(F.col("series")).alias("series"),
         F.size("series_map").cast("int").alias("bars"),
     ).withColumn("bars", F.when(F.col("series").isNotNull() & (F.col("bars") >= 0), F.col("bars")))
 
@@ -67,49 +70,51 @@ def filter_responses(responses: DataFrame) -> DataFrame:
     return staged.select("response_id", F.col("reject_reason").isNull().alias("passed"), "reject_reason")
 
 
-def qualifying(responses: DataFrame) -> DataFrame:
+def qualifying(responses: DataFrame, exact: bool = False) -> DataFrame:
     """Responses that pass :func:`filter_responses`, with their series."""
-    return filter_computed(with_series(responses), reject_reason().isNull())
+    return filter_computed(with_series(responses, exact), reject_reason().isNull())
 
 
-def explode_series(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def explode_series(responses: DataFrame, keep: tuple[str, ...] = (), exact: bool = False) -> DataFrame:
     """One row per (response, bar time) of each qualifying response: ``timestamp`` and
     ``bar`` (VARIANT). No shuffle: each document is exploded where it is read."""
-    return qualifying(responses).select(
+    return qualifying(responses, exact).select(
         "response_id", *keep, F.explode("series_map").alias("timestamp", "bar")
     )
 
 
 def written_positions(responses: DataFrame) -> DataFrame:
     """Like :func:`explode_series` plus ``position``: the bar time's 0-based place in the
-    series as written, counting a repeated bar time once at its first place."""
-    staged = qualifying(responses)
+    series as written, counting a repeated bar time once at its first place. ``bar`` is its JSON
+    text, numbers spelt as they were."""
+    staged = qualifying(responses, exact=True)
     keys = F.array_distinct(F.json_object_keys(last_member_text(F.col("body"), F.col("label"))))
     positions = F.map_from_arrays(keys, F.sequence(F.lit(0), F.greatest(F.size(keys) - 1, F.lit(0))))
     return staged.select(
         "response_id", positions.alias("positions"), F.explode("series_map").alias("timestamp", "bar")
-    ).select("response_id", "timestamp", F.element_at("positions", F.col("timestamp")).cast("int").alias("position"), "bar")
+    ).select("response_id", "timestamp", F.element_at("positions", F.col("timestamp")).cast("int").alias("position"), exact_text(F.col("bar")).alias("bar"))
 
 
 def raw_bars(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Exploded bars renamed to open..volume as text; bars that are not objects or lack
     a field get ``reject_reason`` and NULL fields."""
-    staged = quote_bar_columns(explode_series(responses, keep))
+    staged = quote_bar_columns(explode_series(responses, keep, exact=True))
     reason = F.when(F.col("reject_reason").isin("not_object", "missing_field"), F.col("reject_reason"))
     return staged.select("response_id", *keep, "timestamp", *[F.col("raw_" + b).alias(b) for b in BAR_FIELDS],
                          reason.alias("reject_reason"))
 
 
-def typed_bars(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_bars(responses: DataFrame, keep: tuple[str, ...] = (), strings_only: bool = False) -> DataFrame:
     """Exploded bars converted to float prices and integer volume; a bar with any field
-    missing or not converting gets ``reject_reason`` and NULL values."""
-    staged = quote_bar_columns(explode_series(responses, keep))
+    missing or not converting gets ``reject_reason`` and NULL values. With ``strings_only``,
+    JSON numbers do not convert."""
+    staged = quote_bar_columns(explode_series(responses, keep, exact=strings_only))
     return staged.select("response_id", *keep, "timestamp", *BAR_FIELDS, "reject_reason")
 
 
-def accepted_typed_bars(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def accepted_typed_bars(responses: DataFrame, keep: tuple[str, ...] = (), strings_only: bool = False) -> DataFrame:
     """Typed bars whose five fields all convert."""
-    return filter_computed(typed_bars(responses, keep), F.col("reject_reason").isNull()).drop("reject_reason")
+    return filter_computed(typed_bars(responses, keep, strings_only), F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def encode_messages(typed: DataFrame) -> DataFrame:

@@ -214,7 +214,7 @@ def structured_response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("kafka_value").alias("body"),
     )
     docs = filter_computed(docs, F.col("symbol").isNotNull() & F.col("interval").isNotNull())
-    bars = accepted_typed_bars(docs, keep=("symbol", "interval"))
+    bars = accepted_typed_bars(docs, keep=("symbol", "interval"), strings_only=True)
     return bars.select(F.col("response_id").alias("id"), "symbol", "interval", "timestamp",
                        "open", "high", "low", "close", "volume")
 

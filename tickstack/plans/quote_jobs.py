@@ -37,8 +37,7 @@ def series_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per bar time of each qualifying document, with its written position and
     the bar's JSON."""
     configure(spark)
-    out = q.written_positions(responses(spark, tables_dir))
-    return out.select("response_id", "timestamp", "position", F.to_json("bar").alias("bar"))
+    return q.written_positions(responses(spark, tables_dir))
 
 
 def bars_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def _publish_bars(spark: SparkSession, tables_dir: str, typed: bool, topic: Topi
     topic = topic or TopicRef(path=f"{out_dir}/topic")
     # Counts are observed while the job's own actions run: no extra passes.
     bar_counts, response_counts = Observation("bars"), Observation("responses")
-    bars = q.typed_bars(resp) if typed else q.raw_bars(resp)
+    bars = q.typed_bars(resp, strings_only=True) if typed else q.raw_bars(resp)
     bars = bars.observe(bar_counts, F.count_if(F.col("reject_reason").isNull()).alias("published"),
                         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_bars"))
     # The exploded bars feed the topic and the rejects; checkpointing reads the documents once.
@@ -154,7 +153,7 @@ def bar_sanity_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted typed bars checked for consistent prices and volume; passing and
     quarantined bars are written to separate tables."""
     configure(spark)
-    checked = q.accepted_typed_bars(responses(spark, tables_dir)).withColumn("reason", q.sanity_reason())
+    checked = q.accepted_typed_bars(responses(spark, tables_dir), strings_only=True).withColumn("reason", q.sanity_reason())
     out_dir = run_dir(spark, "bar_sanity_quarantine")
     checked = checked.checkpoint()
     passing = overwrite(checked.filter(F.col("reason").isNull()), f"{out_dir}/passing").read(spark)
