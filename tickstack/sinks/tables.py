@@ -125,6 +125,19 @@ def append(df: DataFrame, target: TableRef | str, partition_by: tuple[str, ...]
     return target
 
 
+def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str) -> DataFrame:
+    """Append to the file table at ``path``, partitioned by ``partition``, those of ``rows`` whose
+    ``keys`` it lacks, and return the table. Only partitions that ``rows`` have are searched, so
+    equal keys must lie in equal partitions. A run that broke off can be repeated."""
+    rows = rows.checkpoint()
+    if TableRef(path=path).exists(spark):
+        touched = [row[0] for row in rows.select(partition).distinct().collect()]
+        stored = spark.read.parquet(path).filter(F.col(partition).isin(touched)).select(*keys)
+        rows = rows.join(stored, keys, "left_anti")
+    append(rows.hint("rebalance", partition), path, (partition,))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition: str,
                       combine=None) -> DataFrame:
     """Merge ``updates`` into the file table at ``path``, partitioned by ``partition``,
