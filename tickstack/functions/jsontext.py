@@ -128,21 +128,41 @@ def string_or_literal(value: Column) -> Column:
     return F.when(text.startswith(NUMBER_MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text)
 
 
-def canonical_json(text: Column) -> Column:
-    """Text of a strict JSON value with members in name order and each number in one spelling,
-    NULL for other texts.
-
-    :func:`json_text` already writes 1.50 as 1.5, but 1e3 as 1000.0, since a number with an
-    exponent is a double. Such numbers are written like the others where 38 digits can hold them."""
-    written = json_text(strict_json(text))
+def number_by_value(literal: Column) -> Column:
+    """One spelling for all JSON number literals of equal value: plain digits where 38 of them
+    suffice, as :func:`json_text` writes decimals, else digits and an exponent."""
+    digits = F.regexp_replace(literal, r"^-?([0-9]+)(?:\.([0-9]+))?.*$", "$1$2")
+    fraction = F.length(F.regexp_extract(literal, r"\.([0-9]+)", 1))
+    exponent = F.coalesce(F.regexp_extract(literal, r"[eE]([-+]?[0-9]+)", 1).try_cast("decimal(38,0)"), F.lit(0))
+    core = F.regexp_replace(digits, r"^0+|0+$", "")
+    zeros = F.length(F.regexp_extract(digits, r"(0*)$", 1))
+    parts = F.struct(core.alias("core"), (exponent - fraction + zeros).alias("shift"), F.when(literal.startswith("-"), "-").otherwise("").alias("sign"))
+
+    def spelt(part: Column) -> Column:
+        core, shift, sign = part["core"], part["shift"], part["sign"]
+        size = F.length(core)
+        few = (size + F.greatest(shift, F.lit(0)) <= 38) & (shift >= -38)
+        moved = shift.cast("int")
+        whole = F.concat(core, F.repeat(F.lit("0"), moved))
+        padded = F.lpad(core, F.greatest(size, 1 - moved), "0")
+        point = F.length(padded) + moved
+        broken = F.concat(F.substring(padded, F.lit(1), point), F.lit("."), F.substring(padded, point + 1, F.length(padded)))
+        return F.when(core == "", "0").when(few, F.concat(sign, F.when(moved >= 0, whole).otherwise(broken))).otherwise(F.concat(sign, core, F.lit("e"), shift.cast("string")))
+
+    # A one-element array gives the parts a name, so that they are worked out once.
+    return F.transform(F.array(parts), spelt)[0]
 
-    def respelled(token: Column) -> Column:
-        exact = token.try_cast("decimal(38,19)")
-        same = token.rlike(r"^-?\d.*(\.0$|E)") & (exact.cast("double") == token.try_cast("double"))
-        return F.when(same, F.regexp_replace(exact.cast("string"), r"\.?0+$", "")).otherwise(token)
 
-    tokens = F.regexp_extract_all(written, F.lit(r'("(?:[^"\\]++|\\.)*+"|-?\d[\d.E+-]*|[^"\d-]+)'), F.lit(1))
-    return F.when(text.rlike(r"\d[eE][+-]?\d"), F.array_join(F.transform(tokens, respelled), "")).otherwise(written)
+def canonical_json(text: Column) -> Column:
+    """Text of a strict JSON value with members in name order and numbers of equal value spelt
+    alike, NULL for other texts.
+
+    :func:`json_text` does so for all numbers but those with an exponent or more than 38 digits."""
+    value = strict_json(text)
+    exact = exact_text(with_exact_numbers(value, text))
+    tokens = F.regexp_extract_all(exact, F.lit(rf'({_STRING}|-?[0-9][-+.0-9eE]*|[^"0-9-]+)'), F.lit(1))
+    respelt = F.transform(tokens, lambda token: F.when(token.rlike("^[-0-9]"), number_by_value(token)).otherwise(token))
+    return F.when(text.rlike(r"[0-9][eE][-+]?[0-9]|[0-9.]{38}"), F.array_join(respelt, "")).otherwise(json_text(value))
 
 
 def last_member_text(text: Column, name: Column) -> Column:
