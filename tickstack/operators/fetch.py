@@ -8,14 +8,17 @@ responses instead, as a join.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickstack.functions.jsontext import strict_json, text_kind
+from tickstack.sinks.tables import append, read_or_empty
 
 FETCH_SCHEMA = "request_id bigint, symbol string, interval string, answered boolean, status int, body string, error string"
 
@@ -27,33 +30,32 @@ Transport = Callable[[str, str], tuple[int, str]]
 def fetch(requests: DataFrame, transport: Transport, on_error: str = "skip", partitions: int | None = None,
           attempts: int = 1) -> DataFrame:
     """Fetch one document per distinct ``request_id``, trying each up to ``attempts``
-    times. A request whose every attempt fails is kept as an unanswered row with the
+    times. Orders are spread over ``partitions`` tasks, by default one per core of the cluster,
+    and each answer leaves its task before the next order is sent. A request whose every attempt fails is kept as an unanswered row with the
     last error (``on_error="skip"``) or fails the run (``"fail"``)."""
     if on_error not in ("skip", "fail"):
         raise ValueError("on_error must be 'skip' or 'fail'")
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
     orders = requests.dropDuplicates(["request_id"]).select("request_id", "symbol", "interval")
-    if partitions:
-        orders = orders.repartition(partitions)
+    orders = orders.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
+    columns = ["request_id", "symbol", "interval", "answered", "status", "body", "error"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for rid, symbol, interval in zip(batch["request_id"], batch["symbol"], batch["interval"]):
                 for attempt in range(attempts):
                     try:
                         status, body = transport(symbol, interval)
-                        out.append((rid, symbol, interval, True, status, body, None))
+                        answer = (rid, symbol, interval, True, status, body, None)
                         break
                     except Exception as exc:
                         if attempt + 1 < attempts:
                             continue
                         if on_error == "fail":
                             raise
-                        out.append((rid, symbol, interval, False, None, None, str(exc)))
-            yield pd.DataFrame(out, columns=["request_id", "symbol", "interval", "answered", "status", "body", "error"]).astype(
-                {"status": "Int32"})
+                        answer = (rid, symbol, interval, False, None, None, str(exc))
+                yield pd.DataFrame([answer], columns=columns).astype({"status": "Int32"})
 
     return orders.mapInPandas(run, FETCH_SCHEMA)
 
@@ -88,6 +90,69 @@ def replay_attempts(requests: DataFrame, responses: DataFrame, attempts: int = 3
     return orders.join(chosen.drop("response_id"), "request_id", "left")
 
 
+# Takes orders (request_id, symbol, interval, attempt) and returns what each attempt brought:
+# request_id, attempt, response_id, status, body and error.
+Provider = Callable[[DataFrame], DataFrame]
+
+
+def live_provider(transport: Transport, attempts: int = 3) -> Provider:
+    """Sends each order once through ``transport``; answers have no ``response_id``."""
+    def ask(orders: DataFrame) -> DataFrame:
+        # Orders with the same number of earlier attempts go together, so the number stays known.
+        rounds = [fetch(orders.filter(F.col("attempt") == n), transport).withColumn("attempt", F.lit(n)) for n in range(1, attempts + 1)]
+        return reduce(DataFrame.unionByName, rounds).select(
+            "request_id", "attempt", F.lit(None).cast("bigint").alias("response_id"), "status", "body", "error")
+
+    return ask
+
+
+def recorded_provider(responses: DataFrame) -> Provider:
+    """Answers an order's n-th attempt with its n-th recorded response, by ``fetched_at``, then
+    ``response_id``; once they are used up, an attempt gets no answer."""
+    order = Window.partitionBy("request_id").orderBy("fetched_at", "response_id")
+    numbers = responses.select("request_id", "response_id", F.row_number().over(order).alias("attempt"))
+
+    def ask(orders: DataFrame) -> DataFrame:
+        chosen = orders.select("request_id", "attempt").join(numbers, ["request_id", "attempt"], "left")
+        return chosen.join(responses.select("response_id", "status", "body", "error"), "response_id", "left").select(
+            "request_id", "attempt", "response_id", "status", "body", "error")
+
+    return ask
+
+
+ATTEMPTS_SCHEMA = ("request_id bigint, attempt int, response_id bigint, status int, body string, error string, "
+                   "succeeded boolean, tried_at timestamp")
+
+
+def fetch_until_closed(spark: SparkSession, requests: DataFrame, ask: Provider, log: str, attempts: int = 3,
+                       wait_seconds: float = 300, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Send each distinct order of ``requests`` until an attempt succeeds (status 200 and a JSON
+    object) or ``attempts`` have failed, and return the log of all attempts, documents included.
+
+    The log is a table at ``log`` that every round of attempts is added to. It is all that the job
+    remembers: started again, it asks only for orders that the log leaves open, and no order is
+    sent after its success. Between two attempts at an order it waits ``wait_seconds``."""
+    orders = requests.dropDuplicates(["request_id"]).select("request_id", "symbol", "interval")
+    while True:
+        tried = read_or_empty(spark, log, ATTEMPTS_SCHEMA).groupBy("request_id").agg(
+            F.count(F.lit(1)).alias("tries"), F.max("succeeded").alias("succeeded"), F.max("tried_at").alias("tried_at"))
+        left = orders.join(tried, "request_id", "left").fillna({"tries": 0, "succeeded": False})
+        left = left.filter(~F.col("succeeded") & (F.col("tries") < attempts))
+        waited = F.unix_micros(F.current_timestamp()) / 1e6 - F.unix_micros("tried_at") / 1e6
+        rest = F.greatest(F.lit(0.0), wait_seconds - F.coalesce(waited, F.lit(float("inf"))))
+        pause = left.agg(F.min(rest)).first()[0]
+        if pause is None:
+            return read_or_empty(spark, log, ATTEMPTS_SCHEMA)
+        if pause > 0:
+            sleep(pause)
+            continue
+        due = left.filter(rest == 0).select("request_id", "symbol", "interval", (F.col("tries") + 1).cast("int").alias("attempt"))
+        body = F.when(F.col("status") == 200, F.col("body"))
+        succeeded = F.coalesce((text_kind(body) == "object") & strict_json(body).isNotNull(), F.lit(False))
+        append(ask(due).select("request_id", "attempt", "response_id", "status", "body", "error", succeeded.alias("succeeded"),
+                               F.current_timestamp().alias("tried_at")), log)
+
+
 def http_transport(url_template: str, timeout: float = 10.0, headers: dict[str, str] | None = None) -> Transport:
     """A transport that GETs ``url_template.format(symbol=..., interval=...)`` and returns
     the status and body text. Credentials belong in the template or headers supplied

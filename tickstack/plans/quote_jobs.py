@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickstack.operators import quotes as q
-from tickstack.operators.fetch import replay_attempts, replay_fetch
+from tickstack.operators.fetch import Transport, fetch_until_closed, live_provider, recorded_provider, replay_attempts, replay_fetch
 from tickstack.session import configure, run_dir
 from tickstack.sinks.tables import overwrite
 from tickstack.sinks.topic import publish
@@ -132,6 +132,39 @@ def fetch_and_publish_quotes(spark: SparkSession, tables_dir: str, topic: TopicR
     return kept.select("request_id", "attempt", "timestamp", *q.PRICES, "volume")
 
 
+def resume_quote_fetch(spark: SparkSession, tables_dir: str, state_dir: str | None = None, wait_seconds: float = 0) -> DataFrame:
+    """Fetch the documents of all orders, over any number of runs with the same ``state_dir``, and
+    return the log of attempts. The recorded answers stand in for the provider, so by default
+    nothing waits. Orders that failed for good are listed in ``state_dir/failed_orders``."""
+    configure(spark)
+    state_dir = state_dir or run_dir(spark, "resume_quote_fetch")
+    provider = recorded_provider(responses(spark, tables_dir))
+    log = fetch_until_closed(spark, read_table(spark, tables_dir, "quote_requests"), provider, f"{state_dir}/attempts", wait_seconds=wait_seconds)
+    overwrite(failed_orders(log), f"{state_dir}/failed_orders")
+    return log.select("request_id", "attempt", "response_id", "status", "body", "succeeded")
+
+
+def failed_orders(log: DataFrame) -> DataFrame:
+    """Orders of a log of attempts that were closed without success, with the last status and error."""
+    last = F.max_by(F.struct("status", "error"), "attempt").alias("last")
+    closed = log.groupBy("request_id").agg(F.count(F.lit(1)).alias("attempts"), F.max("succeeded").alias("succeeded"), last)
+    return closed.filter(~F.col("succeeded")).select("request_id", "attempts", "last.*")
+
+
+def fetch_live_and_publish(spark: SparkSession, requests: DataFrame, transport: Transport, topic: TopicRef, state_dir: str,
+                           wait_seconds: float = 300, on_error: str = "skip") -> DataFrame:
+    """Fetch the documents of ``requests`` through ``transport``, trying each order up to three times,
+    and publish their bars once no order is open. Returns the published bars.
+
+    A job that broke off while fetching goes on with the same ``state_dir``, where the log of
+    attempts is kept; see :func:`publish_fetched` for what else is written there."""
+    configure(spark)
+    log = fetch_until_closed(spark, requests, live_provider(transport), f"{state_dir}/attempts", wait_seconds=wait_seconds)
+    orders = requests.dropDuplicates(["request_id"]).select("request_id", "symbol", "interval")
+    documents = log.filter("succeeded").select("request_id", "attempt", "status", "body")
+    return publish_fetched(spark, orders.join(documents, "request_id", "left"), topic, state_dir, on_error)
+
+
 def quote_source_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct fetch order with the document it got (the recorded answers stand
     in for the provider). The documents are stored so later steps do not fetch again."""
