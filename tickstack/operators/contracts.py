@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstack.functions.jsontext import strict_json, text_kind, with_members
+from tickstack.functions.jsontext import kind, strict_json, text_kind, with_members
 from tickstack.functions.planning import filter_computed
 
 STOCK_FIELDS = ("timestamp", "open", "high", "low", "close", "volume")
@@ -104,3 +104,32 @@ def latest_feature_values(records: DataFrame) -> DataFrame:
     winner = F.max_by(F.struct("value_text", "timestamp", "record_id"), F.struct("timestamp", "received_at", "record_id"))
     return rows.groupBy("feature_id", "feature_name").agg(winner.alias("w")).select(
         "feature_id", "feature_name", "w.value_text", "w.timestamp", "w.record_id")
+
+
+# Members of each record contract with the JSON types they may have; an optional one may be absent.
+STOCK_CONTRACT = {name: ("string",) for name in STOCK_FIELDS}
+FEATURE_CONTRACT = {"feature_id": ("string",), "feature_name": ("string",), "timestamp": ("integer",),
+                    "feature_value": ("null", "string", "integer", "number")}
+OPTIONAL = ("feature_value",)
+
+
+def contract_drift(records: DataFrame, payload: str, received: str, contract: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Where JSON objects in ``payload`` depart from ``contract``: one row per ``member``, ``issue`` and
+    ``json_type``, with the number of ``payloads`` and the first and last UTC day in ``received``.
+
+    A member that the contract lacks is ``new``, one of another type ``retyped``, and a required
+    one that is absent ``missing`` (without a type). Payloads that are no objects do not count."""
+    text = F.col(payload)
+    parsed = records.select(F.to_date(received).alias("day"), F.when(text_kind(text) == "object", strict_json(text)).alias("object"))
+    members = parsed.select("day", F.try_variant_get("object", "$", "map<string,variant>").alias("members"))
+    required = F.array(*[F.lit(name) for name in contract if name not in OPTIONAL])
+    absent = F.filter(required, lambda name: ~F.map_contains_key("members", name))
+    entries = F.concat(F.map_entries("members"), F.transform(absent, lambda name: F.struct(name.alias("key"), F.lit(None).cast("variant").alias("value"))))
+    typed = members.select("day", F.explode(entries).alias("entry")).select("day", F.col("entry.key").alias("member"), kind(F.col("entry.value")).alias("json_type"))
+    allowed = F.lit(False)
+    for name, types in contract.items():
+        allowed = allowed | ((F.col("member") == name) & F.col("json_type").isin(*types))
+    issue = F.when(F.col("json_type").isNull(), "missing").when(~F.col("member").isin(*contract), "new").when(~allowed, "retyped")
+    # The counts are few, so the contract is held against them rather than against every member.
+    counts = typed.groupBy("member", "json_type").agg(F.count(F.lit(1)).alias("payloads"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return counts.withColumn("issue", issue).filter(F.col("issue").isNotNull()).select("member", "issue", "json_type", "payloads", "first_day", "last_day")

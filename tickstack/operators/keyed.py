@@ -50,3 +50,19 @@ def in_range(view: DataFrame, lo: dt.datetime | str, hi: dt.datetime | str) -> D
     lo_c, hi_c = F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
     dates = (F.col("ingest_date") >= F.to_date(lo_c)) & (F.col("ingest_date") <= F.to_date(hi_c))
     return view.filter(dates & (F.col("ingested_at") >= lo_c) & (F.col("ingested_at") < hi_c))
+
+
+def view_changes(view: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What ``fresh`` writes change in the by-time ``view`` (kept with ``write_seq``): one row per id
+    that is new or whose last write is now another, with its ``old_ingested_at`` in the view.
+
+    A late write that loses to the one in the view changes nothing. Of the view, only ids and
+    order columns are read. An id that the view holds twice, as after a refresh that broke off,
+    counts with its older row."""
+    order = F.struct("ingested_at", "write_seq")
+    latest = merge_writes(fresh).filter(F.col("ingested_at").isNotNull() & F.col("id").isNotNull())
+    held = view.select("id", order.alias("held")).join(latest.select("id"), "id", "left_semi").groupBy("id").agg(
+        F.min("held").alias("oldest"), F.max("held").alias("newest"))
+    changed = latest.join(held, "id", "left").filter(F.col("newest").isNull() | ((F.col("newest") <= order) & (F.col("oldest") < order)))
+    return changed.select("id", F.col("oldest.ingested_at").alias("old_ingested_at"), F.to_date("ingested_at").alias("ingest_date"), "ingested_at",
+                          "kafka_key", "kafka_value", "created_at", "write_seq")

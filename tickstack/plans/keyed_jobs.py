@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickstack.operators import contracts as c
 from tickstack.operators import keyed as k
 from tickstack.session import configure, run_dir
-from tickstack.sinks.tables import overwrite
+from tickstack.sinks.tables import overwrite, replace_partitions, without_markers
 from tickstack.sources.tables import TABLE_COLUMNS, read_table, table_path
 from tickstack.streaming.state import VersionedTable
 
@@ -70,6 +70,45 @@ def view_range_scan(spark: SparkSession, tables_dir: str, lo: str | dt.datetime
     return k.in_range(view, lo, hi).select(*k.VIEW_COLUMNS)
 
 
+def write_view(writes: DataFrame, path: str) -> None:
+    """Write the by-time view of ``writes`` in the form that :func:`update_view` keeps up to date."""
+    state = k.merge_writes(writes)
+    view = k.by_time_view(state).join(state.select("id", "write_seq"), "id")
+    k.view_layout(view).write.mode("overwrite").partitionBy("ingest_date").parquet(path)
+
+
+def read_view(spark: SparkSession, path: str) -> DataFrame:
+    """The by-time view at ``path``, with the ``write_seq`` of each row."""
+    return without_markers(spark.read.schema(f"write_seq bigint, {k.VIEW_SCHEMA}").parquet(path), "id")
+
+
+def update_view(spark: SparkSession, fresh: DataFrame, path: str) -> DataFrame:
+    """Bring the by-time view at ``path`` up to date with the writes that arrived since its last
+    refresh, and return what changed. Only dates that lose or gain a row are rewritten, and
+    applying the same writes again alters nothing."""
+    configure(spark)
+    view = read_view(spark, path)
+    changes = k.view_changes(view, fresh).checkpoint()
+    dates = changes.select(F.explode(F.array(F.to_date("old_ingested_at"), "ingest_date")).alias("date")).distinct()
+    touched = [row["date"] for row in dates.filter(F.col("date").isNotNull()).collect()]
+    if touched:
+        stay = view.filter(F.col("ingest_date").isin(touched)).join(changes.select("id"), "id", "left_anti")
+        replace_partitions(stay.unionByName(changes.drop("old_ingested_at")), path, "ingest_date", touched)
+    return changes.drop("write_seq")
+
+
+def contract_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, missing and retyped members of archived bars and feature records, and since which day."""
+    configure(spark)
+    features = read_table(spark, tables_dir, "feature_records").dropDuplicates(["record_id"])
+    reports = {
+        "stock": c.contract_drift(read_table(spark, tables_dir, "archive_rows"), "kafka_value", "ingested_at", c.STOCK_CONTRACT),
+        "feature": c.contract_drift(features, "payload", "received_at", c.FEATURE_CONTRACT),
+    }
+    named = [report.select(F.lit(name).alias("contract"), "*") for name, report in reports.items()]
+    return named[0].unionByName(named[1])
+
+
 def conform_stock_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived payloads checked against the six-string stock record; valid rows and
     rejects are written to separate tables and returned together."""

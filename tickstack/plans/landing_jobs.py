@@ -16,6 +16,7 @@ from tickstack.operators.bars import landing_typed_bars as typed_landing_bars
 from tickstack.operators.lookups import by_key_list, by_keys, contains_fragment, has_key, in_time_range
 from tickstack.operators.quotes import accepted_typed_bars
 from tickstack.plans.incremental import IncrementalRefresh
+from tickstack.operators.sync import sync_copy
 from tickstack.session import configure, run_dir
 from tickstack.sinks.tables import TableRef, overwrite
 from tickstack.sources.relational import read_ranges
@@ -272,6 +273,14 @@ def table_overwrite(spark: SparkSession, tables_dir: str, target: TableRef | str
     return overwrite(daily_avg_volume_frame(landing(spark, tables_dir)), target, sources=(source,)).read(spark)
 
 
+def sync_processed_to_wide_store(spark: SparkSession, tables_dir: str, target: str, width: int = 1_000_000) -> DataFrame:
+    """Bring the copy of the landing rows with a payload at ``target`` up to date and return the
+    differences found. A second run finds none."""
+    configure(spark)
+    rows = ops.drop_null_payloads(landing(spark, tables_dir))
+    return sync_copy(spark, rows, target, (table_path(tables_dir, "landing_rows"),), width)
+
+
 def landing_incremental_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Append only landing rows above the stored high-water mark of id to the processed
     table, then store the new mark. Runs twice: the second run finds nothing new and

@@ -12,6 +12,7 @@ from tickstack.functions.jsontext import member, string_value, strict_json, text
 from tickstack.functions.planning import filter_computed
 from tickstack.operators import messages as m
 from tickstack.operators.bars import parse_payload
+from tickstack.operators.lasting_ids import extend_blocks, with_lasting_ids
 from tickstack.session import configure, run_dir
 from tickstack.sinks.tables import TableRef, append
 from tickstack.sinks.topic import publish
@@ -76,6 +77,14 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.offset_ids(decodable(spark, tables_dir), spans_from=envelope).select("topic", "partition", "offset", "id")
 
 
+def lasting_message_ids(spark: SparkSession, source: DataFrame, blocks: str) -> DataFrame:
+    """Serial ids for the decodable messages of ``source``. Those that an earlier run with the same
+    table ``blocks`` has met keep their ids; new ones get larger ids."""
+    configure(spark)
+    kept = filter_computed(m.decode(source), F.col("reject_reason").isNull())
+    return with_lasting_ids(kept.select("topic", "partition", "offset"), extend_blocks(spark, source, blocks))
+
+
 def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and partition: message count, offset range, time range and tombstones."""
     configure(spark)

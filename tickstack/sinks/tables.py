@@ -186,6 +186,24 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
     return spark.read.parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition: str, touched: list) -> None:
+    """Write ``rows`` over the partitions ``touched`` of the file table at ``path``; others stay.
+
+    Spark replaces only partitions that it writes rows to. So each of them also gets a marker, a
+    row that is null but for ``partition``, which lets a partition lose its last row;
+    :func:`without_markers` leaves them out."""
+    markers = rows.sparkSession.createDataFrame([(value,) for value in touched], rows.select(partition).schema)
+    # The rows may come from the partitions that they replace.
+    rows = rows.unionByName(markers, allowMissingColumns=True).checkpoint()
+    (rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
+def without_markers(table: DataFrame, key: str) -> DataFrame:
+    """A table written by :func:`replace_partitions`, whose rows all have a ``key``."""
+    return table.filter(F.col(key).isNotNull())
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """The table at ``path`` read with ``schema``; empty when nothing was ever written
     there (a stream with no input, a partitioned write of no rows)."""
