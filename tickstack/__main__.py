@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from tickstack.plans import bar_jobs, keyed_jobs, landing_jobs, message_jobs, progress_jobs, quote_jobs, stream_jobs
+from tickstack.plans import bar_jobs, feature_jobs, keyed_jobs, landing_jobs, message_jobs, progress_jobs, quote_jobs, repair_jobs, stream_jobs
 
-MODULES = (landing_jobs, quote_jobs, message_jobs, bar_jobs, keyed_jobs, progress_jobs, stream_jobs)
+MODULES = (landing_jobs, quote_jobs, message_jobs, bar_jobs, keyed_jobs, feature_jobs, repair_jobs, progress_jobs, stream_jobs)
 # Readers shared by the jobs; they return inputs, not results.
 READERS = {"landing", "responses", "messages", "writes", "bars", "decodable"}
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstack.functions.jsontext import kind, member, strict_json, text_kind
+from tickstack.functions.jsontext import NUMBER_MARK, kind, member, number_by_value, strict_json, text_kind, with_exact_numbers
 from tickstack.functions.planning import filter_computed
 
 
@@ -41,29 +41,41 @@ def at_instant(df: DataFrame, t: dt.datetime, column: str = "ingested_at") -> Da
     return in_time_range(df, t, t + dt.timedelta(microseconds=1), column)
 
 
-def _matcher(fragment: Any):
+def _matcher(fragment: Any, exact: bool):
     """One-argument predicate for ``exists``: an array element contains ``fragment``."""
-    return lambda element: _contains(element, fragment)
+    return lambda element: _contains(element, fragment, exact)
 
 
-def _contains(value: Column, fragment: Any) -> Column:
-    """Condition that the VARIANT ``value`` contains the JSON ``fragment``."""
+def _has_long_number(fragment: Any) -> bool:
+    """Whether a number in ``fragment`` has more than 38 digits, which a VARIANT would round."""
+    if isinstance(fragment, (dict, list)):
+        return any(map(_has_long_number, fragment.values() if isinstance(fragment, dict) else fragment))
+    return isinstance(fragment, (int, float)) and abs(fragment) >= 10**38
+
+
+def _contains(value: Column, fragment: Any, exact: bool = False) -> Column:
+    """Condition that the VARIANT ``value`` contains the JSON ``fragment``. With ``exact``, numbers in
+    ``value`` are marked strings of their spelling (:func:`with_exact_numbers`)."""
     k = kind(value)
     if isinstance(fragment, dict):
         cond = k == "object"
         for name, sub in fragment.items():
-            cond = cond & _contains(member(value, name), sub)
+            cond = cond & _contains(member(value, name), sub, exact)
         return cond
     if isinstance(fragment, list):
         cond = k == "array"
         items = F.try_variant_get(value, "$", "array<variant>")
         for sub in fragment:
-            cond = cond & F.exists(items, _matcher(sub))
+            cond = cond & F.exists(items, _matcher(sub, exact))
         return cond
     if fragment is None:
         return F.coalesce(k == "null", F.lit(False))
     if isinstance(fragment, bool):
         return (k == "boolean") & (F.try_variant_get(value, "$", "boolean") == F.lit(fragment))
+    if isinstance(fragment, (int, float)) and exact:
+        text = F.try_variant_get(value, "$", "string")
+        same = number_by_value(F.substring(text, 2, 2**31 - 1)) == number_by_value(F.lit(str(fragment)))
+        return (k == "string") & text.startswith(NUMBER_MARK) & same
     if isinstance(fragment, (int, float)):
         # Two integers are compared digit by digit, all other numbers as doubles.
         whole = isinstance(fragment, int) & (k == "integer")
@@ -91,6 +103,8 @@ def contains_fragment(landing: DataFrame, fragment: str | Any) -> DataFrame:
     by value and never equal strings. Unparsable and NULL payloads never match.
     The payload is parsed once into a column that the containment test reads."""
     frag = json.loads(fragment) if isinstance(fragment, str) else fragment
-    staged = landing.withColumn("_payload", strict_json(F.col("kafka_value")))
-    cond = _contains(F.col("_payload"), frag)
+    staged, exact = landing.withColumn("_payload", strict_json(F.col("kafka_value"))), _has_long_number(frag)
+    if exact:
+        staged = staged.withColumn("_payload", with_exact_numbers(F.col("_payload"), F.col("kafka_value")))
+    cond = _contains(F.col("_payload"), frag, exact)
     return filter_computed(staged, F.coalesce(cond, F.lit(False))).drop("_payload")

@@ -263,6 +263,8 @@ def append_to_landing(spark: SparkSession, decoded: DataFrame, target: str | Tab
     rising with offset (block sizes from ``offsets`` when given, the raw messages the
     batch was decoded from); a JDBC table assigns ids itself (a serial column)."""
     ref = target if isinstance(target, TableRef) else TableRef(path=target)
+    # Both parts and their ids come from one decoding.
+    decoded = decoded.select("topic", "partition", "offset", "kafka_key", "kafka_value", "reject_reason").checkpoint()
     append(filter_computed(decoded, F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "reject_reason", F.current_timestamp().alias("quarantined_at")), quarantine)
     kept = filter_computed(decoded, F.col("reject_reason").isNull())

@@ -29,10 +29,13 @@ def read_ranges(spark: SparkSession, source: TableRef, column: str, partitions:
         upper = bounds[1] if upper is None else upper
     if lower is None:
         return source.read(spark)
-    return (
-        spark.read.format("jdbc")
-        .options(url=source.url, dbtable=source.table, partitionColumn=column, lowerBound=str(lower),
-                 upperBound=str(max(upper, lower + 1)), numPartitions=str(partitions), fetchsize=str(fetchsize),
-                 **source.options)
-        .load()
-    )
+    return spark.read.format("jdbc").options(**range_options(source, column, partitions, lower, upper, fetchsize)).load()
+
+
+def range_options(source: TableRef, column: str, partitions: int, lower: int, upper: int, fetchsize: int = 10000) -> dict[str, str]:
+    """Options with which Spark's JDBC reader splits ``source`` into ranges of ``column``. They need
+    two different bounds; the source's own options come last."""
+    return {
+        "url": source.url, "dbtable": source.table, "partitionColumn": column, "lowerBound": str(lower),
+        "upperBound": str(max(upper, lower + 1)), "numPartitions": str(partitions), "fetchsize": str(fetchsize), **source.options,
+    }
