@@ -9,8 +9,10 @@ puts them at their positions in the documents.
 from __future__ import annotations
 
 import hashlib
+import sys
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, groupby
 
 import numpy as np
@@ -19,11 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstack.llm.words import COUNTED_WORDS, encode, encoded_words, frequent_words, load, split, tokenizer_file
+from tickstack.llm.words import encode, encoded_words, frequent_words, load, split, tokenizer_file
 from tickstack.sources.tables import table_path
 
 FREQUENT_WORDS = 300_000
 
+# A task that encodes rare words keeps about this many bytes of them at hand.
+CACHE_BYTES = 16 << 20
+
 # A chunk ends with the document that brings it to this many characters.
 CHUNK_CHARS = 2 << 20
 
@@ -86,18 +91,20 @@ def _encode_rare(chunks: DataFrame, definition: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pc.list_parent_indices(rare)), part, words], ["key", "part", "words"])
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = load(definition), {}
+        # Ids are kept as bytes, which take a fraction of the room of lists.
+        tokenizer, known, size = load(definition), {}, 0
         for batch in batches:
             sizes, found = [], []
             for packed in batch.column("words").to_pylist():
                 words = zlib.decompress(packed).decode().split(" ")
-                if len(known) > COUNTED_WORDS:
-                    known.clear()
+                if size > CACHE_BYTES:
+                    known, size = {}, 0
                 for word in words:
                     if word not in known:
-                        known[word] = encode(tokenizer, word)
-                sizes.append(_packed(np.array([len(known[word]) for word in words])))
-                found.append(_packed(np.fromiter(chain.from_iterable(known[word] for word in words), np.int64)))
+                        known[word] = np.array(encode(tokenizer, word), "<u4").tobytes()
+                        size += sys.getsizeof(word) + sys.getsizeof(known[word]) + 100
+                sizes.append(_packed(np.array([len(known[word]) // 4 for word in words])))
+                found.append(_packed(np.frombuffer(b"".join([known[word] for word in words]), "<u4")))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.binary()), pa.array(found, pa.binary())], ["key", "part", "sizes", "ids"])
 
     # Taking whole chunks here lets Spark read the shuffled ones again instead of making them twice.
@@ -137,6 +144,13 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     return _joined(found, list(frequent.values()), docs.schema["doc_id"].dataType.simpleString())
 
 
+@lru_cache(maxsize=2)
+def _pieces(definition: str) -> pa.Array:
+    """The tokenizer's pieces by id; one table per process."""
+    tokenizer = load(definition)
+    return pa.array([tokenizer.id_to_token(number) for number in range(tokenizer.get_vocab_size())], pa.string())
+
+
 def decode(ids: Column, definition: str) -> Column:
     """Text of token ids, special tokens included: each id joined with its piece of the
     vocabulary. Raises ValueError for a tokenizer that does more than set blanks between
@@ -148,9 +162,7 @@ def decode(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        known = load(definition)
-        pieces = pa.array([known.id_to_token(number) for number in range(known.get_vocab_size())], pa.string())
-        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces.take(lists.values)), " ")
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, _pieces(definition).take(lists.values)), " ")
 
     return text(ids)
 

@@ -9,6 +9,7 @@ both the item's question and its answer.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ LEAST_SCORE = 0.75
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
 
+# Shorter items, such as a mere "Yes", are not looked for: ordinary texts hold them by chance.
+LEAST_WORDS = 4
+
 # Items in one index, and in one of its blocks.
 INDEX_ITEMS = 20_000
 BLOCK = 16
@@ -52,6 +56,25 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (" ".join(question), answer) if question else (answer, "")
 
 
+class Frequencies:
+    """In how many items each word occurs, and their mean length, over all parts of a benchmark."""
+
+    def __init__(self, parts: Iterable[list[tuple[int, str]]]):
+        self.terms, self.spread, self.items, length = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, 0
+        for part in parts:
+            texts = [words for _, text in part if len(words := _words(text)) >= LEAST_WORDS]
+            self.items, length = self.items + len(texts), length + sum(map(len, texts))
+            terms, spread = np.unique(np.concatenate([self.terms[:0], *map(np.unique, texts)]), return_counts=True)
+            merged, places = np.unique(np.concatenate([self.terms, terms]), return_inverse=True)
+            self.terms, self.spread = merged, np.bincount(places, np.concatenate([self.spread, spread]), len(merged)).astype(np.int64)
+        self.mean_length = length / max(1, self.items)
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        """BM25 weight of each of ``terms``, which all occur."""
+        spread = self.spread[np.searchsorted(self.terms, terms)]
+        return np.log(1 + (self.items - spread + 0.5) / (spread + 0.5))
+
+
 class ItemIndex:
     """Inverted index of benchmark items, with BM25 impacts as shares of each item's best score.
 
@@ -60,14 +83,16 @@ class ItemIndex:
     the long ones.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
-        items = sorted(((len(words), item, text, words) for item, text in items if len(words := _words(text))), key=lambda row: row[:3])
+    def __init__(self, items: list[tuple[int, str]], whole: Frequencies | None = None):
+        """``whole`` has the word counts of the whole benchmark, if ``items`` are only a part of it."""
+        whole = whole or Frequencies([items])
+        items = sorted(((len(words), item, text, words) for item, text in items if len(words := _words(text)) >= LEAST_WORDS), key=lambda row: row[:3])
         self.items = [item for _, item, *_ in items]
         self.parts = [[(len(w), _shingles(w)) for w in map(_words, question_and_answer(text))] for *_, text, _ in items]
         self.lengths = [length for length, *_ in items]
         counts = [np.unique(words, return_counts=True) for *_, words in items]
-        self.terms, spread = np.unique(np.concatenate([np.zeros(0, np.uint64), *(terms for terms, _ in counts)]), return_counts=True)
-        rarity = np.log(1 + (len(items) - spread + 0.5) / (spread + 0.5))
+        self.terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *(terms for terms, _ in counts)]))
+        rarity = whole.rarity(self.terms)
         # For each block, the impacts of its terms on each item; the row after the last term is
         # for words that are no term.
         self.blocks = []
@@ -75,7 +100,7 @@ class ItemIndex:
             impacts = np.zeros((len(self.terms) + 1, min(BLOCK, len(items) - start)), np.float32)
             for column, (terms, found) in enumerate(counts[start : start + BLOCK]):
                 at = np.searchsorted(self.terms, terms)
-                relative = self.lengths[start + column] / np.mean(self.lengths)
+                relative = self.lengths[start + column] / whole.mean_length
                 impact = rarity[at] * found * (K1 + 1) / (found + K1 * (1 - B + B * relative))
                 impacts[at, column] = impact / impact.sum()
             self.blocks.append((start, impacts, impacts.max(axis=1)))
@@ -150,12 +175,14 @@ def leaks(text: Column, index: ItemIndex) -> Column:
 
 
 def indexes(benchmark: DataFrame) -> list[ItemIndex]:
-    """Indexes of all items with a text. Each is small enough for every task to hold; a larger
+    """Indexes of all items of ``LEAST_WORDS`` words or more. Each is small enough for every task to hold; a larger
     benchmark gives more of them, and each reads the documents once."""
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
     parts = -(-items.count() // INDEX_ITEMS)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, parts)))
-    return [ItemIndex(sorted(map(tuple, items.where(part == number).collect()))) for number in range(parts)]
+    dealt = [sorted(map(tuple, items.where(part == number).collect())) for number in range(parts)]
+    whole = Frequencies(dealt)
+    return [ItemIndex(group, whole) for group in dealt]
 
 
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,9 +83,9 @@ def similar(a: Column, b: Column) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """All lines of ``docs`` but blank ones: doc_id, copy (a hash of the document's text), line
+    """All lines of ``docs`` but blank ones, which have nothing but ASCII white space: doc_id, copy (a hash of the document's text), line
     (number from 0), text, and the line's names ``id`` and ``check``."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "text")).where("trim(text) != ''")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return lines.withColumns(dict(zip(("id", "check"), line_ids(F.col("text")))))
 
 
