@@ -11,14 +11,14 @@ from __future__ import annotations
 import hashlib
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstack.llm.words import encode, encoded_words, frequent_words, load, split, tokenizer_file
@@ -26,6 +26,9 @@ from tickstack.sources.tables import table_path
 
 FREQUENT_WORDS = 300_000
 
+# Columns made of the token ids of documents.
+Result = Callable[[pa.ListArray], dict[str, pa.Array]]
+
 # A task that encodes rare words keeps about this many bytes of them at hand.
 CACHE_BYTES = 16 << 20
 
@@ -113,8 +116,9 @@ def _encode_rare(chunks: DataFrame, definition: str) -> DataFrame:
     return encoded.groupBy("key").agg(F.collect_set(F.struct("part", "sizes", "ids")).alias("found"))
 
 
-def _joined(chunks: DataFrame, frequent: list[list[int]], kind: str) -> DataFrame:
-    """doc_id and ids of each document of ``chunks``, whose rare words' ids are in found."""
+def _joined(chunks: DataFrame, frequent: list[list[int]], kind: str, result: Result, fields: str) -> DataFrame:
+    """doc_id and the ``result`` of the ids of each document of ``chunks``, whose rare words' ids are
+    in found."""
     frequent_sizes, frequent_ids = np.array([*map(len, frequent)], np.int64), np.array([*chain.from_iterable(frequent)], np.int32)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,20 +132,24 @@ def _joined(chunks: DataFrame, frequent: list[list[int]], kind: str) -> DataFram
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 ids = table[np.arange(ends[-1]) + np.repeat(starts[numbers] - ends[:-1], lengths)]
                 texts = np.concatenate([[0], np.cumsum(_unpacked(batch.column("sizes")[at].as_py()))]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[at].values, pa.ListArray.from_arrays(pa.array(ends[texts], pa.int32()), pa.array(ids))], ["doc_id", "ids"])
+                results = result(pa.ListArray.from_arrays(pa.array(ends[texts], pa.int32()), pa.array(ids)))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[at].values, *results.values()], ["doc_id", *results])
 
-    return chunks.mapInArrow(join, f"doc_id {kind}, ids array<int>")
+    return chunks.mapInArrow(join, f"doc_id {kind}, {fields}")
 
 
-def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, result: Result = lambda ids: {"ids": ids}, fields: str = "ids array<int>") -> DataFrame:
     """doc_id and ids (token ids of the whole text, without added special tokens) of every row
-    of ``docs`` (doc_id, text); no ids for a null or empty text. Repeated rows stay."""
+    of ``docs`` (doc_id, text); no ids for a null or empty text. Repeated rows stay.
+
+    In place of the ids, ``result`` can give other columns, named in ``fields``. It runs where a
+    chunk's ids are put together, so that they need not be sent on."""
     frequent = encoded_words(frequent_words(docs, FREQUENT_WORDS), definition)
     # More parts than tasks, so that each task gets about as many.
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = _chunks(docs, {word: rank for rank, word in enumerate(frequent)}, parts).repartition("key")
     found = chunks.join(_encode_rare(chunks, definition), "key", "left")
-    return _joined(found, list(frequent.values()), docs.schema["doc_id"].dataType.simpleString())
+    return _joined(found, list(frequent.values()), docs.schema["doc_id"].dataType.simpleString(), result, fields)
 
 
 @lru_cache(maxsize=2)
@@ -151,40 +159,35 @@ def _pieces(definition: str) -> pa.Array:
     return pa.array([tokenizer.id_to_token(number) for number in range(tokenizer.get_vocab_size())], pa.string())
 
 
-def decode(ids: Column, definition: str) -> Column:
-    """Text of token ids, special tokens included: each id joined with its piece of the
-    vocabulary. Raises ValueError for a tokenizer that does more than set blanks between
-    pieces."""
+def decoder(definition: str) -> Callable[[pa.ListArray], pa.Array]:
+    """Turns lists of token ids into texts, special tokens included: each id is joined with its
+    piece of the vocabulary. Raises ValueError for a tokenizer that does more than set blanks
+    between pieces."""
     tokenizer = load(definition)
     probe = encode(tokenizer, "Decoding, unquestionably!")
     if tokenizer.decode(probe, skip_special_tokens=False) != " ".join(map(tokenizer.id_to_token, probe)):
         raise ValueError("this tokenizer does not decode piece by piece")
+    return lambda lists: pc.binary_join(pa.ListArray.from_arrays(lists.offsets, _pieces(definition).take(lists.values)), " ")
 
-    @F.arrow_udf("string")
-    def text(lists: pa.Array) -> pa.Array:
-        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, _pieces(definition).take(lists.values)), " ")
 
-    return text(ids)
+def _digests(parts: Iterable[bytes]) -> pa.Array:
+    return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers, in lowercase hex."""
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """doc_id, n_tokens, and SHA-256 digests in lowercase hex of the ids, as little-endian unsigned
+    32-bit integers, and of the text decoded from them."""
+    decode = decoder(definition)
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
+    def digests(lists: pa.ListArray) -> dict[str, pa.Array]:
         values, offsets = np.asarray(lists.values).astype("<u4"), np.asarray(lists.offsets)
-        return pa.array([hashlib.sha256(values[start:end].tobytes()).hexdigest() for start, end in zip(offsets, offsets[1:])], pa.string())
-
-    return digest(ids)
-
+        return {
+            "n_tokens": pa.array(np.diff(offsets).astype(np.int64)),
+            "ids_sha256": _digests(values[start:end].tobytes() for start, end in zip(offsets, offsets[1:])),
+            "decoded_sha256": _digests(text.as_py() for text in decode(lists).cast(pa.binary())),
+        }
 
-def round_trip(docs: DataFrame, definition: str) -> DataFrame:
-    """doc_id, n_tokens, and digests of the ids and of the text decoded from them."""
-    encoded = encode_texts(docs, definition)
-    digests = encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"), decode(F.col("ids"), definition).alias("decoded")
-    )
-    return digests.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return encode_texts(docs, definition, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,5 +198,9 @@ def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, n_tokens, ids and decoded text of every row of ``docs``."""
     definition = tokenizer_file()
-    encoded = encode_texts(docs, definition)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", decode(F.col("ids"), definition).alias("decoded"))
+    decode = decoder(definition)
+
+    def results(lists: pa.ListArray) -> dict[str, pa.Array]:
+        return {"n_tokens": pc.list_value_length(lists).cast(pa.int64()), "ids": lists, "decoded": decode(lists)}
+
+    return encode_texts(docs, definition, results, "n_tokens long, ids array<int>, decoded string")
