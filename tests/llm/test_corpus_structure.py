@@ -166,3 +166,11 @@ def test_trie_matches_a_plain_one(spark, monkeypatch):
         got = {(row["conv_id"], row["depth"]): tuple(row[name] for name in ("parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "sha256")) for row in found}
         assert len(found) == len(got) and got == expected
     assert trie(prefixes(turns.limit(0)), ids.limit(0)).count() == 0
+
+
+def test_links_between_any_members_join_components(spark):
+    from tickstack.llm.sketch_dedup import merged
+
+    roots = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6), (7, 6)], "node long, root long")
+    got = {row["node"]: row["root"] for row in merged(roots, spark.createDataFrame([(2, 4), (5, 7)], "a long, b long")).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 5}

@@ -7,6 +7,7 @@ estimates their similarity, and the exact Jaccard similarity of the whole sets d
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -123,32 +124,42 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _with_both(pairs, sets, "values").where(100 * both >= SIMILARITY * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
-def _split(lists: DataFrame, roots: DataFrame) -> DataFrame:
+def split(lists: DataFrame, roots: DataFrame) -> DataFrame:
     """The lists whose sets are in different components, with the ``root`` of each set."""
     members = lists.join(roots, "node")
     split = members.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     return saved(members.join(split.select("value"), "value"))
 
 
-def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """``roots`` after joining the components that ``links`` (a, b) connect."""
-    moved = components(links).toDF("root", "new")
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after joining the components that ``links`` (a, b) between any of their nodes connect."""
+    for side in "ab":
+        links = links.join(roots.toDF(side, f"root_{side}"), side)
+    moved = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "new")
     return saved(roots.join(moved, "root", "left").select("node", F.coalesce("new", "root").alias("root")))
 
 
-def _families(members: DataFrame) -> DataFrame:
+def families(members: DataFrame) -> DataFrame:
     """Lists whose first sets are in one component make a family: ``family``, ``node``, and
     ``outside`` for sets that are not in this component."""
     first = members.where("rank = 1").select("value", F.col("root").alias("family"))
     return saved(members.join(first, "value").select("family", "node", (F.col("root") != F.col("family")).alias("outside")).distinct())
 
 
-def _compared_in_blocks(family: DataFrame, sets: DataFrame, whole: bool) -> DataFrame:
+def _listed(values: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.asarray(row.values) for row in values]
+
+
+def compared_in_blocks(
+    family: DataFrame, sets: DataFrame, whole: bool, size: str = "size(values)", read: Callable[[pa.ChunkedArray], list[np.ndarray]] = _listed
+) -> DataFrame:
     """Edges that connect the sets of each family just as the links of its outsiders would.
 
     Outsiders and members are dealt into blocks of bounded size, and each task compares two
-    blocks. Unless ``whole``, the sets are sketches, and all pairs count that these do not rule out."""
-    sized = sets.withColumn("load", F.greatest(F.size("values"), F.lit(BLOCK_VALUES // 256)))
+    blocks. Unless ``whole``, the sets are sketches, and all pairs count that these do not rule out.
+    ``values`` of ``sets`` may have any form of which ``size`` (SQL) gives the number of distinct values,
+    or more, and ``read`` these values."""
+    sized = sets.withColumn("load", F.greatest(F.expr(size), F.lit(BLOCK_VALUES // 256)))
 
     def blocks(load: Column, limit: int) -> Column:
         return F.greatest(F.ceil(F.sum(load) / limit), F.lit(1)).cast("long")
@@ -160,14 +171,14 @@ def _compared_in_blocks(family: DataFrame, sets: DataFrame, whole: bool) -> Data
     outsiders = rows.where("outside").select("family", "node", F.pmod("hash", "left").alias("left"), F.explode(F.expr("sequence(0L, right - 1)")).alias("right"), "outside")
     others = rows.select("family", "node", F.explode(F.expr("sequence(0L, left - 1)")).alias("left"), F.pmod("hash", "right").alias("right"), F.lit(False))
     dealt = outsiders.union(others).join(sets.select("node", "values"), "node").groupBy("family", "left", "right")
-    return dealt.applyInArrow(lambda block: _block_links(block, None if whole else LEAST_SHARED), "a long, b long")
+    return dealt.applyInArrow(lambda block: _block_links(block, read, None if whole else LEAST_SHARED), "a long, b long")
 
 
-def _block_links(block: pa.Table, enough: int | None) -> pa.Table:
+def _block_links(block: pa.Table, read: Callable[[pa.ChunkedArray], list[np.ndarray]], enough: int | None) -> pa.Table:
     """Edges that connect the sets of a block just as all links of its outsiders would. Two sets
     are linked if they are similar, or have ``enough`` values in common."""
     nodes, outside = np.asarray(block["node"]), block["outside"].to_numpy()
-    sets = [np.asarray(values.values) for values in block["values"]]
+    sets = read(block["values"])
     left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
     sizes = np.array([len(values) for values in sets])
     values, places = np.unique(np.concatenate([np.zeros(0, np.int64), *(sets[row] for row in left)]), return_inverse=True)
@@ -223,11 +234,11 @@ def near_duplicates(df: DataFrame, key: str, text: str) -> DataFrame:
         return saved(found.groupBy("node").agg(F.min("text").alias("text")).select("node", shingle_sets(F.col("text")).alias("values")))
 
     roots = lists.select("node", F.col("node").alias("root")).distinct()
-    roots = _merged(roots, _linked(likely, whole_sets(likely)))
-    family = _families(_split(long, roots))
-    likely = saved(_compared_in_blocks(family, sketched.withColumnRenamed("sketch", "values"), whole=False))
+    roots = merged(roots, _linked(likely, whole_sets(likely)))
+    family = families(split(long, roots))
+    likely = saved(compared_in_blocks(family, sketched.withColumnRenamed("sketch", "values"), whole=False))
     sets = whole_sets(likely)
-    roots = _merged(roots, _compared_in_blocks(family.join(sets.select("node"), "node"), sets, whole=True))
+    roots = merged(roots, compared_in_blocks(family.join(sets.select("node"), "node"), sets, whole=True))
 
     named = saved(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     names = named.groupBy("root").agg(F.min("first").alias("component_id"))
