@@ -7,13 +7,16 @@ joins the links into components. The first line of each component stays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstack.llm import hashing
-from tickstack.llm.graph import components, saved
+from tickstack.llm.graph import saved
+from tickstack.llm.sketch_dedup import compared_in_blocks, families, merged, split
 from tickstack.sources.tables import table_path
 
 # A shingle is this many bytes of the line's UTF-8, A-Z lower-cased.
@@ -28,9 +31,6 @@ BANDS, ROWS = 19, 6
 # Up to this many lines (16 MB) are looked up through a broadcast, more through a shuffle.
 BROADCAST_LINES = 1_000_000
 
-# Each round of comparisons has this many times the centres of the one before it.
-GROWTH = 8
-
 _FACTORS = np.random.default_rng(7).integers(1 << 30, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 
 
@@ -39,29 +39,34 @@ def line_ids(line: Column) -> tuple[Column, Column]:
     return F.xxhash64(line), F.xxhash64(F.lit("line"), line)
 
 
-def bands(line: Column) -> Column:
-    """Band hashes of a line's MinHash signature; none for one shorter than a shingle, which
-    has no near-duplicates."""
+def bands(lines: DataFrame) -> DataFrame:
+    """``value``, a band hash of the MinHash signature, and ``node`` for every band of ``lines`` (id,
+    text). Lines shorter than a shingle have none, as they have no near-duplicates.
+
+    A line that often recurs in a batch is sent on once, so a very common one makes few rows."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, rows = np.unique(batch["id"].to_numpy(), return_index=True)
+            for first, offsets, data in hashing.runs(batch["text"].take(pa.array(rows))):
+                found = np.flatnonzero(np.diff(offsets) >= SHINGLE)
+                if len(found):
+                    values = _signature_bands(data, offsets[found], offsets[found + 1])
+                    yield pa.record_batch({"node": np.repeat(ids[first + found], BANDS), "value": values.ravel().view(np.int64)})
 
-    @F.arrow_udf("array<long>")
-    def hashed(lines: pa.Array) -> pa.Array:
-        sizes, found = np.zeros(len(lines) + 1, np.int32), [np.zeros(0, np.uint64)]
-        for first, offsets, data in hashing.runs(lines):
-            rows = np.flatnonzero(np.diff(offsets) >= SHINGLE)
-            if not len(rows):
-                continue
-            sizes[first + rows + 1] = BANDS
-            hashes = np.append(hashing.shingles(data, SHINGLE) >> np.uint64(32), np.uint64(0)).astype(np.uint32)
-            # Every other segment runs over the end of a line and is not used.
-            segments = np.column_stack([offsets[rows], offsets[rows + 1] - SHINGLE + 1]).ravel()
-            out = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
-            for number, factor in enumerate(_FACTORS):
-                least = np.minimum.reduceat(hashes * factor, segments)[::2]
-                out[:, number % BANDS] = hashing.mixed(out[:, number % BANDS] * np.uint64(31) + least)
-            found.append(out.ravel())
-        return pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate(found).view(np.int64))
+    return lines.select("id", "text").mapInArrow(hashed, "node long, value long")
 
-    return hashed(line)
+
+def _signature_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Band hashes, by row, of the lines that lie between ``starts`` and ``ends``."""
+    hashes = np.append(hashing.shingles(data, SHINGLE) >> np.uint64(32), np.uint64(0)).astype(np.uint32)
+    # Every other segment runs over the end of a line and is not used.
+    segments = np.column_stack([starts, ends - SHINGLE + 1]).ravel()
+    out = np.tile(np.arange(BANDS, dtype=np.uint64), (len(starts), 1))
+    for number, factor in enumerate(_FACTORS):
+        least = np.minimum.reduceat(hashes * factor, segments)[::2]
+        out[:, number % BANDS] = hashing.mixed(out[:, number % BANDS] * np.uint64(31) + least)
+    return out
 
 
 def similar(a: Column, b: Column) -> Column:
@@ -96,39 +101,37 @@ def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return lines.select("id", "text").join(wanted, "id").groupBy("id").agg(F.min("text").alias("text"))
 
 
+def _shingle_sets(lines: pa.ChunkedArray) -> list[np.ndarray]:
+    sets = []
+    for _, offsets, data in hashing.runs(lines.combine_chunks()):
+        hashes = hashing.shingles(data, SHINGLE).view(np.int64)
+        sets += [np.unique(hashes[start : end - SHINGLE + 1]) for start, end in zip(offsets[:-1], offsets[1:])]
+    return sets
+
+
 def near_lines(lines: DataFrame) -> DataFrame:
-    """``node`` (id) and ``root`` of every line that has near-duplicates among other lines.
+    """``node`` (id) and ``root`` of every line that shares a band with others.
 
-    Any two lines that share a band are compared, unless links already join them. Each round
-    compares a few centres of every band with all its lines outside their component. The
-    lines with most links so far come first, so the original of many copies soon joins them.
-    Every round has ``GROWTH`` times as many centres as the one before it, until all lines
-    of a band have been centres or are in one component.
+    Any two lines that share a band are compared, unless links already join them. First the
+    line of each band that meets most others, such as the original of many copies, is compared
+    with the rest of the band. Where that leaves a band of three lines or more in several
+    components, the lines outside the first one's component are compared with all others, block
+    by block.
     """
-    band = Window.partitionBy("band")
-    in_band = lines.select("id", F.explode(bands(F.col("text"))).alias("band")).repartition("band").distinct()
+    band = Window.partitionBy("value")
+    in_band = bands(lines).repartition("value").distinct()
     shared = saved(in_band.withColumn("size", F.count("*").over(band)).where("size > 1"))
-    texts = saved(_texts(lines, saved(shared.select("id").distinct())))
-    roots = texts.select(F.col("id").alias("node"), F.col("id").alias("root"))
-    known = roots.withColumn("degree", F.lit(0))
-    links, done, centres = None, 0, 1
-    while True:
-        # Lines that were centres have been compared with all others, so one more needs no turn.
-        members = shared.where(F.col("size") > done + 1).join(known.withColumnRenamed("node", "id"), "id")
-        split = members.withColumns({"low": F.min("root").over(band), "high": F.max("root").over(band)}).where("low < high")
-        ranked = saved(split.select("band", "id", "root", F.row_number().over(band.orderBy(F.desc("degree"), "id")).alias("rank")))
-        if ranked.isEmpty():
-            return roots
-        chosen = ranked.where(F.col("rank") <= centres).select("band", F.col("id").alias("centre"), F.col("root").alias("other"))
-        pairs = ranked.join(chosen, "band").where("root != other").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        found = compared.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
-        links = saved(found if links is None else found.union(links))
-        nodes = texts.select(F.col("id").alias("node"))
-        roots = saved(nodes.join(components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root")))
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-        known = roots.join(degrees, "node", "left").fillna(0, ["degree"])
-        done, centres = centres, centres * GROWTH
+    weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
+    ranked = saved(shared.join(weights, "node").withColumn("rank", F.row_number().over(band.orderBy(F.desc("weight"), "node"))).drop("weight"))
+    texts = saved(_texts(lines, saved(weights.select(F.col("node").alias("id")))))
+    centres = ranked.where("rank = 1").select("value", F.col("node").alias("centre"))
+    pairs = ranked.where("rank > 1").join(centres, "value").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    links = compared.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
+    roots = merged(texts.select(F.col("id").alias("node"), F.col("id").alias("root")), links)
+    family = families(split(ranked.where("size > 2"), roots))
+    sets = texts.toDF("node", "values")
+    return merged(roots, compared_in_blocks(family, sets, whole=True, size="octet_length(values)", read=_shingle_sets))
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
