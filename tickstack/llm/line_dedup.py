@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ BANDS, ROWS = 19, 6
 # Up to this many lines (16 MB) are looked up through a broadcast, more through a shuffle.
 BROADCAST_LINES = 1_000_000
 
+# Bits of a shingle's hash that are compared beside the number of its line.
+_HASH_BITS = 52
+
 _FACTORS = np.random.default_rng(7).integers(1 << 30, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 
 
@@ -69,20 +73,39 @@ def _signature_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return out
 
 
+def _slices(left: pa.Array, right: pa.Array) -> Iterator[tuple[int, int]]:
+    """Slices of up to 1024 pairs of lines that bound the memory for their shingles."""
+    ends, start = np.cumsum([np.asarray(pc.binary_length(lines), np.int64) for lines in (left, right)], axis=1).sum(axis=0), 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = min(start + 1024, max(start + 1, int(np.searchsorted(ends, before + hashing.RUN_BYTES, "right"))))
+        yield start, stop
+        start = stop
+
+
+def _numbered_shingles(lines: pa.Array) -> np.ndarray:
+    """Distinct shingles of each line: the line's number, then the first bits of the shingle's hash."""
+    found = [np.zeros(0, np.int64)]
+    for first, offsets, data in hashing.runs(lines):
+        hashes = (hashing.shingles(data, SHINGLE) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+        row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(hashes)]
+        # Shingles that run over the end of a line are none.
+        inside = np.arange(len(hashes)) + SHINGLE <= offsets[row + 1]
+        found.append((first + row[inside] << _HASH_BITS) + hashes[inside])
+    return np.unique(np.concatenate(found))
+
+
 def similar(a: Column, b: Column) -> Column:
     """Whether the Jaccard similarity of two lines' sets of shingles reaches the limit."""
 
-    def shingles(line: pa.Scalar) -> set[bytes]:
-        raw = line.as_py().encode().lower()
-        return {raw[at : at + SHINGLE] for at in range(len(raw) - SHINGLE + 1)}
-
     @F.arrow_udf("boolean")
     def close(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(map(shingles, left), map(shingles, right)):
-            shared = len(x & y)
-            out.append(shared >= SIMILARITY * (len(x) + len(y) - shared))
-        return pa.array(out, pa.bool_())
+        out = np.zeros(len(left), bool)
+        for start, stop in _slices(left, right):
+            x, y = (_numbered_shingles(lines[start:stop]) for lines in (left, right))
+            sizes, others, shared = (np.bincount(keys >> _HASH_BITS, minlength=stop - start) for keys in (x, y, np.intersect1d(x, y, assume_unique=True)))
+            out[start:stop] = shared >= SIMILARITY * (sizes + others - shared)
+        return pa.array(out)
 
     return close(a, b)
 
@@ -119,8 +142,9 @@ def near_lines(lines: DataFrame) -> DataFrame:
     by block.
     """
     band = Window.partitionBy("value")
-    in_band = bands(lines).repartition("value").distinct()
-    shared = saved(in_band.withColumn("size", F.count("*").over(band)).where("size > 1"))
+    # Few bands have different lines, so only these are freed of repeated rows and counted.
+    ends = bands(lines).withColumns({"low": F.min("node").over(band), "high": F.max("node").over(band)})
+    shared = saved(ends.where("low < high").select("node", "value").distinct().withColumn("size", F.count("*").over(band)))
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     ranked = saved(shared.join(weights, "node").withColumn("rank", F.row_number().over(band.orderBy(F.desc("weight"), "node"))).drop("weight"))
     texts = saved(_texts(lines, saved(weights.select(F.col("node").alias("id")))))

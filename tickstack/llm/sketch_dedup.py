@@ -186,7 +186,7 @@ def _block_links(block: pa.Table, read: Callable[[pa.ChunkedArray], list[np.ndar
     has = np.zeros((len(values) + 1, (len(left) + 7) // 8), np.uint8)
     column = np.repeat(np.arange(len(left)), sizes[left])
     np.bitwise_or.at(has, (places, column // 8), np.uint8(128) >> (column % 8).astype(np.uint8))
-    roots = np.arange(len(nodes))
+    ends, roots = np.append(values, 0), np.arange(len(nodes))
 
     def root(row: int) -> int:
         while roots[row] != row:
@@ -196,8 +196,8 @@ def _block_links(block: pa.Table, read: Callable[[pa.ChunkedArray], list[np.ndar
     at = {nodes[row]: row for row in left}
     for row in right:
         found = np.searchsorted(values, sets[row])
-        found[np.append(values, 0)[found] != sets[row]] = len(values)
-        shared = np.unpackbits(has[found], axis=1, count=len(left)).sum(axis=0, dtype=np.int64)
+        found = found[ends[found] == sets[row]]
+        shared = np.unpackbits(has[found], axis=1, count=len(left)).sum(axis=0, dtype=np.int32)
         near = 100 * shared >= SIMILARITY * (sizes[left] + sizes[row] - shared)
         for other in left[near if enough is None else near | (shared >= enough)]:
             roots[root(other)] = root(at.get(nodes[row], row))
