@@ -44,34 +44,34 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("string")
 
 
-def _grams(rows: DataFrame, keep: list[str], order: int) -> DataFrame:
-    """For each character of ``address``: the grams that end with it, of 1 to ``order`` + 1
-    characters. The start is padded, so that the first characters have contexts too."""
+def _positions(rows: DataFrame, keep: list[str], order: int) -> DataFrame:
+    """For each character of ``address`` the ``gram`` of ``order`` + 1 characters that ends with it.
+    The start is padded, so that the first characters have contexts too."""
     padded = F.concat(F.lit("\n" * order), "address")
-    at = rows.select(*keep, padded.alias("padded"), F.explode(F.sequence(F.lit(order + 1), F.length(padded))).alias("at"))
-    return at.select(*keep, F.explode(F.array(*[F.expr(f"substring(padded, at - {n}, {n + 1})") for n in range(order + 1)])).alias("gram"))
+    at = rows.where("address != ''").select(*keep, padded.alias("padded"), F.explode(F.sequence(F.lit(1), F.length("address"))).alias("at"))
+    return at.select(*keep, F.substring("padded", F.col("at"), F.lit(order + 1)).alias("gram"))
 
 
-def fit(rows: DataFrame, order: int = 4, min_share: float = 1e-5, weight: float = 4.0) -> DataFrame:
+def _endings(order: int) -> Column:
+    """The last characters of ``gram``, 1 to ``order`` + 1 of them."""
+    return F.explode(F.array(*[F.expr(f"right(gram, {n + 1})") for n in range(order + 1)]))
+
+
+def fit(rows: DataFrame, order: int = 4, weight: float = 4.0) -> DataFrame:
     """Model from ``rows`` with the columns ``address`` and ``accepted``: columns ``gram`` and
     ``gain``, the change in the log-likelihood ratio of the gram's last character that
     knowing the gram's first character brings.
 
     An address's ratio is thus the sum over all its grams that the model has. A context's
     estimate is smoothed towards that of the next shorter one, which counts as ``weight``
-    observations. Grams with less than ``min_share`` of all positions are left out, with
-    them all longer ones; so the model has at most (``order`` + 1) / ``min_share`` rows.
+    observations. The model has every gram, however rare, so it grows with the addresses.
     """
-    counts = (
-        _grams(rows, ["accepted"], order)
-        .groupBy("gram")
-        .agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
-    )
+    longest = _positions(rows, ["accepted"], order).groupBy("gram").agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
+    counts = longest.select(_endings(order).alias("gram"), "yes", "no").groupBy("gram").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
     counts = saved(counts)
     total = counts.where(F.length("gram") == 1).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).first()
     if not total["yes"] or not total["no"]:
         return counts.select("gram", F.lit(0.0).alias("gain")).limit(0)
-    counts = counts.where(F.col("yes") + F.col("no") >= min_share * (total["yes"] + total["no"]))
     # Contexts are counted by the grams that continue them.
     contexts = counts.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context")).agg(
         F.sum("yes").alias("context_yes"), F.sum("no").alias("context_no")
@@ -99,9 +99,12 @@ def fit(rows: DataFrame, order: int = 4, min_share: float = 1e-5, weight: float
 def score(rows: DataFrame, key: str, model: DataFrame, order: int = 4) -> DataFrame:
     """``key``, address and ``score``: the log-likelihood ratio of ``address`` per character.
 
-    The model is broadcast: :func:`fit` bounds its rows, whatever it has learnt from."""
-    gains = _grams(rows, [key, "address"], order).join(F.broadcast(model), "gram")
-    return gains.groupBy(key, "address").agg((F.sum("gain") / F.first(F.length("address"))).alias("score"))
+    Each distinct gram is looked up once, however many addresses have it. Addresses without any
+    character that the model knows are left out."""
+    positions = _positions(rows, [key, "address"], order)
+    endings = positions.select("gram").distinct().select(F.col("gram").alias("longest"), _endings(order).alias("gram"))
+    ratios = endings.join(model, "gram").groupBy("longest").agg(F.sum("gain").alias("ratio")).withColumnRenamed("longest", "gram")
+    return positions.join(ratios, "gram").groupBy(key, "address").agg((F.sum("ratio") / F.first(F.length("address"))).alias("score"))
 
 
 def threshold(scores: DataFrame) -> float:
@@ -137,14 +140,14 @@ def judge(df: DataFrame, key: str, url: str, rules: dict[str, str]) -> DataFrame
     )
     held_out = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
     model = saved(fit(addresses.where(F.col("accepted").isNotNull() & ~held_out)))
-    scored = saved(score(addresses, "accepted", model))
-    limit = threshold(scored.where(F.col("accepted").isNotNull() & (F.pmod(F.xxhash64("address"), F.lit(5)) == 0)))
+    scored = saved(score(addresses.where(F.col("accepted").isNull() | held_out), "accepted", model))
+    limit = threshold(scored.where(F.col("accepted").isNotNull()))
     rejected = scored.where(F.col("accepted").isNull() & (F.col("score") < limit)).select("address", F.lit(True).alias("rejected"))
-    return (
-        ruled.withColumn("address", F.when(F.col("verdict").isNull(), F.concat("host", "path")))
-        .join(rejected, "address", "left")
-        .select(key, "host", "path", "rule", F.coalesce("verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"))
-    )
+    # Only rows without a rule are looked up; the others would share one empty key.
+    open_rows = ruled.where("verdict IS NULL").withColumn("address", F.concat("host", "path")).join(rejected, "address", "left")
+    judged = open_rows.withColumn("verdict", F.when(F.col("rejected"), "block").otherwise("allow"))
+    columns = [key, "host", "path", "rule", "verdict"]
+    return ruled.where("verdict IS NOT NULL").select(*columns).union(judged.select(*columns))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
