@@ -1,8 +1,9 @@
 """Remove lines that occur elsewhere, exactly or nearly.
 
 Lines are compared by their character shingles: MinHash signatures cut into bands bring
-similar lines together, the exact Jaccard similarity decides, and distributed union-find
-joins the links into components. The first line of each component stays.
+similar lines together, one bit of each MinHash tells most chance meetings apart, the exact
+Jaccard similarity decides, and distributed union-find joins the links into components. The
+first line of each component stays.
 """
 
 from __future__ import annotations
@@ -29,6 +30,17 @@ SIMILARITY = 0.8
 # most of them together.
 BANDS, ROWS = 19, 6
 
+# Of the SKETCH bits that a line takes from its MinHashes, two lines of just that similarity differ in
+# more than DIFFERENT with a chance of 3 in 100,000, two with a quarter of their shingles in common in 95%.
+SKETCH, DIFFERENT = 64, 17
+
+# Bands of more lines than this are not sorted out by sketches, but compared as a whole.
+CROWD = 4096
+
+# There is a part of the bands for so many bytes of text, about 400,000 entries (6 MB). An entry is two
+# numbers: the last bits of the band's hash and of the line's id, and the line's sketch.
+PART_BYTES, _ID_BITS = 1 << 22, 40
+
 # Up to this many lines (16 MB) are looked up through a broadcast, more through a shuffle.
 BROADCAST_LINES = 1_000_000
 
@@ -43,34 +55,85 @@ def line_ids(line: Column) -> tuple[Column, Column]:
     return F.xxhash64(line), F.xxhash64(F.lit("line"), line)
 
 
-def bands(lines: DataFrame) -> DataFrame:
-    """``value``, a band hash of the MinHash signature, and ``node`` for every band of ``lines`` (id,
-    text). Lines shorter than a shingle have none, as they have no near-duplicates.
+def shared_bands(lines: DataFrame, n_bytes: int) -> DataFrame:
+    """``value``, a band of the MinHash signature, and ``short``, the end of the id, of those among the
+    ``lines`` (id, text; ``n_bytes`` in all) that meet another there which may be similar by its sketch.
+    Lines shorter than a shingle have no bands, as they have no near-duplicates.
 
-    A line that often recurs in a batch is sent on once, so a very common one makes few rows."""
+    A line that often recurs in a batch is sent on once, so a very common one makes few entries."""
+    parts = np.uint64(n_bytes // PART_BYTES + 1)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = np.unique(batch["id"].to_numpy(), return_index=True)
+            found = [(np.zeros((0, BANDS), np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for first, offsets, data in hashing.runs(batch["text"].take(pa.array(rows))):
-                found = np.flatnonzero(np.diff(offsets) >= SHINGLE)
-                if len(found):
-                    values = _signature_bands(data, offsets[found], offsets[found + 1])
-                    yield pa.record_batch({"node": np.repeat(ids[first + found], BANDS), "value": values.ravel().view(np.int64)})
+                long = np.flatnonzero(np.diff(offsets) >= SHINGLE)
+                if len(long):
+                    found.append((*_signatures(data, offsets[long], offsets[long + 1]), ids[first + long]))
+            values, sketches, nodes = map(np.concatenate, zip(*found))
+            yield _entries(values, sketches, nodes.view(np.uint64), parts)
 
-    return lines.select("id", "text").mapInArrow(hashed, "node long, value long")
+    entries = lines.select("id", "text").mapInArrow(dealt, "part long, keys array<long>, sketches array<long>")
+    return entries.groupBy("part").applyInArrow(_likely_lines, "value long, short long")
 
 
-def _signature_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Band hashes, by row, of the lines that lie between ``starts`` and ``ends``."""
+def _signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band hashes, by row, and sketches of the lines that lie between ``starts`` and ``ends``."""
     hashes = np.append(hashing.shingles(data, SHINGLE) >> np.uint64(32), np.uint64(0)).astype(np.uint32)
     # Every other segment runs over the end of a line and is not used.
     segments = np.column_stack([starts, ends - SHINGLE + 1]).ravel()
-    out = np.tile(np.arange(BANDS, dtype=np.uint64), (len(starts), 1))
+    out, sketches = np.tile(np.arange(BANDS, dtype=np.uint64), (len(starts), 1)), np.zeros(len(starts), np.uint64)
     for number, factor in enumerate(_FACTORS):
         least = np.minimum.reduceat(hashes * factor, segments)[::2]
         out[:, number % BANDS] = hashing.mixed(out[:, number % BANDS] * np.uint64(31) + least)
-    return out
+        if number < SKETCH:
+            sketches |= (hashing.mixed(least.astype(np.uint64)) & np.uint64(1)) << np.uint64(number)
+    return out, sketches
+
+
+def _entries(values: np.ndarray, sketches: np.ndarray, nodes: np.ndarray, parts: np.uint64) -> pa.RecordBatch:
+    """The bands of some lines, one row for each part."""
+    bits = np.uint64(_ID_BITS)
+    part = ((values >> (np.uint64(64) - bits)) % parts).ravel()
+    keys = (values << bits | nodes[:, None] & np.uint64((1 << _ID_BITS) - 1)).ravel()
+    order = np.argsort(part)
+    found, starts = np.unique(part[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, numbers[order].view(np.int64)) for numbers in (keys, np.repeat(sketches, BANDS)))
+    return pa.record_batch([pa.array(found.view(np.int64)), *lists], ["part", "keys", "sketches"])
+
+
+def _changes(numbers: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted ``numbers`` is the first of its value."""
+    return np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)]
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different ``numbers`` in order; sorting is many times faster than numpy's unique."""
+    numbers = np.sort(numbers)
+    return numbers[_changes(numbers)]
+
+
+def _likely_lines(part: pa.Table) -> pa.Table:
+    """The lines of each band in ``part`` whose sketch is close to that of another line there."""
+    keys, sketches = (part[name].combine_chunks().flatten().to_numpy().view(np.uint64) for name in ("keys", "sketches"))
+    order = np.argsort(keys)
+    rows = order[_changes(keys[order])]
+    keys, sketches = keys[rows], sketches[rows]
+    values = keys >> np.uint64(_ID_BITS)
+    starts = np.flatnonzero(_changes(values))
+    sizes = np.diff(np.append(starts, len(values)))
+    likely = np.repeat(sizes > CROWD, sizes)
+    # Each line is compared with the next one of its band, then with the one after that, and so on.
+    left, step = np.flatnonzero(~likely), 1
+    ends = np.repeat(starts + sizes, sizes)
+    while len(left := left[left + step < ends[left]]):
+        close = left[np.bitwise_count(sketches[left] ^ sketches[left + step]) <= DIFFERENT]
+        likely[close] = likely[close + step] = True
+        step += 1
+    bands = (np.uint64(part["part"][0].as_py()) << np.uint64(64 - _ID_BITS)) + values[likely]
+    return pa.table({"value": bands.view(np.int64), "short": (keys[likely] & np.uint64((1 << _ID_BITS) - 1)).view(np.int64)})
 
 
 def _slices(left: pa.Array, right: pa.Array) -> Iterator[tuple[int, int]]:
@@ -92,7 +155,7 @@ def _numbered_shingles(lines: pa.Array) -> np.ndarray:
         # Shingles that run over the end of a line are none.
         inside = np.arange(len(hashes)) + SHINGLE <= offsets[row + 1]
         found.append((first + row[inside] << _HASH_BITS) + hashes[inside])
-    return np.unique(np.concatenate(found))
+    return _distinct(np.concatenate(found))
 
 
 def similar(a: Column, b: Column) -> Column:
@@ -113,41 +176,40 @@ def similar(a: Column, b: Column) -> Column:
 def lines_of(docs: DataFrame) -> DataFrame:
     """All lines of ``docs`` but blank ones, which have nothing but ASCII white space: doc_id, copy (a hash of the document's text), line
     (number from 0), text, and the line's names ``id`` and ``check``."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.ltrim("text", F.lit(" \t\n\v\f\r")) != "")
     return lines.withColumns(dict(zip(("id", "check"), line_ids(F.col("text")))))
 
 
-def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Text of each line in ``wanted`` (id)."""
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    return lines.select("id", "text").join(wanted, "id").groupBy("id").agg(F.min("text").alias("text"))
+def _small(table: DataFrame, most: int = BROADCAST_LINES) -> DataFrame:
+    """The saved ``table``, to be sent to all tasks if it has at most so many rows."""
+    return F.broadcast(table) if table.count() <= most else table
 
 
 def _shingle_sets(lines: pa.ChunkedArray) -> list[np.ndarray]:
     sets = []
     for _, offsets, data in hashing.runs(lines.combine_chunks()):
         hashes = hashing.shingles(data, SHINGLE).view(np.int64)
-        sets += [np.unique(hashes[start : end - SHINGLE + 1]) for start, end in zip(offsets[:-1], offsets[1:])]
+        sets += [_distinct(hashes[start : end - SHINGLE + 1]) for start, end in zip(offsets[:-1], offsets[1:])]
     return sets
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
-    """``node`` (id) and ``root`` of every line that shares a band with others.
+def near_lines(lines: DataFrame, n_bytes: int) -> DataFrame:
+    """``node`` (id) and ``root`` of every line that is linked with others.
 
-    Any two lines that share a band are compared, unless links already join them. First the
+    Any two lines that share a band and have close sketches are compared, unless links already join them. First the
     line of each band that meets most others, such as the original of many copies, is compared
     with the rest of the band. Where that leaves a band of three lines or more in several
     components, the lines outside the first one's component are compared with all others, block
     by block.
     """
-    band = Window.partitionBy("value")
-    # Few bands have different lines, so only these are freed of repeated rows and counted.
-    ends = bands(lines).withColumns({"low": F.min("node").over(band), "high": F.max("node").over(band)})
-    shared = saved(ends.where("low < high").select("node", "value").distinct().withColumn("size", F.count("*").over(band)))
+    band, short = Window.partitionBy("value"), F.col("id").bitwiseAND((1 << _ID_BITS) - 1).alias("short")
+    likely = saved(shared_bands(lines, n_bytes))
+    wanted = _small(saved(likely.select("short").distinct()))
+    # Lines whose ids end alike are told apart again here.
+    texts = saved(lines.select("id", "text", short).join(wanted, "short").groupBy("id").agg(F.min("text").alias("text")))
+    shared = saved(likely.join(texts.select(F.col("id").alias("node"), short), "short").select("node", "value").withColumn("size", F.count("*").over(band)))
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     ranked = saved(shared.join(weights, "node").withColumn("rank", F.row_number().over(band.orderBy(F.desc("weight"), "node"))).drop("weight"))
-    texts = saved(_texts(lines, saved(weights.select(F.col("node").alias("id")))))
     centres = ranked.where("rank = 1").select("value", F.col("node").alias("centre"))
     pairs = ranked.where("rank > 1").join(centres, "value").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -155,7 +217,9 @@ def near_lines(lines: DataFrame) -> DataFrame:
     roots = merged(texts.select(F.col("id").alias("node"), F.col("id").alias("root")), links)
     family = families(split(ranked.where("size > 2"), roots))
     sets = texts.toDF("node", "values")
-    return merged(roots, compared_in_blocks(family, sets, whole=True, size="octet_length(values)", read=_shingle_sets))
+    roots = merged(roots, compared_in_blocks(family, sets, whole=True, size="octet_length(values)", read=_shingle_sets))
+    linked = roots.where("node != root")
+    return saved(linked.union(linked.select("root", "root").distinct()))
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
@@ -166,13 +230,15 @@ def line_classes(docs: DataFrame) -> DataFrame:
     one document, and their lines are kept or not together.
     """
     lines = lines_of(docs)
-    named = lines.select(F.struct("doc_id", "copy", "line").alias("place"), "id", "check").join(near_lines(lines).toDF("id", "root"), "id", "left")
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    near = _small(near_lines(lines, n_bytes).toDF("id", "root"))
+    named = lines.select(F.struct("doc_id", "copy", "line").alias("place"), "id", "check").join(near, "id", "left")
     # Only lines without near-duplicates need the second hash to be told apart.
     named = named.select("place", F.coalesce("root", "id").alias("id"), F.when(F.col("root").isNull(), F.col("check")).otherwise(0).alias("check"))
-    first = named.groupBy("id", "check").agg(F.min("place").alias("first"))
-    return named.join(first, ["id", "check"]).select(
-        "place.*", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), (F.col("place") == F.col("first")).alias("kept")
-    )
+    # Most lines are the only one of their class and need no look-up. The others' rows are wider than an id.
+    first = saved(named.groupBy("id", "check").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    placed = named.join(_small(first, BROADCAST_LINES // 4), ["id", "check"], "left").select("place", F.coalesce("first", "place").alias("first"))
+    return placed.select("place.*", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), (F.col("place") == F.col("first")).alias("kept"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
