@@ -1,6 +1,6 @@
 """Physical plans: pushdown, pruning, no Python on the hot paths."""
 
-from tickstack.plans import bar_jobs, landing_jobs, message_jobs
+from tickstack.plans import bar_jobs, landing_jobs, message_jobs, quote_jobs
 
 
 def plan_of(df):
@@ -29,6 +29,12 @@ def test_decode_parses_once(spark, small_dir):
     assert plan.count("parseJson(concat([") == 1
 
 
+def test_documents_are_not_read_again_for_each_bar(spark, small_dir):
+    per_bar, generate, per_document = plan_of(quote_jobs.series_explode(spark, small_dir)).partition("Generate explode")
+    assert "jsonObjectKeys" not in per_bar and "body" not in per_bar
+    assert generate and per_document.count("jsonObjectKeys") == 1
+
+
 PURE_JOBS = [
     landing_jobs.daily_avg_volume_by_symbol, landing_jobs.late_arrival_report, landing_jobs.payload_key_profile,
     landing_jobs.lookup_by_payload, landing_jobs.landing_archive_reconcile, landing_jobs.daily_avg_volume_dedup,

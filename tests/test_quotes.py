@@ -171,6 +171,16 @@ def test_fetch_retries_and_fails_as_configured(spark):
         fetch(requests, down, on_error="fail").collect()
 
 
+def test_positions_of_odd_series(spark):
+    # Made-up bodies: odd bar times and values, a response id that comes twice, missing texts.
+    odd = '{"Time Series (5min)": {"b": null, "": [2.50, {"y": 1, "x": "1"}], "\\u00e9": "s", "b": 1.0}}'
+    rows = [(1, "5min", 200, odd), (1, "5min", 200, '{"Time Series (5min)": {"b": {}}}'), (2, "5min", 200, None), (3, None, 200, odd),
+            (4, "5min", None, odd), (5, "5min", 200, '{"Time Series (5min)": {}}'), (6, "5min", 200, "")]
+    df = spark.createDataFrame(rows, "response_id long, interval string, status int, body string")
+    got = sorted(tuple(row) for row in q.written_positions(df).select("response_id", "timestamp", "position", "bar").collect())
+    assert got == [(1, "", 1, '[2.50,{"x":"1","y":1}]'), (1, "b", 0, "1.0"), (1, "b", 0, "{}"), (1, "\u00e9", 2, '"s"')]
+
+
 def test_positions_with_repeated_series_and_quoted_interval(spark):
     # Made-up answers: a series written twice, of which the last counts, and an odd interval.
     rows = [(1, "5min", '{"Time Series (5min)": {"x": 1}, "Time Series (5min)": {"b": 1, "a": 2}}'),
