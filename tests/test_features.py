@@ -4,11 +4,13 @@ import datetime as dt
 import json
 import math
 import os
+import random
 import statistics
 
 import pytest
 
 import brute
+from tickstack.operators import features
 from tickstack.plans import feature_jobs
 
 UTC = dt.timezone.utc
@@ -57,6 +59,37 @@ def test_values_as_of_match_a_plain_search(spark, data_root, folder):
     assert got == plain_values_as_of(table(spark, folder, "quote_messages"), table(spark, folder, "feature_records"))
 
 
+def test_latest_known_around_the_records_of_an_hour(spark):
+    # Events before, at, between and after the records of their hour, some twice; missing series
+    # and times; a record that is no better than an earlier one; names with and without records.
+    start = dt.datetime(2025, 3, 3, 9, 0)
+    chance = random.Random(5)
+    minute = lambda: None if chance.random() < 0.05 else start + dt.timedelta(minutes=chance.randrange(0, 240, 5))
+    series = lambda: chance.choice(["a", "a", "b", "c", None])
+    events = [(series(), minute(), number // 2) for number in range(300)]
+    records = [(series(), chance.choice("xyz"), minute(), (chance.randrange(9), chance.choice([None, "v"]))) for _ in range(40)]
+    got = features.latest_known(
+        spark.createDataFrame(events, "series string, at timestamp, id int"),
+        spark.createDataFrame(records, "series string, name string, known_at timestamp, record struct<rank: int, value: string>"))
+
+    expected = []
+    rank = lambda record: (record[0], record[1] or "")
+    for key, at, number in events:
+        for name in "xyz":
+            # A record without a time counts as known from the start.
+            known = [r for s, n, t, r in records if None not in (key, at) and (s, n) == (key, name) and (t is None or t <= at)]
+            if known:
+                expected.append((key, at, number, name, max(known, key=rank)))
+    rows = [(*row[:4], tuple(row["record"])) for row in got.select("series", "at", "id", "name", "record").collect()]
+    assert sorted(rows, key=repr) == sorted(expected, key=repr) and len(rows) > 300
+
+
+def test_answers_known_from_the_hour_alone_are_not_sorted(spark, small_dir):
+    plan = feature_jobs.feature_values_as_of(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    joined, _, merged = plan.partition("Window")
+    assert "Union" in joined and merged
+
+
 def plain_features(messages):
     out = {}
     for (symbol, interval), bars in brute.series(brute.kept_bars(messages)).items():

feature_values_as_of: merge only messages that fall between new records

Symptom: feature_values_as_of shuffled about four times the bytes it read: 182 MB written over 0.04 GB of input.
Evidence: 116 MB of it was one exchange of 4.2 million rows: every message, once for each feature name and with the record carried into its hour, went to a window that merged it with the records by time.
Fix: Each hour's row also keeps when its first and last records became known. Messages outside of that span, or in an hour without a better record, get their answer from the join; only the others go to the window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 912 -> 891 s, shuffle 2.08 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3121 -> 2999 s, shuffle 12.50 -> 5.82 GB, spill 0.07 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 82 -> 37 s, peak JVM execution memory of a task 3121 -> 470 MB; with hot keys, at 1 GB of input CPU 864 -> 793 s, shuffle 2.08 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -23,27 +23,34 @@ def latest_known(events: DataFrame, records: DataFrame, bucket: str = "hour") ->
     these ``record`` values.
 
     Time is cut into buckets. What was known before a bucket is carried into it by a running
-    maximum over one row per bucket; within a bucket, events and records are merged by time. So
+    maximum over one row per bucket. Events before the first record of a bucket or after its last
+    have their answer from that row; only those between are merged with the records by time. So
     no series, however busy, is sorted as a whole.
     """
     events = events.withColumn("bucket", F.date_trunc(bucket, "at"))
     records = records.select("series", "name", "known_at", "record", F.date_trunc(bucket, "known_at").alias("bucket"))
-    ends = records.groupBy("series", "name", "bucket").agg(F.max("record").alias("best"))
+    ends = records.groupBy("series", "name", "bucket").agg(
+        F.max("record").alias("best"), F.min("known_at").alias("first"), F.max("known_at").alias("last"))
     asked = events.select("series", "bucket").distinct().join(ends.select("series", "name").distinct(), "series")
-    asked = asked.select("series", "name", "bucket", F.lit(None).alias("best"), F.lit(True).alias("asked"))
-    timeline = ends.withColumn("asked", F.lit(False)).unionByName(asked).groupBy("series", "name", "bucket").agg(
-        F.max("best").alias("best"), F.max("asked").alias("asked"))
+    timeline = ends.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True).groupBy("series", "name", "bucket").agg(
+        *[F.max(name).alias(name) for name in ("best", "first", "last", "asked")])
     earlier = Window.partitionBy("series", "name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = timeline.withColumn("record", F.max("best").over(earlier)).filter(
-        F.col("asked") & (F.col("record").isNotNull() | F.col("best").isNotNull())).select("series", "name", "bucket", "record")
+        F.col("asked") & (F.col("record").isNotNull() | F.col("best").isNotNull())).drop("asked")
 
     columns = [name for name in events.columns if name not in ("series", "bucket", "at")]
-    questions = events.join(carried, ["series", "bucket"]).select(
-        "series", "name", "bucket", "at", F.lit(1).alias("is_event"), "record", *columns)
-    merged = questions.unionByName(records.withColumnRenamed("known_at", "at").withColumn("is_event", F.lit(0)), allowMissingColumns=True)
+    questions = events.join(carried, ["series", "bucket"])
+    better = F.coalesce(F.col("record") < F.col("best"), F.lit(True))
+    # False, not NULL, for buckets without records.
+    between = F.coalesce((F.col("at") >= F.col("first")) & (F.col("at") < F.col("last")) & better, F.lit(False))
+    settled = questions.filter(~between).withColumn("record", F.when(F.col("at") >= F.col("last"), F.greatest("record", "best")).otherwise(F.col("record")))
+
+    unsettled = questions.filter(between).select("series", "name", "bucket", "at", F.lit(1).alias("is_event"), "record", *columns)
+    merged = unsettled.unionByName(records.withColumnRenamed("known_at", "at").withColumn("is_event", F.lit(0)), allowMissingColumns=True)
     so_far = Window.partitionBy("series", "name", "bucket").orderBy("at", "is_event").rowsBetween(Window.unboundedPreceding, 0)
-    known = merged.withColumn("record", F.max("record").over(so_far))
-    return known.filter((F.col("is_event") == 1) & F.col("record").isNotNull()).select("series", "at", *columns, "name", "record")
+    known = merged.withColumn("record", F.max("record").over(so_far)).filter(F.col("is_event") == 1)
+    result = ["series", "at", *columns, "name", "record"]
+    return settled.select(*result).unionByName(known.select(*result)).filter(F.col("record").isNotNull())
 
 
 def known_records(records: DataFrame) -> DataFrame:
