@@ -10,6 +10,7 @@ from tickstack.functions.jsontext import canonical_json
 from tickstack.operators import landing as ops
 from tickstack.operators import lookups
 from tickstack.operators.bars import landing_typed_bars
+from tickstack.plans import landing_jobs
 from tickstack.plans.landing_jobs import daily_avg_volume_frame, processed_frame
 from tickstack.sinks.tables import overwrite
 
@@ -191,3 +192,18 @@ def test_canonical_json_compares_numbers_by_value(spark):
     other = [('{"a":"1e3"}', '{"a":"1000"}'), ('{"a":"x\\"1e3"}', '{"a":"x\\"1000"}'), ("1e-30", "0"), ("1e300", "1e301")]
     df = spark.createDataFrame([(*pair, True) for pair in same] + [(*pair, False) for pair in other], "a string, b string, same boolean")
     assert df.filter((canonical_json(F.col("a")) == canonical_json(F.col("b"))) != F.col("same")).collect() == []
+
+
+def test_reconcile_compares_payloads_as_json(spark, scratch):
+    # Made-up payloads: other spellings of one value, texts that are no JSON, missing keys and texts.
+    landing = [(3, "k", '{"a": 1.50, "b": "x"}'), (2, "k", '{"b":"x","a":1.5}'), (1, "k", None), (4, None, "[1]"), (5, "k", "{"),
+               (6, "j", '{"a": 1.5, "b": "x"}'), (7, "k", '{"a": "1.5", "b": "x"}'), (8, "k", "")]
+    archive = [("b", "k", '{"a": 15e-1, "b": "x"}'), ("a", "k", "{ "), ("d", None, "[1.0]"), ("c", None, "[ 1 ]"), ("f", "m", "[2]"), ("e", "m", "[2.0]"),
+               ("g", "k", None), ("h", "k", None)]
+    spark.createDataFrame(landing, "id long, kafka_key string, kafka_value string").withColumns(
+        {"ingested_at": F.current_timestamp(), "created_at": F.current_timestamp()}).write.parquet(f"{scratch}/landing_rows.parquet")
+    spark.createDataFrame(archive, "id string, kafka_key string, kafka_value string").write.parquet(f"{scratch}/archive_rows.parquet")
+    got = {tuple(row) for row in landing_jobs.landing_archive_reconcile(spark, scratch).collect()}
+    assert got == {
+        ("k", '{"b":"x","a":1.5}', 2, 1), (None, "[1]", 1, 2), ("k", "{", 1, 0), ("j", '{"a": 1.5, "b": "x"}', 1, 0),
+        ("k", '{"a": "1.5", "b": "x"}', 1, 0), ("k", "", 1, 0), ("k", "{ ", 0, 1), ("m", "[2.0]", 0, 2), ("k", None, 0, 2)}

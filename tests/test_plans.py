@@ -35,6 +35,12 @@ def test_documents_are_not_read_again_for_each_bar(spark, small_dir):
     assert generate and per_document.count("jsonObjectKeys") == 1
 
 
+def test_reconcile_shuffles_each_payload_once(spark, small_dir):
+    plan = plan_of(landing_jobs.landing_archive_reconcile(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(") == plan.count("Exchange") == 1
+    assert "digest#" in plan.partition("Exchange hashpartitioning(")[2].partition("ENSURE_REQUIREMENTS")[0]
+
+
 PURE_JOBS = [
     landing_jobs.daily_avg_volume_by_symbol, landing_jobs.late_arrival_report, landing_jobs.payload_key_profile,
     landing_jobs.lookup_by_payload, landing_jobs.landing_archive_reconcile, landing_jobs.daily_avg_volume_dedup,

@@ -304,13 +304,14 @@ def landing_archive_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
     arch = read_table(spark, tables_dir, "archive_rows", ["id", "kafka_key", "kafka_value"]).select(
         "kafka_key", "kafka_value", F.lit(1).alias("store"), F.lit(None).cast("bigint").alias("landing_id"),
         F.col("id").alias("archive_id"))
-    both = land.unionByName(arch).withColumn(
-        "canonical", F.coalesce(canonical_json(F.col("kafka_value")), F.col("kafka_value")))
-    return both.groupBy("kafka_key", "canonical").agg(
+    canonical = F.coalesce(canonical_json(F.col("kafka_value")), F.col("kafka_value"))
+    # 128 bits of SHA-256 stand for the canonical text, which would be shuffled beside the payload.
+    both = land.unionByName(arch).withColumn("digest", F.substring(F.unhex(F.sha2(canonical, 256)), 1, 16))
+    return both.groupBy("kafka_key", "digest").agg(
         F.min_by("kafka_value", F.struct("store", "landing_id", "archive_id")).alias("payload"),
         F.count_if(F.col("store") == 0).alias("landing_rows"),
         F.count_if(F.col("store") == 1).alias("archive_rows"),
-    ).drop("canonical")
+    ).drop("digest")
 
 
 # DuckDB statements stating some results in plain SQL, over views named like the tables.
