@@ -5,6 +5,7 @@ import json
 import math
 import os
 import random
+import re
 import statistics
 
 import pytest
@@ -90,6 +91,13 @@ def test_answers_known_from_the_hour_alone_are_not_sorted(spark, small_dir):
     assert "Union" in joined and merged
 
 
+def test_grouping_and_running_maximum_share_a_shuffle(spark, small_dir):
+    plan = feature_jobs.feature_values_as_of(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    carried = plan.partition("Window [max(best")[2]
+    dealt = re.search(r"Exchange hashpartitioning\((.*?), [0-9]+\), (\w+)", carried)
+    assert "bucket" not in dealt[1] and dealt[2] == "REPARTITION_BY_COL"
+
+
 def plain_features(messages):
     out = {}
     for (symbol, interval), bars in brute.series(brute.kept_bars(messages)).items():

feature_values_as_of: group hours and carry records forward after one shuffle

Symptom: feature_values_as_of still wrote 89 MB of shuffle over 0.04 GB of input.
Evidence: The rows of each series, name and hour were dealt out by all three to be grouped, 13 MB, and at once again by series and name for the running maximum, 13 MB.
Fix: They are dealt out by series and name before they are grouped, which serves both steps. There are at most two rows to a group, so little is lost without partial results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 912 -> 891 s, shuffle 2.08 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3121 -> 2999 s, shuffle 12.50 -> 5.82 GB, spill 0.07 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 82 -> 37 s, peak JVM execution memory of a task 3121 -> 470 MB; with hot keys, at 1 GB of input CPU 864 -> 793 s, shuffle 2.08 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -32,7 +32,9 @@ def latest_known(events: DataFrame, records: DataFrame, bucket: str = "hour") ->
     ends = records.groupBy("series", "name", "bucket").agg(
         F.max("record").alias("best"), F.min("known_at").alias("first"), F.max("known_at").alias("last"))
     asked = events.select("series", "bucket").distinct().join(ends.select("series", "name").distinct(), "series")
-    timeline = ends.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True).groupBy("series", "name", "bucket").agg(
+    # Dealt out as the running maximum needs them, so that one shuffle serves the grouping too.
+    rows = ends.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True).repartition("series", "name")
+    timeline = rows.groupBy("series", "name", "bucket").agg(
         *[F.max(name).alias(name) for name in ("best", "first", "last", "asked")])
     earlier = Window.partitionBy("series", "name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = timeline.withColumn("record", F.max("best").over(earlier)).filter(
